@@ -4,7 +4,8 @@ A body is parsed once into a VARIANT. Parsing ``'[' || body || ']'`` and requiri
 one element makes the parser reject trailing text after the top-level value, and
 ``try_parse_json`` already returns null for malformed JSON and for repeated keys.
 
-Each field rule returns a :class:`Checked` triple: the stored value (null when invalid), an
+Each field rule takes the field's VARIANT (see :func:`field`) and its name, and returns a
+:class:`Checked` triple: the stored value (null when invalid), an
 error text (null when valid) and, where ingest archives the value before storage rounding,
 the raw value. All rules are built-in expressions, so they stay inside whole-stage codegen.
 """
@@ -37,7 +38,6 @@ MIN_MICROS = -62135596800000000
 MAX_MICROS = 253402300799999999
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 @dataclass
@@ -59,7 +59,7 @@ def parse_single_json(body: Column) -> Column:
 
 def is_object(value: Column, body: Column) -> Column:
     """True iff the parsed value is a JSON object and the body text ends with its brace."""
-    closes = F.call_function("rtrim", body, F.lit(" \t\r\n")).endswith("}")
+    closes = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
     return F.coalesce(F.schema_of_variant(value).startswith("OBJECT<") & closes, F.lit(False))
 
 
@@ -87,9 +87,8 @@ def _presence_error(name: str, kind: Column) -> Column:
             .when(kind == "null", F.lit(f"{name}: null")))
 
 
-def string_field(obj: Column, name: str, max_len: int) -> Checked:
+def string_field(v: Column, name: str, max_len: int) -> Checked:
     """A JSON string of at most ``max_len`` characters; any content, empty allowed."""
-    v = field(obj, name)
     kind = json_type(v)
     s = _as_string(v)
     ok = (kind == "string") & (F.length(s) <= max_len)
@@ -101,13 +100,12 @@ def string_field(obj: Column, name: str, max_len: int) -> Checked:
     return Checked(F.when(ok, s), F.when(~F.coalesce(ok, F.lit(False)), error))
 
 
-def percent_field(obj: Column, name: str) -> Checked:
+def percent_field(v: Column, name: str) -> Checked:
     """A finite number or numeric text within [0, 100] before rounding.
 
     Stored as ``decimal(5,2)``: the double's shortest decimal form rounded half away from
     zero to two places. The raw double is what the raw zone archives.
     """
-    v = field(obj, name)
     kind = json_type(v)
     s = _as_string(v)
     d = (F.when(kind == "number", F.try_variant_get(v, "$", "double"))
@@ -124,23 +122,24 @@ def percent_field(obj: Column, name: str) -> Checked:
 
 
 def _whole_number(v: Column, kind: Column) -> Column:
-    """The exact integral value of a JSON number or integer text, else null."""
+    """The integral value of a JSON number or integer text, else null.
+
+    JSON integers are taken exactly; other numbers are read as doubles and must be whole.
+    """
     s = _as_string(v)
     t = F.schema_of_variant(v)
     d = F.try_variant_get(v, "$", "double")
+    exact = F.when(t.isin(*_INTEGER_TYPES), s.try_cast("decimal(38,0)"))
     from_double = F.when(
-        (t.isin("DOUBLE", "FLOAT")) & ~F.isnan(d) & (F.abs(d) < 1e30) & (d == F.floor(d)),
+        ~t.isin(*_INTEGER_TYPES) & ~F.isnan(d) & (F.abs(d) < 1e30) & (d == F.floor(d)),
         d.try_cast("decimal(38,0)"))
-    from_exact = F.when(~t.isin("DOUBLE", "FLOAT") & s.rlike(r"^-?[0-9]+$"),
-                        s.try_cast("decimal(38,0)"))
     from_text = F.when(s.rlike(INTEGER_TEXT), s.try_cast("decimal(38,0)"))
-    return (F.when(kind == "number", F.coalesce(from_double, from_exact))
+    return (F.when(kind == "number", F.coalesce(exact, from_double))
             .when(kind == "string", from_text))
 
 
-def int32_field(obj: Column, name: str) -> Checked:
+def int32_field(v: Column, name: str) -> Checked:
     """A JSON integer, whole-valued number or integer text within [0, 2147483647]."""
-    v = field(obj, name)
     kind = json_type(v)
     x = _whole_number(v, kind)
     ok = x.isNotNull() & (x >= 0) & (x <= INT32_MAX)
@@ -154,14 +153,14 @@ def int32_field(obj: Column, name: str) -> Checked:
     return Checked(value, F.when(~ok, error), value)
 
 
-def bool_field(obj: Column, name: str) -> Checked:
+def bool_field(v: Column, name: str) -> Checked:
     """A JSON boolean, the number 0 or 1, or a boolean word (ignoring case)."""
-    v = field(obj, name)
     kind = json_type(v)
     s = _as_string(v)
     low = F.lower(s)
     b = (F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
-         .when((kind == "number") & s.isin("0", "1"), s == "1")
+         .when((kind == "number") & F.try_variant_get(v, "$", "double").isin(0.0, 1.0),
+               F.try_variant_get(v, "$", "double") == 1.0)
          .when((kind == "string") & low.isin(*TRUE_WORDS), F.lit(True))
          .when((kind == "string") & low.isin(*FALSE_WORDS), F.lit(False)))
     error = F.coalesce(_presence_error(name, kind), F.lit(f"{name}: not a boolean"))
@@ -173,7 +172,8 @@ def epoch_to_timestamp(seconds: Column) -> Column:
     micros = F.when(F.abs(seconds) > EPOCH_MILLIS_ABOVE, seconds * 1000).otherwise(
         seconds * 1000000)
     in_range = (micros >= MIN_MICROS) & (micros <= MAX_MICROS)
-    return F.when(in_range, F.timestamp_add("MICROSECOND", micros.cast("long"), _EPOCH))
+    return F.when(in_range, F.timestamp_add("MICROSECOND", micros.cast("long"),
+                                              F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
 
 
 def iso_to_timestamp(s: Column) -> Column:
@@ -205,9 +205,8 @@ def iso_to_timestamp(s: Column) -> Column:
     return F.when(valid, F.timestamp_add("MINUTE", -off_minutes, local))
 
 
-def timestamp_field(obj: Column, name: str) -> Checked:
+def timestamp_field(v: Column, name: str) -> Checked:
     """ISO-8601 text, or Unix time as a JSON number or numeric text, as UTC ``timestamp_ntz``."""
-    v = field(obj, name)
     kind = json_type(v)
     s = _as_string(v)
     ts = (F.when(kind == "number", epoch_to_timestamp(
