@@ -4,17 +4,19 @@ A body is parsed once into a VARIANT. Parsing ``'[' || body || ']'`` and requiri
 one element makes the parser reject trailing text after the top-level value, and
 ``try_parse_json`` already returns null for malformed JSON and for repeated keys.
 
-Each field rule takes the field's VARIANT (see :func:`field`) and its name, and returns a
-:class:`Checked` triple: the stored value (null when invalid), an
-error text (null when valid) and, where ingest archives the value before storage rounding,
-the raw value. All rules are built-in expressions, so they stay inside whole-stage codegen.
+The work is staged so that every costly expression runs once per row: :func:`with_fields`
+projects each field's VARIANT, then its JSON type, text form and double form as plain
+columns, and the rules (:func:`string_rule` and the others) only combine those columns.
+Each rule is a :class:`Rule`: helper columns, the stored value (null when invalid) and an
+error text (null when valid), each projected in its own stage. All rules are built-in expressions and stay inside codegen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO-8601 date with an optional time ('T' or a space, hh:mm[:ss[.fraction]]) and an optional
@@ -41,10 +43,26 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 @dataclass
-class Checked:
+class Rule:
+    """One field rule, evaluated in three projections.
+
+    ``pre`` are helper columns computed first (named ``_f_<field>_<suffix>``), ``value`` is
+    the stored value (null when invalid) and may read them, and ``error`` builds the reason
+    (null when valid) from the value column.
+    """
+    pre: dict
     value: Column
-    error: Column
-    raw: Column | None = None
+    error: Callable[[Column], Column]
+
+
+@dataclass
+class FieldCols:
+    """Per-row columns of one JSON field, projected once by :func:`with_fields`."""
+    name: str
+    kind: Column      # missing, null, string, number, boolean or other
+    text: Column      # the value as text (strings verbatim, numbers in their JSON form)
+    number: Column    # the value as a double (numbers and numeric text), else null
+    integral: Column  # true iff the JSON value is an integer (not a decimal or double)
 
 
 def parse_single_json(body: Column) -> Column:
@@ -63,126 +81,137 @@ def is_object(value: Column, body: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value).startswith("OBJECT<") & closes, F.lit(False))
 
 
-def field(obj: Column, name: str) -> Column:
-    return F.try_variant_get(obj, f"$.{name}", "variant")
+def with_fields(df: DataFrame, json_col: str, names: list[str]) -> tuple[DataFrame, dict]:
+    """Project each named top-level field of ``json_col`` into typed helper columns.
 
-
-def json_type(v: Column) -> Column:
-    """The JSON kind of a VARIANT: missing, null, string, number, boolean or other."""
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), "missing")
-            .when(s == "VOID", "null")
-            .when(s == "STRING", "string")
-            .when(s == "BOOLEAN", "boolean")
-            .when(s.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | s.startswith("DECIMAL"), "number")
-            .otherwise("other"))
+    Returns the widened frame and a :class:`FieldCols` per name. Helper columns start with
+    ``_f_``.
+    """
+    df = df.select("*", *[F.try_variant_get(F.col(json_col), f"$.{n}", "variant")
+                          .alias(f"_f_{n}_v") for n in names])
+    stage = []
+    for n in names:
+        v = F.col(f"_f_{n}_v")
+        stage += [F.schema_of_variant(v).alias(f"_f_{n}_t"),
+                  F.try_variant_get(v, "$", "string").alias(f"_f_{n}_s")]
+    df = df.select("*", *stage)
+    stage = []
+    for n in names:
+        v, t, s = F.col(f"_f_{n}_v"), F.col(f"_f_{n}_t"), F.col(f"_f_{n}_s")
+        kind = (F.when(v.isNull(), "missing")
+                .when(t == "VOID", "null")
+                .when(t == "STRING", "string")
+                .when(t == "BOOLEAN", "boolean")
+                .when(t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
+                      "number")
+                .otherwise("other"))
+        number = (F.when(t == "STRING", F.when(s.rlike(NUMERIC_TEXT), s.try_cast("double")))
+                  .when(t != "BOOLEAN", F.try_variant_get(v, "$", "double")))
+        stage += [kind.alias(f"_f_{n}_k"), number.alias(f"_f_{n}_d"),
+                  F.coalesce(t.isin(*_INTEGER_TYPES), F.lit(False)).alias(f"_f_{n}_i")]
+    df = df.select("*", *stage)
+    cols = {n: FieldCols(n, F.col(f"_f_{n}_k"), F.col(f"_f_{n}_s"), F.col(f"_f_{n}_d"),
+                         F.col(f"_f_{n}_i")) for n in names}
+    return df, cols
+
+
+def drop_fields(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_f_")])
+
+
+def _presence_error(f: FieldCols) -> Column:
+    return (F.when(f.kind == "missing", F.lit(f"{f.name}: missing"))
+            .when(f.kind == "null", F.lit(f"{f.name}: null")))
+
+
+def _pre(f: FieldCols, suffix: str) -> Column:
+    return F.col(f"_f_{f.name}_{suffix}")
+
+
+def string_rule(f: FieldCols, max_len: int) -> Rule:
+    """A JSON string of at most ``max_len`` characters; any content, empty allowed."""
+    value = F.when((f.kind == "string") & (F.length(f.text) <= max_len), f.text)
+    return Rule({}, value, lambda v: F.when(v.isNull(), F.coalesce(
+        _presence_error(f),
+        F.when(f.kind != "string", F.lit(f"{f.name}: not a string")),
+        F.lit(f"{f.name}: longer than {max_len} characters"))))
 
 
-def _as_string(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
+def percent_rule(f: FieldCols) -> Rule:
+    """A finite number or numeric text within [0, 100] before rounding.
 
+    The value is the raw double; :func:`percent_value` gives the stored ``decimal(5,2)``.
+    """
+    d = f.number
+    value = F.when(f.kind.isin("number", "string") & d.between(0.0, 100.0) & ~F.isnan(d), d)
+    return Rule({}, value, lambda v: F.when(v.isNull(), F.coalesce(
+        _presence_error(f),
+        F.when(d.isNull() | F.isnan(d) | (F.abs(d) == float("inf")),
+               F.lit(f"{f.name}: not a finite number")),
+        F.lit(f"{f.name}: outside [0, 100]"))))
 
-def _presence_error(name: str, kind: Column) -> Column:
-    return (F.when(kind == "missing", F.lit(f"{name}: missing"))
-            .when(kind == "null", F.lit(f"{name}: null")))
 
+def percent_value(raw: Column) -> Column:
+    """The stored ``decimal(5,2)``: the double's shortest decimal form rounded half away
+    from zero to two places (``cast(double as decimal)`` goes through that form)."""
+    return raw.cast("decimal(5,2)")
 
-def string_field(v: Column, name: str, max_len: int) -> Checked:
-    """A JSON string of at most ``max_len`` characters; any content, empty allowed."""
-    kind = json_type(v)
-    s = _as_string(v)
-    ok = (kind == "string") & (F.length(s) <= max_len)
-    error = F.coalesce(
-        _presence_error(name, kind),
-        F.when(kind != "string", F.lit(f"{name}: not a string")),
-        F.when(F.length(s) > max_len, F.lit(f"{name}: longer than {max_len} characters")),
-    )
-    return Checked(F.when(ok, s), F.when(~F.coalesce(ok, F.lit(False)), error))
-
-
-def percent_field(v: Column, name: str) -> Checked:
-    """A finite number or numeric text within [0, 100] before rounding.
 
-    Stored as ``decimal(5,2)``: the double's shortest decimal form rounded half away from
-    zero to two places. The raw double is what the raw zone archives.
-    """
-    kind = json_type(v)
-    s = _as_string(v)
-    d = (F.when(kind == "number", F.try_variant_get(v, "$", "double"))
-         .when((kind == "string") & s.rlike(NUMERIC_TEXT), s.try_cast("double")))
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != float("inf"))
-    ok = finite & (d >= 0) & (d <= 100)
-    error = F.coalesce(
-        _presence_error(name, kind),
-        F.when(d.isNull() | ~finite, F.lit(f"{name}: not a finite number")),
-        F.when(~ok, F.lit(f"{name}: outside [0, 100]")),
-    )
-    ok = F.coalesce(ok, F.lit(False))
-    return Checked(F.when(ok, d.cast("decimal(5,2)")), F.when(~ok, error), F.when(ok, d))
-
-
-def _whole_number(v: Column, kind: Column) -> Column:
-    """The integral value of a JSON number or integer text, else null.
+def int32_rule(f: FieldCols) -> Rule:
+    """A JSON integer, whole-valued number or integer text within [0, 2147483647].
 
     JSON integers are taken exactly; other numbers are read as doubles and must be whole.
     """
-    s = _as_string(v)
-    t = F.schema_of_variant(v)
-    d = F.try_variant_get(v, "$", "double")
-    exact = F.when(t.isin(*_INTEGER_TYPES), s.try_cast("decimal(38,0)"))
-    from_double = F.when(
-        ~t.isin(*_INTEGER_TYPES) & ~F.isnan(d) & (F.abs(d) < 1e30) & (d == F.floor(d)),
-        d.try_cast("decimal(38,0)"))
-    from_text = F.when(s.rlike(INTEGER_TEXT), s.try_cast("decimal(38,0)"))
-    return (F.when(kind == "number", F.coalesce(exact, from_double))
-            .when(kind == "string", from_text))
-
-
-def int32_field(v: Column, name: str) -> Checked:
-    """A JSON integer, whole-valued number or integer text within [0, 2147483647]."""
-    kind = json_type(v)
-    x = _whole_number(v, kind)
-    ok = x.isNotNull() & (x >= 0) & (x <= INT32_MAX)
-    error = F.coalesce(
-        _presence_error(name, kind),
-        F.when(x.isNull(), F.lit(f"{name}: not an integer")),
-        F.when(~ok, F.lit(f"{name}: outside [0, {INT32_MAX}]")),
-    )
-    ok = F.coalesce(ok, F.lit(False))
-    value = F.when(ok, x.cast("int"))
-    return Checked(value, F.when(~ok, error), value)
-
-
-def bool_field(v: Column, name: str) -> Checked:
+    d = f.number
+    whole = (F.when((f.kind == "number") & f.integral, f.text.try_cast("decimal(38,0)"))
+             .when(f.kind == "number",
+                   F.when(~F.isnan(d) & (F.abs(d) < 1e30) & (d == F.floor(d)),
+                          d.try_cast("decimal(38,0)")))
+             .when((f.kind == "string") & f.text.rlike(INTEGER_TEXT),
+                   f.text.try_cast("decimal(38,0)")))
+    w = _pre(f, "whole")
+    value = F.when(w.between(0, INT32_MAX), w.cast("int"))
+    return Rule({"whole": whole}, value, lambda v: F.when(v.isNull(), F.coalesce(
+        _presence_error(f),
+        F.when(w.isNull(), F.lit(f"{f.name}: not an integer")),
+        F.lit(f"{f.name}: outside [0, {INT32_MAX}]"))))
+
+
+def bool_rule(f: FieldCols) -> Rule:
     """A JSON boolean, the number 0 or 1, or a boolean word (ignoring case)."""
-    kind = json_type(v)
-    s = _as_string(v)
-    low = F.lower(s)
-    b = (F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
-         .when((kind == "number") & F.try_variant_get(v, "$", "double").isin(0.0, 1.0),
-               F.try_variant_get(v, "$", "double") == 1.0)
-         .when((kind == "string") & low.isin(*TRUE_WORDS), F.lit(True))
-         .when((kind == "string") & low.isin(*FALSE_WORDS), F.lit(False)))
-    error = F.coalesce(_presence_error(name, kind), F.lit(f"{name}: not a boolean"))
-    return Checked(b, F.when(b.isNull(), error), b)
-
-
-def epoch_to_timestamp(seconds: Column) -> Column:
-    """Unix time (seconds, or milliseconds above 2e10) as a UTC ``timestamp_ntz``."""
+    low = F.lower(f.text)
+    value = (F.when(f.kind == "boolean", f.text == "true")
+             .when((f.kind == "number") & f.number.isin(0.0, 1.0), f.number == 1.0)
+             .when((f.kind == "string") & low.isin(*TRUE_WORDS), F.lit(True))
+             .when((f.kind == "string") & low.isin(*FALSE_WORDS), F.lit(False)))
+    return Rule({}, value, lambda v: F.when(v.isNull(), F.coalesce(
+        _presence_error(f), F.lit(f"{f.name}: not a boolean"))))
+
+
+def epoch_micros(seconds: Column) -> Column:
+    """Unix time (seconds, or milliseconds above 2e10) as microseconds, null if out of range."""
     micros = F.when(F.abs(seconds) > EPOCH_MILLIS_ABOVE, seconds * 1000).otherwise(
         seconds * 1000000)
-    in_range = (micros >= MIN_MICROS) & (micros <= MAX_MICROS)
-    return F.when(in_range, F.timestamp_add("MICROSECOND", micros.cast("long"),
-                                              F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    return F.when((micros >= MIN_MICROS) & (micros <= MAX_MICROS), micros.cast("long"))
 
 
-def iso_to_timestamp(s: Column) -> Column:
-    """ISO-8601 text as a UTC ``timestamp_ntz``; offsets are converted, naive text is UTC."""
-    # One regex pass rewrites the text as its eight groups joined by '|' (unmatched groups
-    # are empty), and a split gives the parts.
-    g = F.split(F.regexp_replace(s, ISO_TIMESTAMP, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1)
-    matched = s.rlike(ISO_TIMESTAMP)
+def micros_to_timestamp(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros,
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def iso_parts(text: Column) -> Column:
+    """The eight ISO-8601 groups of ``text`` as an array, or null when it does not match.
+
+    One regex pass rewrites the text as its groups joined by '|' (unmatched groups are
+    empty), and a split gives the parts.
+    """
+    return F.when(text.rlike(ISO_TIMESTAMP), F.split(
+        F.regexp_replace(text, ISO_TIMESTAMP, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1))
+
 
+def iso_to_timestamp(g: Column) -> Column:
+    """UTC ``timestamp_ntz`` from :func:`iso_parts`; offsets are converted, naive is UTC."""
     def part(i: int) -> Column:
         return F.element_at(g, i)
 
@@ -197,25 +226,26 @@ def iso_to_timestamp(s: Column) -> Column:
     off = F.regexp_replace(part(8), ":", "")
     off_h = F.substring(off, 2, 2).cast("int")
     off_m = F.substring(off, 4, 2).cast("int")
-    off_minutes = (F.when((off == "") | (off == "Z"), F.lit(0))
-                   .otherwise(F.when(F.substring(off, 1, 1) == "-", -1).otherwise(1)
-                              * (off_h * 60 + off_m)))
-    valid = (matched & (hour < 24) & (minute < 60) & (second < 60)
-             & ((off == "") | (off == "Z") | ((off_h < 24) & (off_m < 60))))
+    naive = (off == "") | (off == "Z")
+    off_minutes = F.when(naive, F.lit(0)).otherwise(
+        F.when(F.substring(off, 1, 1) == "-", -1).otherwise(1) * (off_h * 60 + off_m))
+    valid = ((hour < 24) & (minute < 60) & (second < 60)
+             & (naive | ((off_h < 24) & (off_m < 60))))
     return F.when(valid, F.timestamp_add("MINUTE", -off_minutes, local))
 
 
-def timestamp_field(v: Column, name: str) -> Checked:
+def timestamp_rule(f: FieldCols) -> Rule:
     """ISO-8601 text, or Unix time as a JSON number or numeric text, as UTC ``timestamp_ntz``."""
-    kind = json_type(v)
-    s = _as_string(v)
-    ts = (F.when(kind == "number", epoch_to_timestamp(
-              F.try_variant_get(v, "$", "decimal(38,6)")))
-          .when((kind == "string") & s.rlike(NUMERIC_TEXT),
-                epoch_to_timestamp(s.try_cast("decimal(38,6)")))
-          .when(kind == "string", iso_to_timestamp(s)))
-    error = F.coalesce(_presence_error(name, kind), F.lit(f"{name}: not a valid timestamp"))
-    return Checked(ts, F.when(ts.isNull(), error), ts)
+    seconds = (F.when(f.kind == "number", f.text.try_cast("decimal(38,6)"))
+               .when((f.kind == "string") & f.text.rlike(NUMERIC_TEXT),
+                     f.text.try_cast("decimal(38,6)")))
+    pre = {"epoch": epoch_micros(seconds),
+           "iso": iso_parts(F.when(f.kind == "string", f.text))}
+    e = _pre(f, "epoch")
+    value = F.when(e.isNotNull(), micros_to_timestamp(e)).otherwise(
+        iso_to_timestamp(_pre(f, "iso")))
+    return Rule(pre, value, lambda v: F.when(v.isNull(), F.coalesce(
+        _presence_error(f), F.lit(f"{f.name}: not a valid timestamp"))))
 
 
 def errors_array(*errors: Column) -> Column:

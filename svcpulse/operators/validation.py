@@ -19,20 +19,26 @@ Rules, shared by batch, stream and raw-zone replay:
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svcpulse.functions.json_rules import (
-    Checked,
-    bool_field,
+    FieldCols,
+    Rule,
+    bool_rule,
+    drop_fields,
     errors_array,
-    field,
-    int32_field,
+    int32_rule,
     is_object,
     parse_single_json,
-    percent_field,
-    string_field,
-    timestamp_field,
+    percent_rule,
+    percent_value,
+    string_rule,
+    timestamp_rule,
+    with_fields,
 )
 
 SERVICE_FIELDS = {"service_name": 100, "team": 100, "environment": 50, "criticality": 50}
@@ -40,16 +46,10 @@ METRIC_FIELDS = ["service_name", "timestamp", "cpu_usage", "memory_usage",
                  "response_time_ms", "request_count", "error_rate"]
 INCIDENT_FIELDS = ["service_name", "timestamp", "severity", "incident_type",
                    "duration_minutes", "resolved"]
+PERCENT_FIELDS = ["cpu_usage", "memory_usage", "error_rate"]
 
 
-def _with_fields(requests: DataFrame, names: list[str], body: str = "body") -> DataFrame:
-    """Parse each body once and pull out the named top-level fields as VARIANT columns."""
-    parsed = requests.withColumn("_json", parse_single_json(F.col(body)))
-    parsed = parsed.withColumn("_is_object", is_object(F.col("_json"), F.col(body)))
-    return parsed.select("*", *[field(F.col("_json"), n).alias(f"_v_{n}") for n in names])
-
-
-def _body_error(body: str = "body") -> Column:
+def _body_error(body: str) -> Column:
     return (F.when(F.col(body).isNull(), F.lit("body: missing"))
             .when(F.col("_json").isNull(),
                   F.lit("body: not one well-formed JSON value (malformed, repeated key, "
@@ -57,65 +57,82 @@ def _body_error(body: str = "body") -> Column:
             .when(~F.col("_is_object"), F.lit("body: not a JSON object")))
 
 
-def _finish(df: DataFrame, checks: dict[str, Checked], raw: dict[str, str],
-            body: str = "body") -> DataFrame:
-    """Attach typed values, raw values, errors and the accepted flag; drop helper columns."""
+def _check(requests: DataFrame, names: list[str],
+           rules: Callable[[dict[str, FieldCols]], dict[str, Rule]],
+           body: str) -> DataFrame:
+    """Parse, project fields, apply ``rules`` and attach ``errors`` and ``accepted``.
+
+    Every stage is its own projection, so each costly expression (parse, field lookup,
+    regex) is evaluated once per row. The values of rejected lines are null.
+    """
+    keep = requests.columns
+    df = requests.withColumn("_json", parse_single_json(F.col(body)))
+    df = df.withColumn("_is_object", is_object(F.col("_json"), F.col(body)))
+    df, fields = with_fields(df, "_json", names)
+    rules_by_name = rules(fields)
+    pre = [c.alias(f"_f_{n}_{k}") for n, r in rules_by_name.items() for k, c in r.pre.items()]
+    if pre:
+        df = df.select("*", *pre)
+    df = df.select("*", *[r.value.alias(f"_c_{n}") for n, r in rules_by_name.items()])
+    df = df.select("*", *[r.error(F.col(f"_c_{n}")).alias(f"_e_{n}")
+                          for n, r in rules_by_name.items()])
+    checks = rules_by_name
     errors = F.when(_body_error(body).isNotNull(), F.array(_body_error(body))).otherwise(
-        errors_array(*[c.error for c in checks.values()]))
-    out = df.select(
-        "*",
-        *[c.value.alias(f"_t_{n}") for n, c in checks.items()],
-        *[checks[n].raw.alias(alias) for n, alias in raw.items()],
-        errors.alias("errors"))
-    out = out.withColumn("accepted", F.size("errors") == 0)
-    helper = [c for c in out.columns if c.startswith("_v_") or c in ("_json", "_is_object")]
-    out = out.drop(*helper)
-    for n in checks:
-        out = out.withColumn(n, F.when(F.col("accepted"), F.col(f"_t_{n}"))).drop(f"_t_{n}")
-    return out
+        errors_array(*[F.col(f"_e_{n}") for n in checks]))
+    df = df.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0)
+    values = [F.when(F.col("accepted"), F.col(f"_c_{n}")).alias(n) for n in checks]
+    out = drop_fields(df).select(*keep, *values, "errors", "accepted")
+    # Observed metrics: lines checked and accepted per run, readable through an
+    # ``Observation`` or a query listener. The node also keeps later filters on ``accepted``
+    # above the checks, so the optimizer does not inline every stage into the filter.
+    return out.observe(f"request_checks_{uuid.uuid4().hex[:12]}",
+                       F.count(F.lit(1)).alias("lines"),
+                       F.count(F.when(F.col("accepted"), 1)).alias("accepted"))
 
 
 def check_service_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Service registration lines with typed attributes, ``errors`` and ``accepted``."""
-    df = _with_fields(requests, list(SERVICE_FIELDS), body)
-    checks = {n: string_field(F.col(f"_v_{n}"), n, m) for n, m in SERVICE_FIELDS.items()}
-    return _finish(df, checks, {}, body)
+    return _check(requests, list(SERVICE_FIELDS),
+                  lambda f: {n: string_rule(f[n], m) for n, m in SERVICE_FIELDS.items()}, body)
+
+
+def _metric_rules(f: dict[str, FieldCols]) -> dict[str, Rule]:
+    return {
+        "service_name": string_rule(f["service_name"], 100),
+        "timestamp": timestamp_rule(f["timestamp"]),
+        "cpu_usage": percent_rule(f["cpu_usage"]),
+        "memory_usage": percent_rule(f["memory_usage"]),
+        "response_time_ms": int32_rule(f["response_time_ms"]),
+        "request_count": int32_rule(f["request_count"]),
+        "error_rate": percent_rule(f["error_rate"]),
+    }
 
 
 def check_metric_requests(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Metric lines with stored values, raw percentages, ``errors`` and ``accepted``."""
-    df = _with_fields(requests, METRIC_FIELDS, body)
-    v = {n: F.col(f"_v_{n}") for n in METRIC_FIELDS}
-    checks = {
-        "service_name": string_field(v["service_name"], "service_name", 100),
-        "timestamp": timestamp_field(v["timestamp"], "timestamp"),
-        "cpu_usage": percent_field(v["cpu_usage"], "cpu_usage"),
-        "memory_usage": percent_field(v["memory_usage"], "memory_usage"),
-        "response_time_ms": int32_field(v["response_time_ms"], "response_time_ms"),
-        "request_count": int32_field(v["request_count"], "request_count"),
-        "error_rate": percent_field(v["error_rate"], "error_rate"),
-    }
-    raw = {"cpu_usage": "raw_cpu_usage", "memory_usage": "raw_memory_usage",
-           "error_rate": "raw_error_rate"}
-    out = _finish(df, checks, raw, body)
-    for c in raw.values():
-        out = out.withColumn(c, F.when(F.col("accepted"), F.col(c)))
+    """Metric lines with stored values, raw percentages, ``errors`` and ``accepted``.
+
+    ``raw_<percentage>`` is the accepted double before storage rounding, as archived.
+    """
+    out = _check(requests, METRIC_FIELDS, _metric_rules, body)
+    for n in PERCENT_FIELDS:
+        out = out.withColumn(f"raw_{n}", F.col(n)).withColumn(n, percent_value(F.col(n)))
     return out
 
 
+def _incident_rules(f: dict[str, FieldCols]) -> dict[str, Rule]:
+    return {
+        "service_name": string_rule(f["service_name"], 100),
+        "timestamp": timestamp_rule(f["timestamp"]),
+        "severity": string_rule(f["severity"], 50),
+        "incident_type": string_rule(f["incident_type"], 100),
+        "duration_minutes": int32_rule(f["duration_minutes"]),
+        "resolved": bool_rule(f["resolved"]),
+    }
+
+
 def check_incident_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Incident lines with stored values, ``errors`` and ``accepted``."""
-    df = _with_fields(requests, INCIDENT_FIELDS, body)
-    v = {n: F.col(f"_v_{n}") for n in INCIDENT_FIELDS}
-    checks = {
-        "service_name": string_field(v["service_name"], "service_name", 100),
-        "timestamp": timestamp_field(v["timestamp"], "timestamp"),
-        "severity": string_field(v["severity"], "severity", 50),
-        "incident_type": string_field(v["incident_type"], "incident_type", 100),
-        "duration_minutes": int32_field(v["duration_minutes"], "duration_minutes"),
-        "resolved": bool_field(v["resolved"], "resolved"),
-    }
-    return _finish(df, checks, {}, body)
+    return _check(requests, INCIDENT_FIELDS, _incident_rules, body)
 
 
 def verdicts(checked: DataFrame) -> DataFrame:
