@@ -46,7 +46,7 @@ def key_partition_date(key: Column) -> Column:
     return F.try_to_date(
         F.concat_ws("-", F.regexp_extract(key, _KEY_DATE, 1),
                     F.regexp_extract(key, _KEY_DATE, 2), F.regexp_extract(key, _KEY_DATE, 3)),
-        F.lit("yyyy-MM-dd"))
+        "yyyy-MM-dd")
 
 def key_stamp(key: Column) -> Column:
     """The UTC time encoded by the file name's YYYYMMDDTHHMMSSZ, as ``timestamp_ntz``."""

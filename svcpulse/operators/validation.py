@@ -59,15 +59,22 @@ def _body_error(body: str) -> Column:
 
 def _check(requests: DataFrame, names: list[str],
            rules: Callable[[dict[str, FieldCols]], dict[str, Rule]],
-           body: str) -> DataFrame:
+           body: str, parsed: str | None = None) -> DataFrame:
     """Parse, project fields, apply ``rules`` and attach ``errors`` and ``accepted``.
 
     Every stage is its own projection, so each costly expression (parse, field lookup,
-    regex) is evaluated once per row. The values of rejected lines are null.
+    regex) is evaluated once per row. The values of rejected lines are null. With
+    ``parsed``, the named VARIANT column is checked instead of parsing ``body`` (used for
+    payloads nested inside archived envelopes).
     """
     keep = requests.columns
-    df = requests.withColumn("_json", parse_single_json(F.col(body)))
-    df = df.withColumn("_is_object", is_object(F.col("_json"), F.col(body)))
+    if parsed is None:
+        df = requests.withColumn("_json", parse_single_json(F.col(body)))
+        df = df.withColumn("_is_object", is_object(F.col("_json"), F.col(body)))
+    else:
+        df = requests.withColumn("_json", F.col(parsed)).withColumn(
+            "_is_object",
+            F.coalesce(F.schema_of_variant("_json").startswith("OBJECT<"), F.lit(False)))
     df, fields = with_fields(df, "_json", names)
     rules_by_name = rules(fields)
     pre = [c.alias(f"_f_{n}_{k}") for n, r in rules_by_name.items() for k, c in r.pre.items()]
@@ -77,7 +84,9 @@ def _check(requests: DataFrame, names: list[str],
     df = df.select("*", *[r.error(F.col(f"_c_{n}")).alias(f"_e_{n}")
                           for n, r in rules_by_name.items()])
     checks = rules_by_name
-    errors = F.when(_body_error(body).isNotNull(), F.array(_body_error(body))).otherwise(
+    body_error = _body_error(body) if parsed is None else F.when(
+        ~F.col("_is_object"), F.lit("payload: not a JSON object"))
+    errors = F.when(body_error.isNotNull(), F.array(body_error)).otherwise(
         errors_array(*[F.col(f"_e_{n}") for n in checks]))
     df = df.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0)
     values = [F.when(F.col("accepted"), F.col(f"_c_{n}")).alias(n) for n in checks]
@@ -108,12 +117,13 @@ def _metric_rules(f: dict[str, FieldCols]) -> dict[str, Rule]:
     }
 
 
-def check_metric_requests(requests: DataFrame, body: str = "body") -> DataFrame:
+def check_metric_requests(requests: DataFrame, body: str = "body",
+                          parsed: str | None = None) -> DataFrame:
     """Metric lines with stored values, raw percentages, ``errors`` and ``accepted``.
 
     ``raw_<percentage>`` is the accepted double before storage rounding, as archived.
     """
-    out = _check(requests, METRIC_FIELDS, _metric_rules, body)
+    out = _check(requests, METRIC_FIELDS, _metric_rules, body, parsed)
     for n in PERCENT_FIELDS:
         out = out.withColumn(f"raw_{n}", F.col(n)).withColumn(n, percent_value(F.col(n)))
     return out
@@ -130,9 +140,10 @@ def _incident_rules(f: dict[str, FieldCols]) -> dict[str, Rule]:
     }
 
 
-def check_incident_requests(requests: DataFrame, body: str = "body") -> DataFrame:
+def check_incident_requests(requests: DataFrame, body: str = "body",
+                            parsed: str | None = None) -> DataFrame:
     """Incident lines with stored values, ``errors`` and ``accepted``."""
-    return _check(requests, INCIDENT_FIELDS, _incident_rules, body)
+    return _check(requests, INCIDENT_FIELDS, _incident_rules, body, parsed)
 
 
 def verdicts(checked: DataFrame) -> DataFrame:
