@@ -21,15 +21,16 @@ from svcpulse.operators.aggregates import incident_counts, metric_partials
 from svcpulse.schemas import HEALTH_COLUMNS
 
 
-def health_from_partials(partials: DataFrame) -> DataFrame:
+def health_from_partials(partials: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Health rows from per-service partial sums and incident counts.
 
     ``partials`` has ``service_name``, the metric partial columns and ``incident_count``
-    (null or 0 when none). Rows without metric rows are dropped. Unordered.
+    (null or 0 when none). Rows without metric rows are dropped. Unordered. Columns named
+    in ``keep`` (such as a date key) are passed through in front.
     """
     h = (partials.where(F.col("metric_rows") > 0)
          .select(
-             "service_name", "total_requests",
+             *keep, "service_name", "total_requests",
              F.coalesce(F.col("incident_count"), F.lit(0)).alias("incidents"),
              rounded_hundredths("cpu_h", "metric_rows").alias("cpu_m"),
              rounded_hundredths("memory_h", "metric_rows").alias("memory_m"),
@@ -37,7 +38,7 @@ def health_from_partials(partials: DataFrame) -> DataFrame:
                                 "metric_rows").alias("rt_m"),
              rounded_hundredths("error_h", "metric_rows").alias("error_m")))
     return h.select(
-        "service_name",
+        *keep, "service_name",
         from_hundredths("cpu_m", 10).alias("avg_cpu_usage"),
         from_hundredths("memory_m", 10).alias("avg_memory_usage"),
         from_hundredths("rt_m", 10).alias("avg_response_time_ms"),
