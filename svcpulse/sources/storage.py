@@ -20,6 +20,7 @@ VERSION_PREFIX = "version="
 
 
 def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path itself."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
