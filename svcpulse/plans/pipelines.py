@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from svcpulse import schemas
@@ -140,8 +141,7 @@ def refresh(spark: SparkSession, metrics: DataFrame, incidents: DataFrame, out:
     rows = health.health_from_partials(health.service_partials(metrics, incidents)).withColumn(
         "calculated_at", ntz_literal(calc))
     storage.write_version(rows, table, storage.next_version(spark, table))
-    schema = schemas.SERVICE_HEALTH.add("calculated_at", "timestamp_ntz")
-    stored = storage.read_latest(spark, table, schema)
+    stored = storage.read_latest(spark, table, schemas.HEALTH_SUMMARY)
     snapshot.export_snapshot(spark, stored.drop("calculated_at"), os.path.join(out, "processed"),
                              calc)
     return stored.orderBy("health_score", "service_name")
@@ -206,7 +206,7 @@ def backfill_health(spark: SparkSession, metrics: DataFrame, incidents: DataFram
 # Saved state of the incremental refresh: one 'service' row per exact name with its partial
 # sums, and one 'cuts' row with the greatest metric and incident ids folded in. Both live in
 # the same version, so state and cuts are saved together.
-HEALTH_STATE = (schemas.SERVICE_HEALTH.__class__()
+HEALTH_STATE = (StructType()
                 .add("row_kind", "string").add("service_name", "string")
                 .add("metric_rows", "long").add("cpu_h", "long").add("memory_h", "long")
                 .add("response_time_sum", "long").add("error_h", "long")

@@ -95,3 +95,7 @@ INCIDENT_VALUE_COLUMNS = [
     "duration_minutes", "resolved",
 ]
 HEALTH_COLUMNS = [f.name for f in SERVICE_HEALTH.fields]
+
+# The stored health summary: the health columns stamped with the refresh time.
+HEALTH_SUMMARY = StructType(SERVICE_HEALTH.fields + [StructField("calculated_at",
+                                                                 TimestampNTZType())])
