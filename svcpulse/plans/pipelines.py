@@ -22,7 +22,7 @@ from svcpulse.functions.clock import ntz_literal
 from svcpulse.operators import aggregates, health, ingest, snapshot, validation
 from svcpulse.session import run_dir, utc_now
 from svcpulse.sources import storage
-from svcpulse.sources.tables import read_table
+from svcpulse.sources.tables import read_table, spread
 
 # Request kind -> (event type / fact table name, line checker, stored columns).
 INGEST_KINDS = {
@@ -74,10 +74,12 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
     def write_facts(df: DataFrame) -> None:
         (df.where("accepted").select("line_id", "id", *columns,
                                      F.to_date("timestamp").alias("event_date"))
+         .hint("rebalance", "event_date")
          .write.mode("overwrite").partitionBy("event_date").parquet(facts))
 
     def write_raw(df: DataFrame) -> None:
         (ingest.raw_envelopes(df, event_type).drop("line_id")
+         .hint("rebalance", "ingest_date")
          .write.mode("overwrite").partitionBy("ingest_date").json(raw))
 
     def write_rejects(df: DataFrame) -> None:
@@ -93,9 +95,9 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
 def ingest_requests(spark: SparkSession, requests: DataFrame, current: DataFrame, kind: str,
                     out: str) -> IngestResult:
     """Batch ingest: ids above every id in ``current``, increasing with ``line_id``."""
-    first_line = _scalar(requests.agg(F.min("line_id")), 0)
-    last_line = _scalar(requests.agg(F.max("line_id")), 0)
-    return ingest_batch(spark, requests, kind, out, max_id(current), first_line,
+    bounds = requests.agg(F.min("line_id"), F.max("line_id")).first()
+    first_line, last_line = (bounds[0] or 0), (bounds[1] or 0)
+    return ingest_batch(spark, spread(requests), kind, out, max_id(current), first_line,
                         f"{first_line}-{last_line}")
 
 
@@ -108,7 +110,7 @@ def register(spark: SparkSession, requests: DataFrame, current: DataFrame, out:
     Applying the same batch twice gives the same registry.
     """
     table = os.path.join(out, "services")
-    checked = validation.check_service_requests(requests)
+    checked = validation.check_service_requests(spread(requests))
     first_line = _scalar(requests.agg(F.min("line_id")), 0)
     batch = batch or storage.next_version(spark, table)
 
@@ -152,7 +154,7 @@ def curated_daily(spark: SparkSession, metrics: DataFrame, incidents: DataFrame,
     """Write the per-service daily rollup to the curated zone, partitioned by day."""
     path = os.path.join(out, "curated", "service_daily_metrics")
     rollup = aggregates.daily_service_rollup(metrics, incidents)
-    rollup.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    rollup.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(
         "service_name", F.col("day").cast("date").alias("day"), "samples",
         *aggregates.MEAN_COLUMNS, "total_requests", "incident_count")
@@ -196,7 +198,7 @@ def backfill_health(spark: SparkSession, metrics: DataFrame, incidents: DataFram
     cumulative = events.select("service_name", "as_of_date", "is_grid",
                                *[F.sum(c).over(w).alias(c) for c in partial_cols])
     result = health.health_from_partials(cumulative.where("is_grid = 1"), ("as_of_date",))
-    (result.repartition("as_of_date").write.mode("overwrite").partitionBy("as_of_date")
+    (result.hint("rebalance", "as_of_date").write.mode("overwrite").partitionBy("as_of_date")
      .parquet(path))
     return spark.read.parquet(path).select(F.col("as_of_date").cast("date").alias("as_of_date"),
                                            *schemas.HEALTH_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svcpulse.operators import quality, validation
-from svcpulse.sources.tables import read_table
+from svcpulse.sources.tables import read_table, spread
 
 # Request log and line checker of each ingest endpoint kind.
 KINDS = {
@@ -18,7 +18,7 @@ KINDS = {
 
 def checked(spark: SparkSession, root: str, kind: str) -> DataFrame:
     table, check = KINDS[kind]
-    return check(read_table(spark, root, table))
+    return check(spread(read_table(spark, root, table)))
 
 
 def validate_metric_payloads(spark: SparkSession, root: str) -> DataFrame:

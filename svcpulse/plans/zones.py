@@ -11,15 +11,15 @@ from svcpulse import schemas
 from svcpulse.operators import health, zones
 from svcpulse.session import run_dir
 from svcpulse.sources import storage
-from svcpulse.sources.tables import read_table
+from svcpulse.sources.tables import read_table, spread
 
 
 def _envelopes(spark: SparkSession, root: str) -> DataFrame:
-    return zones.envelopes(read_table(spark, root, "raw_objects"))
+    return zones.envelopes(spread(read_table(spark, root, "raw_objects")))
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
-    return zones.snapshot_documents(read_table(spark, root, "summary_snapshots"))
+    return zones.snapshot_documents(spread(read_table(spark, root, "summary_snapshots")))
 
 
 def list_raw_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -80,6 +80,7 @@ def replay_raw(spark: SparkSession, root: str, event_type: str, out: str) -> Dat
 
     def write_rows(df: DataFrame) -> None:
         (df.where("accepted").select(*cols, F.to_date("timestamp").alias("event_date"))
+         .hint("rebalance", "event_date")
          .write.mode("overwrite").partitionBy("event_date").parquet(os.path.join(out, "rows")))
 
     def write_rejects(df: DataFrame) -> None:

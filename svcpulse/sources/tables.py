@@ -36,3 +36,17 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
     return spark.read.jdbc(url, name, column="id", lowerBound=int(bounds["lo"]),
                            upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions,
                            properties=properties)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over the cluster when it arrives in too few splits.
+
+    JSON parsing and rule checks cost far more per row than reading, so an input stored as
+    a few large files (one Parquet row group is one split) is redistributed round-robin to
+    the default parallelism. Inputs that already have enough splits, as any large table
+    does, are returned unchanged and get no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
