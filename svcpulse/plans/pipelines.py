@@ -86,7 +86,8 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
         ingest.rejects(df).write.mode("overwrite").parquet(rej)
 
     storage.write_all(checked, [write_facts, write_raw, write_rejects])
-    stored = spark.read.parquet(facts).select("line_id", "id", *columns)
+    stored = spark.read.schema(schemas.stored_facts(table)).parquet(facts).select(
+        "line_id", "id", *columns)
     envelopes = ingest.raw_envelopes(checked, event_type)
     return IngestResult(stored, ingest.receipts(stored, envelopes, os.path.join(out, "raw")),
                         facts, raw, rej)
@@ -155,9 +156,9 @@ def curated_daily(spark: SparkSession, metrics: DataFrame, incidents: DataFrame,
     path = os.path.join(out, "curated", "service_daily_metrics")
     rollup = aggregates.daily_service_rollup(metrics, incidents)
     rollup.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select(
-        "service_name", F.col("day").cast("date").alias("day"), "samples",
-        *aggregates.MEAN_COLUMNS, "total_requests", "incident_count")
+    return spark.read.schema(rollup.schema).parquet(path).select(
+        "service_name", "day", "samples", *aggregates.MEAN_COLUMNS, "total_requests",
+        "incident_count")
 
 
 def backfill_health(spark: SparkSession, metrics: DataFrame, incidents: DataFrame,
@@ -200,8 +201,8 @@ def backfill_health(spark: SparkSession, metrics: DataFrame, incidents: DataFram
     result = health.health_from_partials(cumulative.where("is_grid = 1"), ("as_of_date",))
     (result.hint("rebalance", "as_of_date").write.mode("overwrite").partitionBy("as_of_date")
      .parquet(path))
-    return spark.read.parquet(path).select(F.col("as_of_date").cast("date").alias("as_of_date"),
-                                           *schemas.HEALTH_COLUMNS)
+    return spark.read.schema(result.schema).parquet(path).select("as_of_date",
+                                                                 *schemas.HEALTH_COLUMNS)
 
 
 

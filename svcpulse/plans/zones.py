@@ -88,7 +88,8 @@ def replay_raw(spark: SparkSession, root: str, event_type: str, out: str) -> Dat
          .write.mode("overwrite").parquet(os.path.join(out, "rejects")))
 
     storage.write_all(checked, [write_rows, write_rejects])
-    return spark.read.parquet(os.path.join(out, "rows")).select(*cols)
+    schema = checked.select(*cols, F.to_date("timestamp").alias("event_date")).schema
+    return spark.read.schema(schema).parquet(os.path.join(out, "rows")).select(*cols)
 
 
 def replay_raw_metrics(spark: SparkSession, root: str) -> DataFrame:

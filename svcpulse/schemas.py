@@ -5,6 +5,7 @@ Every reader is given one of these schemas, so nothing is inferred at read time.
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -99,3 +100,16 @@ HEALTH_COLUMNS = [f.name for f in SERVICE_HEALTH.fields]
 # The stored health summary: the health columns stamped with the refresh time.
 HEALTH_SUMMARY = StructType(SERVICE_HEALTH.fields + [StructField("calculated_at",
                                                                  TimestampNTZType())])
+
+
+def select_fields(schema: StructType, names: list[str]) -> list[StructField]:
+    by = {f.name: f for f in schema.fields}
+    return [by[n] for n in names]
+
+
+def stored_facts(table: str) -> StructType:
+    """Rows written by ingest: line id, new id, stored columns and the event-date partition."""
+    base = SERVICE_METRICS if table == "service_metrics" else INCIDENTS
+    cols = METRIC_VALUE_COLUMNS if table == "service_metrics" else INCIDENT_VALUE_COLUMNS
+    return StructType([StructField("line_id", LongType()), StructField("id", LongType()),
+                       *select_fields(base, cols), StructField("event_date", DateType())])

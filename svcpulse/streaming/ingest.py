@@ -60,7 +60,10 @@ def stored_rows(spark: SparkSession, out: str, kind: str) -> DataFrame:
     """Every row the ingest stream has stored so far."""
     _, table, _, columns = pipelines.INGEST_KINDS[kind]
     path = os.path.join(out, "facts", table)
-    return spark.read.parquet(path).select("line_id", "id", *columns)
+    schema = schemas.stored_facts(table)
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema).select("line_id", "id", *columns)
+    return spark.read.schema(schema).parquet(path).select("line_id", "id", *columns)
 
 
 def start_register_stream(spark: SparkSession, requests: DataFrame, initial: DataFrame,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from svcpulse import schemas
 from svcpulse.session import run_dir
@@ -37,7 +38,11 @@ def metrics_summary_stream(spark: SparkSession, root: str) -> DataFrame:
     q = summaries.start_metrics_summary_stream(stream_table(spark, root, "service_metrics"),
                                                out, ckpt, AVAILABLE_NOW)
     summaries.run_to_end(q)
-    return spark.read.parquet(_latest(spark, out)).orderBy("avg_error_rate", "service_name")
+    schema = summaries.metric_summary_view(
+        summaries.metric_summary_partials(spark.createDataFrame([], schemas.SERVICE_METRICS))
+    ).schema
+    return summaries.published(spark, out, schema).orderBy(F.col("avg_error_rate").desc(),
+                                                           "service_name")
 
 
 def incidents_summary_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -46,12 +51,11 @@ def incidents_summary_stream(spark: SparkSession, root: str) -> DataFrame:
     q = summaries.start_incidents_summary_stream(stream_table(spark, root, "incidents"),
                                                  out, ckpt, AVAILABLE_NOW)
     summaries.run_to_end(q)
-    return spark.read.parquet(_latest(spark, out))
-
-
-def _latest(spark: SparkSession, table: str) -> str:
-    from svcpulse.sources import storage
-    return storage.version_path(table, storage.latest_version(spark, table))
+    schema = summaries.incident_summary_view(
+        summaries.incident_summary_partials(spark.createDataFrame([], schemas.INCIDENTS))
+    ).schema
+    return summaries.published(spark, out, schema).orderBy(
+        F.col("incident_count").desc(), "service_name", "severity")
 
 
 def _ingest(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -79,5 +83,4 @@ def register_services_stream(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "services"), base,
                                      os.path.join(base, "_checkpoint"), AVAILABLE_NOW)
     summaries.run_to_end(q)
-    from svcpulse.sources import storage
-    return storage.read_latest(spark, os.path.join(base, "services"), schemas.SERVICES)
+    return summaries.published(spark, os.path.join(base, "services"), schemas.SERVICES)

@@ -93,8 +93,10 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def published(spark: SparkSession, out: str, schema) -> DataFrame | None:
-    return storage.read_latest(spark, out, schema)
+def published(spark: SparkSession, out: str, schema) -> DataFrame:
+    """The newest published result, or an empty one if no trigger has published yet."""
+    latest = storage.read_latest(spark, out, schema)
+    return latest if latest is not None else spark.createDataFrame([], schema)
 
 
 HEALTH_OUTPUT = schemas.SERVICE_HEALTH

@@ -146,3 +146,16 @@ def test_curated_rollup_is_partitioned_by_day(spark, sf001, tmp_root):
     assert out.agg(F.sum("incident_count")).first()[0] == i.count()
     days = glob.glob(os.path.join(tmp_root, "curated", "service_daily_metrics", "day=*"))
     assert len(days) == out.select("day").distinct().count()
+
+
+def test_ingest_of_only_rejected_lines(spark, tmp_root):
+    # Made-up request lines for the test: none of them is a valid metric.
+    lines = spark.createDataFrame(
+        [(1, datetime(2026, 1, 1), None, "not json"), (2, datetime(2026, 1, 1), "h", None)],
+        schemas.REQUEST_LOG)
+    current = spark.createDataFrame([], schemas.SERVICE_METRICS)
+    res = pipelines.ingest_requests(spark, lines, current, "metric", tmp_root)
+    assert res.stored.count() == 0
+    assert spark.read.parquet(res.rejects_path).count() == 2
+    reg = pipelines.register(spark, lines, spark.createDataFrame([], schemas.SERVICES), tmp_root)
+    assert reg.count() == 0
