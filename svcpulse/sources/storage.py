@@ -100,3 +100,60 @@ def write_all(df: DataFrame, writers: list[Callable[[DataFrame], None]]) -> None
     with persisted(df) as kept:
         for write in writers:
             write(kept)
+
+
+def init_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Create the stored tables and zone folders under ``root`` if they do not exist.
+
+    Idempotent: an existing table or folder is left as it is. Returns the paths by name.
+    """
+    from svcpulse import schemas
+
+    paths = {}
+    for name in ["services", "service_metrics", "incidents"]:
+        path = f"{root.rstrip('/')}/{name}.parquet"
+        spark.createDataFrame([], schemas.TABLES[name]).write.mode("ignore").parquet(path)
+        paths[name] = path
+    summary = f"{root.rstrip('/')}/service_health_summary"
+    if latest_version(spark, summary) is None:
+        write_version(spark.createDataFrame([], schemas.HEALTH_SUMMARY), summary,
+                      version_name(0))
+    paths["service_health_summary"] = summary
+    for zone in ["raw", "processed", "curated"]:
+        path = f"{root.rstrip('/')}/{zone}"
+        fs, p = _fs(spark, path)
+        fs.mkdirs(p)
+        paths[zone] = path
+    return paths
+
+
+def list_zone_objects(spark: SparkSession, zone_root: str, dataset: str | None = None,
+                      limit: int | None = None, documents: bool = False) -> DataFrame:
+    """Inventory of the files stored under a zone (optionally one dataset's folder).
+
+    Columns: ``object_key`` (path relative to the zone root), ``size_bytes`` and
+    ``last_modified``. File contents are not read. With ``documents``, the part files of a
+    document written as ordered parts (see ``operators.snapshot``) count as one object
+    under the document's key, with their total size. With ``limit``, the first objects by
+    key, as a spot check.
+    """
+    from pyspark.sql import functions as F
+
+    base = zone_root.rstrip("/")
+    path = f"{base}/{dataset}" if dataset else base
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select("path", "length", "modificationTime"))
+    prefix = _fs(spark, base)[1].toUri().getPath().rstrip("/") + "/"
+    out = files.select(
+        F.substring_index(F.col("path"), prefix, -1).alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"))
+    out = out.where(~F.col("object_key").rlike(r"(^|/)[._]"))
+    if documents:
+        out = (out.withColumn("object_key",
+                              F.regexp_replace("object_key", r"/part-[^/]*$", ""))
+               .groupBy("object_key")
+               .agg(F.sum("size_bytes").alias("size_bytes"),
+                    F.max("last_modified").alias("last_modified")))
+    out = out.orderBy("object_key")
+    return out.limit(limit) if limit else out

@@ -85,6 +85,10 @@ def test_refresh_writes_table_and_snapshot(spark, sf001, tmp_root):
     assert [r["service_name"] for r in doc["records"]] == [r["service_name"] for r in exp]
     assert [Decimal(str(r["health_score"])) for r in doc["records"]] == [
         r["health_score"] for r in exp]
+    listed = storage.list_zone_objects(spark, os.path.join(tmp_root, "processed"),
+                                       documents=True).collect()
+    assert [r["object_key"] for r in listed] == [
+        "service_health_summary/2026/03/01/20260301T123005Z.json"]
 
 
 def test_refresh_of_empty_input_and_failed_run(spark, tmp_root):
