@@ -47,6 +47,11 @@ def _scalar(df: DataFrame, default: int) -> int:
     return default if v is None else int(v)
 
 
+def _writers(spark: SparkSession) -> int:
+    """Tasks for writing outputs with at most one row per service and key."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_id(table: DataFrame) -> int:
     """The greatest stored id (0 when empty): one global aggregate over the id column."""
     return _scalar(table.agg(F.max("id")), 0)
@@ -155,7 +160,10 @@ def curated_daily(spark: SparkSession, metrics: DataFrame, incidents: DataFrame,
     """Write the per-service daily rollup to the curated zone, partitioned by day."""
     path = os.path.join(out, "curated", "service_daily_metrics")
     rollup = aggregates.daily_service_rollup(metrics, incidents)
-    rollup.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+    # A day holds at most one row per service, so hashing rows by day cannot skew; each day
+    # becomes one file, written in parallel across the shuffle partitions.
+    (rollup.repartition(_writers(spark), "day")
+     .write.mode("overwrite").partitionBy("day").parquet(path))
     return spark.read.schema(rollup.schema).parquet(path).select(
         "service_name", "day", "samples", *aggregates.MEAN_COLUMNS, "total_requests",
         "incident_count")
@@ -199,8 +207,9 @@ def backfill_health(spark: SparkSession, metrics: DataFrame, incidents: DataFram
     cumulative = events.select("service_name", "as_of_date", "is_grid",
                                *[F.sum(c).over(w).alias(c) for c in partial_cols])
     result = health.health_from_partials(cumulative.where("is_grid = 1"), ("as_of_date",))
-    (result.hint("rebalance", "as_of_date").write.mode("overwrite").partitionBy("as_of_date")
-     .parquet(path))
+    # A date holds at most one row per service: hashing by date cannot skew.
+    (result.repartition(_writers(spark), "as_of_date").write.mode("overwrite")
+     .partitionBy("as_of_date").parquet(path))
     return spark.read.schema(result.schema).parquet(path).select("as_of_date",
                                                                  *schemas.HEALTH_COLUMNS)
 
