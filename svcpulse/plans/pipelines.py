@@ -318,3 +318,12 @@ def incremental_health_refresh(spark: SparkSession, root: str) -> DataFrame:
     state = os.path.join(run_dir(spark, "incremental_health_refresh"), "health_state")
     return incremental_refresh(spark, read_table(spark, root, "service_metrics"),
                                read_table(spark, root, "incidents"), state)
+
+
+def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the metric request log and return the response per accepted line: status
+    'created', the stored record (id and stored values) and its raw-zone object location."""
+    res = ingest_requests(spark, read_table(spark, root, "metric_payloads"),
+                          read_table(spark, root, "service_metrics"), "metric",
+                          run_dir(spark, "ingest_receipts"))
+    return res.receipts

@@ -163,3 +163,15 @@ def test_ingest_of_only_rejected_lines(spark, tmp_root):
     assert spark.read.parquet(res.rejects_path).count() == 2
     reg = pipelines.register(spark, lines, spark.createDataFrame([], schemas.SERVICES), tmp_root)
     assert reg.count() == 0
+
+
+def test_receipts_point_at_archived_envelopes(spark, sf0001, tmp_root):
+    requests = read_table(spark, sf0001, "metric_payloads")
+    current = read_table(spark, sf0001, "service_metrics")
+    res = pipelines.ingest_requests(spark, requests, current, "metric", tmp_root)
+    rec = res.receipts.collect()
+    assert len(rec) == res.stored.count()
+    keys = {r["object_key"] for r in spark.read.json(res.raw_path).collect()}
+    raw_root = os.path.join(tmp_root, "raw") + "/"
+    assert {r["location"][len(raw_root):] for r in rec} == keys
+    assert all(r["status"] == "created" and r["record"]["id"] > 0 for r in rec)
