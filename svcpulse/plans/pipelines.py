@@ -228,7 +228,8 @@ _STATE_SUMS = aggregates.METRIC_PARTIALS + ["incident_count"]
 
 
 def incremental_refresh(spark: SparkSession, metrics: DataFrame, incidents: DataFrame,
-                        state_table: str) -> DataFrame:
+                        state_table: str, publish_table: str | None = None,
+                        calculated_at: datetime | None = None) -> DataFrame:
     """Health from saved per-service partial sums merged with only the rows added since.
 
     Reads the newest saved state and its cuts, scans only rows with ``id`` above the cuts
@@ -236,7 +237,8 @@ def incremental_refresh(spark: SparkSession, metrics: DataFrame, incidents: Data
     state by exact name, saves state and new cuts as one new version, and returns the
     health rows of that state. Without a saved state it starts cold; with no new rows the
     saved state is rewritten unchanged. The result equals a full recompute because sums
-    and counts are associative.
+    and counts are associative. With ``publish_table``, the health rows are also published
+    there as a new summary version stamped with ``calculated_at``.
     """
     prev = storage.read_latest(spark, state_table, HEALTH_STATE)
     metric_cut = incident_cut = None
@@ -267,8 +269,11 @@ def incremental_refresh(spark: SparkSession, metrics: DataFrame, incidents: Data
              .select(*[f.name for f in HEALTH_STATE.fields]))
     storage.write_version(state, state_table, storage.next_version(spark, state_table))
     saved = storage.read_latest(spark, state_table, HEALTH_STATE)
-    return health.order_worst_first(
-        health.health_from_partials(saved.where("row_kind = 'service'")))
+    rows = health.health_from_partials(saved.where("row_kind = 'service'"))
+    if publish_table is not None:
+        stamped = rows.withColumn("calculated_at", ntz_literal(calculated_at or utc_now()))
+        storage.write_version(stamped, publish_table, storage.next_version(spark, publish_table))
+    return health.order_worst_first(rows)
 
 
 # ---- Jobs over the tables under a root -------------------------------------------------
@@ -315,9 +320,11 @@ def health_backfill_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_health_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Incremental refresh with a fresh state folder, so this run starts cold."""
-    state = os.path.join(run_dir(spark, "incremental_health_refresh"), "health_state")
+    base = run_dir(spark, "incremental_health_refresh")
     return incremental_refresh(spark, read_table(spark, root, "service_metrics"),
-                               read_table(spark, root, "incidents"), state)
+                               read_table(spark, root, "incidents"),
+                               os.path.join(base, "health_state"),
+                               os.path.join(base, "service_health_summary"))
 
 
 def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:

@@ -86,3 +86,32 @@ def test_snapshot_records_match_plain_python(spark, sf001):
     latest = zones.latest_published_health(spark, sf001).collect()
     newest = max((x[1], x[0]) for x in exp)[1] if exp else None
     assert len(latest) == len({x[3] for x in exp if x[0] == newest})
+
+
+def test_zone_folder_readers(spark, sf0001, tmp_root):
+    from svcpulse.operators import zones as zone_ops
+    from svcpulse.plans import pipelines
+    from svcpulse.sources import zones as zone_sources
+
+    # An object-store style zone: one indented envelope per file in nested date folders.
+    objs = read_table(spark, sf0001, "raw_objects").limit(20).collect()
+    for r in objs:
+        path = os.path.join(tmp_root, "zone", r["object_key"])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(r["body"])
+    read = zone_sources.read_object_files(spark, os.path.join(tmp_root, "zone"))
+    got = {(r["object_key"], r["body"]) for r in read.collect()}
+    assert got == {(r["object_key"], r["body"]) for r in objs}
+    # The JSON Lines envelopes written by ingest read back as readable envelopes.
+    res = pipelines.ingest_requests(spark, read_table(spark, sf0001, "metric_payloads"),
+                                    read_table(spark, sf0001, "service_metrics"), "metric",
+                                    os.path.join(tmp_root, "ingest"))
+    env = zone_ops.envelopes(zone_sources.read_ingest_envelopes(
+        spark, os.path.join(tmp_root, "ingest", "raw")))
+    assert env.where("readable").count() == res.stored.count()
+    replayed = zone_ops.replay_envelopes(env, "metrics").where("accepted")
+    cols = ["service_name", "timestamp", "cpu_usage", "memory_usage", "response_time_ms",
+            "request_count", "error_rate"]
+    assert sorted(tuple(r[c] for c in cols) for r in replayed.collect()) == sorted(
+        tuple(r[c] for c in cols) for r in res.stored.collect())
