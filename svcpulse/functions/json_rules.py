@@ -81,20 +81,25 @@ def is_object(value: Column, body: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value).startswith("OBJECT<") & closes, F.lit(False))
 
 
-def with_fields(df: DataFrame, json_col: str, names: list[str]) -> tuple[DataFrame, dict]:
+def with_fields(df: DataFrame, json_col: str, names: list[str],
+                keep: list[str] | None = None, raw: tuple[str, ...] = ()) -> tuple[DataFrame, dict]:
     """Project each named top-level field of ``json_col`` into typed helper columns.
 
-    Returns the widened frame and a :class:`FieldCols` per name. Helper columns start with
-    ``_f_``.
+    Returns the frame and a :class:`FieldCols` per name. Helper columns start with
+    ``_f_``. Each stage carries only ``keep`` (default: every column but ``json_col``) and
+    the helpers later stages read, so wide VARIANT values are not copied from stage to
+    stage. Fields named in ``raw`` also keep their VARIANT (``_f_<name>_v``) and type
+    (``_f_<name>_t``).
     """
-    df = df.select("*", *[F.try_variant_get(F.col(json_col), f"$.{n}", "variant")
-                          .alias(f"_f_{n}_v") for n in names])
+    keep = [c for c in (keep if keep is not None else df.columns) if c != json_col]
+    df = df.select(*keep, *[F.try_variant_get(F.col(json_col), f"$.{n}", "variant")
+                            .alias(f"_f_{n}_v") for n in names])
     stage = []
     for n in names:
         v = F.col(f"_f_{n}_v")
-        stage += [F.schema_of_variant(v).alias(f"_f_{n}_t"),
+        stage += [v, F.schema_of_variant(v).alias(f"_f_{n}_t"),
                   F.try_variant_get(v, "$", "string").alias(f"_f_{n}_s")]
-    df = df.select("*", *stage)
+    df = df.select(*keep, *stage)
     stage = []
     for n in names:
         v, t, s = F.col(f"_f_{n}_v"), F.col(f"_f_{n}_t"), F.col(f"_f_{n}_s")
@@ -107,9 +112,11 @@ def with_fields(df: DataFrame, json_col: str, names: list[str]) -> tuple[DataFra
                 .otherwise("other"))
         number = (F.when(t == "STRING", F.when(s.rlike(NUMERIC_TEXT), s.try_cast("double")))
                   .when(t != "BOOLEAN", F.try_variant_get(v, "$", "double")))
-        stage += [kind.alias(f"_f_{n}_k"), number.alias(f"_f_{n}_d"),
+        stage += [kind.alias(f"_f_{n}_k"), s, number.alias(f"_f_{n}_d"),
                   F.coalesce(t.isin(*_INTEGER_TYPES), F.lit(False)).alias(f"_f_{n}_i")]
-    df = df.select("*", *stage)
+        if n in raw:
+            stage += [v, t]
+    df = df.select(*keep, *stage)
     cols = {n: FieldCols(n, F.col(f"_f_{n}_k"), F.col(f"_f_{n}_s"), F.col(f"_f_{n}_d"),
                          F.col(f"_f_{n}_i")) for n in names}
     return df, cols

@@ -29,7 +29,6 @@ from svcpulse.functions.json_rules import (
     FieldCols,
     Rule,
     bool_rule,
-    drop_fields,
     errors_array,
     int32_rule,
     is_object,
@@ -49,14 +48,6 @@ INCIDENT_FIELDS = ["service_name", "timestamp", "severity", "incident_type",
 PERCENT_FIELDS = ["cpu_usage", "memory_usage", "error_rate"]
 
 
-def _body_error(body: str) -> Column:
-    return (F.when(F.col(body).isNull(), F.lit("body: missing"))
-            .when(F.col("_json").isNull(),
-                  F.lit("body: not one well-formed JSON value (malformed, repeated key, "
-                        "trailing text or empty)"))
-            .when(~F.col("_is_object"), F.lit("body: not a JSON object")))
-
-
 def _check(requests: DataFrame, names: list[str],
            rules: Callable[[dict[str, FieldCols]], dict[str, Rule]],
            body: str, parsed: str | None = None) -> DataFrame:
@@ -70,27 +61,36 @@ def _check(requests: DataFrame, names: list[str],
     keep = requests.columns
     if parsed is None:
         df = requests.withColumn("_json", parse_single_json(F.col(body)))
-        df = df.withColumn("_is_object", is_object(F.col("_json"), F.col(body)))
+        is_obj = is_object(F.col("_json"), F.col(body))
+        body_error = (F.when(F.col(body).isNull(), F.lit("body: missing"))
+                      .when(F.col("_json").isNull(), F.lit(
+                          "body: not one well-formed JSON value (malformed, repeated key, "
+                          "trailing text or empty)"))
+                      .when(~is_obj, F.lit("body: not a JSON object")))
     else:
-        df = requests.withColumn("_json", F.col(parsed)).withColumn(
-            "_is_object",
-            F.coalesce(F.schema_of_variant("_json").startswith("OBJECT<"), F.lit(False)))
-    df, fields = with_fields(df, "_json", names)
+        df = requests.withColumn("_json", F.col(parsed))
+        body_error = F.when(
+            ~F.coalesce(F.schema_of_variant("_json").startswith("OBJECT<"), F.lit(False)),
+            F.lit("payload: not a JSON object"))
+    df = df.select(*keep, "_json", body_error.alias("_body_error"))
+    df, fields = with_fields(df, "_json", names, keep + ["_body_error"])
     rules_by_name = rules(fields)
+    carried = keep + ["_body_error"]
     pre = [c.alias(f"_f_{n}_{k}") for n, r in rules_by_name.items() for k, c in r.pre.items()]
     if pre:
         df = df.select("*", *pre)
-    df = df.select("*", *[r.value.alias(f"_c_{n}") for n, r in rules_by_name.items()])
-    df = df.select("*", *[r.error(F.col(f"_c_{n}")).alias(f"_e_{n}")
-                          for n, r in rules_by_name.items()])
+    df = df.select(*carried, *[c for c in df.columns if c.startswith("_f_")],
+                   *[r.value.alias(f"_c_{n}") for n, r in rules_by_name.items()])
+    df = df.select(*carried, *[f"_c_{n}" for n in rules_by_name],
+                   *[r.error(F.col(f"_c_{n}")).alias(f"_e_{n}")
+                     for n, r in rules_by_name.items()])
     checks = rules_by_name
-    body_error = _body_error(body) if parsed is None else F.when(
-        ~F.col("_is_object"), F.lit("payload: not a JSON object"))
-    errors = F.when(body_error.isNotNull(), F.array(body_error)).otherwise(
+    errors = F.when(F.col("_body_error").isNotNull(), F.array("_body_error")).otherwise(
         errors_array(*[F.col(f"_e_{n}") for n in checks]))
-    df = df.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0)
+    df = df.select(*keep, *[f"_c_{n}" for n in checks], errors.alias("errors"))
+    df = df.withColumn("accepted", F.size("errors") == 0)
     values = [F.when(F.col("accepted"), F.col(f"_c_{n}")).alias(n) for n in checks]
-    out = drop_fields(df).select(*keep, *values, "errors", "accepted")
+    out = df.select(*keep, *values, "errors", "accepted")
     # Observed metrics: lines checked and accepted per run, readable through an
     # ``Observation`` or a query listener. The node also keeps later filters on ``accepted``
     # above the checks, so the optimizer does not inline every stage into the filter.

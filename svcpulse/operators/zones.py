@@ -58,7 +58,8 @@ def envelopes(objects: DataFrame) -> DataFrame:
     """
     df = objects.withColumn("_json", parse_single_json(F.col("body")))
     df = df.withColumn("_is_object", is_object(F.col("_json"), F.col("body")))
-    df, f = with_fields(df, "_json", ["event_type", "ingested_at", "payload"])
+    df, f = with_fields(df, "_json", ["event_type", "ingested_at", "payload"],
+                        raw=("payload",))
     prefix = zone_keys.key_prefix(F.col("object_key"))
     readable = (F.col("_is_object") & (f["event_type"].kind == "string")
                 & (f["event_type"].text == prefix) & (f["ingested_at"].kind == "string")
@@ -70,7 +71,7 @@ def envelopes(objects: DataFrame) -> DataFrame:
         F.col("_f_payload_v").alias("_payload"),
         F.when(F.schema_of_variant(name_v) == "STRING",
                F.try_variant_get(name_v, "$", "string")).alias("payload_service_name"))
-    return _barrier(drop_fields(df).drop("_is_object"), "raw_envelopes")
+    return _barrier(drop_fields(df).drop("_is_object", "_json"), "raw_envelopes")
 
 
 def raw_zone_daily_volume(env: DataFrame) -> DataFrame:
@@ -140,7 +141,8 @@ def snapshot_documents(objects: DataFrame) -> DataFrame:
     """
     df = objects.withColumn("_json", parse_single_json(F.col("body")))
     df = df.withColumn("_is_object", is_object(F.col("_json"), F.col("body")))
-    df, f = with_fields(df, "_json", ["dataset", "calculated_at", "records"])
+    df, f = with_fields(df, "_json", ["dataset", "calculated_at", "records"],
+                        raw=("records",))
     df = df.withColumn("calculated_at", F.when(
         f["calculated_at"].kind == "string",
         iso_to_timestamp(iso_parts(f["calculated_at"].text))))
