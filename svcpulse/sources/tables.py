@@ -29,12 +29,12 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
 
     The id bounds come from one ``min``/``max`` query so every range is read by its own task.
     """
-    bounds = (spark.read.jdbc(url, f"(select min(id) lo, max(id) hi from {name}) b",
-                              properties=properties).first())
-    if bounds is None or bounds["lo"] is None:
+    query = f'(select min("id") as "lo", max("id") as "hi" from {name}) b'
+    bounds = spark.read.jdbc(url, query, properties=properties).first()
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, name, properties=properties)
-    return spark.read.jdbc(url, name, column="id", lowerBound=int(bounds["lo"]),
-                           upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions,
+    return spark.read.jdbc(url, name, column="id", lowerBound=int(bounds[0]),
+                           upperBound=int(bounds[1]) + 1, numPartitions=num_partitions,
                            properties=properties)
 
 
@@ -50,3 +50,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def replace_jdbc_table(df: DataFrame, url: str, name: str, properties: dict) -> None:
+    """Replace the rows of a relational table with ``df`` (truncate, then insert).
+
+    The table definition (types, keys, grants) is kept. Unlike a versioned Parquet table,
+    the database sees a window between truncate and the last insert, so readers may observe
+    a partial table; use the Parquet summary where readers must never see that.
+    """
+    df.write.jdbc(url, name, mode="overwrite", properties={**properties, "truncate": "true"})
