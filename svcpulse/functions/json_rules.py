@@ -35,6 +35,8 @@ EPOCH_MILLIS_ABOVE = 2e10
 TRUE_WORDS = ["true", "yes", "on", "t", "y", "1"]
 FALSE_WORDS = ["false", "no", "off", "f", "n", "0"]
 INT32_MAX = 2147483647
+# Largest Unix time (in milliseconds) that can still name a representable instant.
+EPOCH_LIMIT = 3e14
 # Microseconds from 1970-01-01 to 0001-01-01 and to 9999-12-31 23:59:59.999999.
 MIN_MICROS = -62135596800000000
 MAX_MICROS = 253402300799999999
@@ -44,13 +46,15 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 @dataclass
 class Rule:
-    """One field rule, evaluated in three projections.
+    """One field rule, evaluated in successive projections.
 
-    ``pre`` are helper columns computed first (named ``_f_<field>_<suffix>``), ``value`` is
-    the stored value (null when invalid) and may read them, and ``error`` builds the reason
-    (null when valid) from the value column.
+    ``pre`` is a list of stages of helper columns (named ``_f_<field>_<suffix>``), each
+    stage reading the ones before; ``value`` is the stored value (null when invalid) and
+    may read them, and ``error`` builds the reason (null when valid) from the value column.
+    Separate stages keep an expression that later ones read many times (a regex split)
+    from being inlined and evaluated once per use.
     """
-    pre: dict
+    pre: list
     value: Column
     error: Callable[[Column], Column]
 
@@ -75,6 +79,19 @@ def parse_single_json(body: Column) -> Column:
     return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_single_json(df: DataFrame, body: str, out: str = "_json") -> DataFrame:
+    """Add ``out``, the body's single top-level JSON value, parsing each body once.
+
+    Same result as :func:`parse_single_json`, but the wrapped parse is its own projection,
+    so the two reads of it do not parse the body twice.
+    """
+    wrapped = df.withColumn("_wrapped", F.try_parse_json(
+        F.concat(F.lit("["), F.col(body), F.lit("]"))))
+    second = F.try_variant_get(F.col("_wrapped"), "$[1]", "variant")
+    single = F.when(second.isNull(), F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
+    return wrapped.withColumn(out, single).drop("_wrapped")
+
+
 def is_object(value: Column, body: Column) -> Column:
     """True iff the parsed value is a JSON object and the body text ends with its brace."""
     closes = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
@@ -138,7 +155,7 @@ def _pre(f: FieldCols, suffix: str) -> Column:
 def string_rule(f: FieldCols, max_len: int) -> Rule:
     """A JSON string of at most ``max_len`` characters; any content, empty allowed."""
     value = F.when((f.kind == "string") & (F.length(f.text) <= max_len), f.text)
-    return Rule({}, value, lambda v: F.when(v.isNull(), F.coalesce(
+    return Rule([], value, lambda v: F.when(v.isNull(), F.coalesce(
         _presence_error(f),
         F.when(f.kind != "string", F.lit(f"{f.name}: not a string")),
         F.lit(f"{f.name}: longer than {max_len} characters"))))
@@ -151,7 +168,7 @@ def percent_rule(f: FieldCols) -> Rule:
     """
     d = f.number
     value = F.when(f.kind.isin("number", "string") & d.between(0.0, 100.0) & ~F.isnan(d), d)
-    return Rule({}, value, lambda v: F.when(v.isNull(), F.coalesce(
+    return Rule([], value, lambda v: F.when(v.isNull(), F.coalesce(
         _presence_error(f),
         F.when(d.isNull() | F.isnan(d) | (F.abs(d) == float("inf")),
                F.lit(f"{f.name}: not a finite number")),
@@ -177,8 +194,8 @@ def int32_rule(f: FieldCols) -> Rule:
              .when((f.kind == "string") & f.text.rlike(INTEGER_TEXT),
                    f.text.try_cast("decimal(38,0)")))
     w = _pre(f, "whole")
-    value = F.when(w.between(0, INT32_MAX), w.cast("int"))
-    return Rule({"whole": whole}, value, lambda v: F.when(v.isNull(), F.coalesce(
+    value = F.when(w.between(0, INT32_MAX), w.try_cast("int"))
+    return Rule([{"whole": whole}], value, lambda v: F.when(v.isNull(), F.coalesce(
         _presence_error(f),
         F.when(w.isNull(), F.lit(f"{f.name}: not an integer")),
         F.lit(f"{f.name}: outside [0, {INT32_MAX}]"))))
@@ -191,14 +208,19 @@ def bool_rule(f: FieldCols) -> Rule:
              .when((f.kind == "number") & f.number.isin(0.0, 1.0), f.number == 1.0)
              .when((f.kind == "string") & low.isin(*TRUE_WORDS), F.lit(True))
              .when((f.kind == "string") & low.isin(*FALSE_WORDS), F.lit(False)))
-    return Rule({}, value, lambda v: F.when(v.isNull(), F.coalesce(
+    return Rule([], value, lambda v: F.when(v.isNull(), F.coalesce(
         _presence_error(f), F.lit(f"{f.name}: not a boolean"))))
 
 
 def epoch_micros(seconds: Column) -> Column:
-    """Unix time (seconds, or milliseconds above 2e10) as microseconds, null if out of range."""
-    micros = F.when(F.abs(seconds) > EPOCH_MILLIS_ABOVE, seconds * 1000).otherwise(
-        seconds * 1000000)
+    """Unix time (seconds, or milliseconds above 2e10) as microseconds, null if out of range.
+
+    Magnitudes beyond any representable time are rejected before multiplying, so a huge
+    number never overflows the decimal arithmetic.
+    """
+    representable = F.abs(seconds) <= F.lit(EPOCH_LIMIT)
+    scale = F.when(F.abs(seconds) > EPOCH_MILLIS_ABOVE, F.lit(1000)).otherwise(F.lit(1000000))
+    micros = F.when(representable, F.try_multiply(seconds, scale))
     return F.when((micros >= MIN_MICROS) & (micros <= MAX_MICROS), micros.cast("long"))
 
 
@@ -217,8 +239,8 @@ def iso_parts(text: Column) -> Column:
         F.regexp_replace(text, ISO_TIMESTAMP, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1))
 
 
-def iso_to_timestamp(g: Column) -> Column:
-    """UTC ``timestamp_ntz`` from :func:`iso_parts`; offsets are converted, naive is UTC."""
+def iso_fields(g: Column) -> dict[str, Column]:
+    """Typed parts of :func:`iso_parts`: date, time, offset minutes and a validity flag."""
     def part(i: int) -> Column:
         return F.element_at(g, i)
 
@@ -227,18 +249,31 @@ def iso_to_timestamp(g: Column) -> Column:
     minute = F.when(has_time, part(5)).otherwise("0").cast("int")
     second = F.when(part(6) != "", part(6)).otherwise("0").cast("int")
     frac = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    sec = F.concat(second.cast("string"), F.lit("."), frac).cast("decimal(8,6)")
-    local = F.call_function("try_make_timestamp_ntz", part(1).cast("int"),
-                            part(2).cast("int"), part(3).cast("int"), hour, minute, sec)
     off = F.regexp_replace(part(8), ":", "")
     off_h = F.substring(off, 2, 2).cast("int")
     off_m = F.substring(off, 4, 2).cast("int")
     naive = (off == "") | (off == "Z")
-    off_minutes = F.when(naive, F.lit(0)).otherwise(
-        F.when(F.substring(off, 1, 1) == "-", -1).otherwise(1) * (off_h * 60 + off_m))
-    valid = ((hour < 24) & (minute < 60) & (second < 60)
-             & (naive | ((off_h < 24) & (off_m < 60))))
-    return F.when(valid, F.timestamp_add("MINUTE", -off_minutes, local))
+    return {
+        "year": part(1).cast("int"), "month": part(2).cast("int"), "day": part(3).cast("int"),
+        "hour": hour, "minute": minute,
+        "second": F.concat(second.cast("string"), F.lit("."), frac).cast("decimal(8,6)"),
+        "offset": F.when(naive, F.lit(0)).otherwise(
+            F.when(F.substring(off, 1, 1) == "-", -1).otherwise(1) * (off_h * 60 + off_m)),
+        "valid": ((hour < 24) & (minute < 60) & (second < 60)
+                  & (naive | ((off_h < 24) & (off_m < 60)))),
+    }
+
+
+def iso_timestamp(p: dict[str, Column]) -> Column:
+    """UTC ``timestamp_ntz`` from the columns of :func:`iso_fields`; offsets are converted."""
+    local = F.call_function("try_make_timestamp_ntz", p["year"], p["month"], p["day"],
+                            p["hour"], p["minute"], p["second"])
+    return F.when(p["valid"], F.timestamp_add("MINUTE", -p["offset"], local))
+
+
+def iso_to_timestamp(g: Column) -> Column:
+    """UTC ``timestamp_ntz`` from :func:`iso_parts` in one expression (for small inputs)."""
+    return iso_timestamp(iso_fields(g))
 
 
 def timestamp_rule(f: FieldCols) -> Rule:
@@ -246,12 +281,14 @@ def timestamp_rule(f: FieldCols) -> Rule:
     seconds = (F.when(f.kind == "number", f.text.try_cast("decimal(38,6)"))
                .when((f.kind == "string") & f.text.rlike(NUMERIC_TEXT),
                      f.text.try_cast("decimal(38,6)")))
-    pre = {"epoch": epoch_micros(seconds),
-           "iso": iso_parts(F.when(f.kind == "string", f.text))}
+    first = {"seconds": seconds, "iso": iso_parts(F.when(f.kind == "string", f.text))}
+    parts = iso_fields(_pre(f, "iso"))
+    second = {"epoch": epoch_micros(_pre(f, "seconds")),
+              **{f"iso_{k}": c for k, c in parts.items()}}
     e = _pre(f, "epoch")
-    value = F.when(e.isNotNull(), micros_to_timestamp(e)).otherwise(
-        iso_to_timestamp(_pre(f, "iso")))
-    return Rule(pre, value, lambda v: F.when(v.isNull(), F.coalesce(
+    iso = iso_timestamp({k: _pre(f, f"iso_{k}") for k in parts})
+    value = F.when(e.isNotNull(), micros_to_timestamp(e)).otherwise(iso)
+    return Rule([first, second], value, lambda v: F.when(v.isNull(), F.coalesce(
         _presence_error(f), F.lit(f"{f.name}: not a valid timestamp"))))
 
 

@@ -32,12 +32,12 @@ from svcpulse.functions.json_rules import (
     errors_array,
     int32_rule,
     is_object,
-    parse_single_json,
     percent_rule,
     percent_value,
     string_rule,
     timestamp_rule,
     with_fields,
+    with_single_json,
 )
 
 SERVICE_FIELDS = {"service_name": 100, "team": 100, "environment": 50, "criticality": 50}
@@ -60,7 +60,7 @@ def _check(requests: DataFrame, names: list[str],
     """
     keep = requests.columns
     if parsed is None:
-        df = requests.withColumn("_json", parse_single_json(F.col(body)))
+        df = with_single_json(requests, body)
         is_obj = is_object(F.col("_json"), F.col(body))
         body_error = (F.when(F.col(body).isNull(), F.lit("body: missing"))
                       .when(F.col("_json").isNull(), F.lit(
@@ -76,8 +76,9 @@ def _check(requests: DataFrame, names: list[str],
     df, fields = with_fields(df, "_json", names, keep + ["_body_error"])
     rules_by_name = rules(fields)
     carried = keep + ["_body_error"]
-    pre = [c.alias(f"_f_{n}_{k}") for n, r in rules_by_name.items() for k, c in r.pre.items()]
-    if pre:
+    for stage in range(max((len(r.pre) for r in rules_by_name.values()), default=0)):
+        pre = [c.alias(f"_f_{n}_{k}") for n, r in rules_by_name.items()
+               if stage < len(r.pre) for k, c in r.pre[stage].items()]
         df = df.select("*", *pre)
     df = df.select(*carried, *[c for c in df.columns if c.startswith("_f_")],
                    *[r.value.alias(f"_c_{n}") for n, r in rules_by_name.items()])

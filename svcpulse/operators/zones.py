@@ -19,8 +19,8 @@ from svcpulse.functions.json_rules import (
     is_object,
     iso_parts,
     iso_to_timestamp,
-    parse_single_json,
     with_fields,
+    with_single_json,
 )
 from svcpulse.operators import validation
 
@@ -56,7 +56,7 @@ def envelopes(objects: DataFrame) -> DataFrame:
     segment, a string ``ingested_at`` and an object ``payload``. Adds ``_json`` (VARIANT),
     ``ingested_text`` and ``payload_service_name`` (null unless a JSON string).
     """
-    df = objects.withColumn("_json", parse_single_json(F.col("body")))
+    df = with_single_json(objects, "body")
     df = df.withColumn("_is_object", is_object(F.col("_json"), F.col("body")))
     df, f = with_fields(df, "_json", ["event_type", "ingested_at", "payload"],
                         raw=("payload",))
@@ -139,7 +139,7 @@ def snapshot_documents(objects: DataFrame) -> DataFrame:
     Readable: one JSON object with dataset 'service_health_summary', an ISO-8601
     ``calculated_at`` text and a ``records`` array.
     """
-    df = objects.withColumn("_json", parse_single_json(F.col("body")))
+    df = with_single_json(objects, "body")
     df = df.withColumn("_is_object", is_object(F.col("_json"), F.col("body")))
     df, f = with_fields(df, "_json", ["dataset", "calculated_at", "records"],
                         raw=("records",))

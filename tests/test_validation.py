@@ -45,6 +45,9 @@ def test_metric_edge_cases(spark):
                    '"error_rate": 1}',
         "now": '{"service_name": "a", "timestamp": "now", "cpu_usage": 1, '
                '"memory_usage": 0, "response_time_ms": 1, "request_count": 1, "error_rate": 1}',
+        "huge_epoch": '{"service_name": "a", "timestamp": 1e27, "cpu_usage": 1, '
+                      '"memory_usage": 0, "response_time_ms": 1, "request_count": 1, '
+                      '"error_rate": 1}',
         "null_field": '{"service_name": "a", "timestamp": 1767225600, "cpu_usage": null, '
                       '"memory_usage": 0, "response_time_ms": 1, "request_count": 1, '
                       '"error_rate": 1}',
@@ -61,7 +64,7 @@ def test_metric_edge_cases(spark):
     assert str(r["timestamp"]) == "2025-12-31 23:30:00"
     assert by["extra"]["accepted"]
     for bad in ["bounds", "nan", "big", "number_name", "repeated", "trailing", "month13", "now",
-                "null_field"]:
+                "null_field", "huge_epoch"]:
         assert not by[bad]["accepted"], bad
         assert len(by[bad]["errors"]) >= 1
     for i in range(len(names), len(names) + 5):
