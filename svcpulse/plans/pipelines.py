@@ -98,13 +98,36 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
                         facts, raw, rej)
 
 
+_ID_RANGE = "after_id long, max_id long"
+
+
 def ingest_requests(spark: SparkSession, requests: DataFrame, current: DataFrame, kind: str,
                     out: str) -> IngestResult:
-    """Batch ingest: ids above every id in ``current``, increasing with ``line_id``."""
+    """Batch ingest: ids above every stored id, increasing with ``line_id``.
+
+    Each batch records the id range it handed out (``out/_id_ranges/<table>/batch=<b>``,
+    one row), so only the first batch scans the id column of the current table; later
+    batches start above the greatest recorded id, and a batch run again reuses its own
+    range and replaces its own rows.
+    """
     bounds = requests.agg(F.min("line_id"), F.max("line_id")).first()
     first_line, last_line = (bounds[0] or 0), (bounds[1] or 0)
-    return ingest_batch(spark, spread(requests), kind, out, max_id(current), first_line,
-                        f"{first_line}-{last_line}")
+    table = INGEST_KINDS[kind][1]
+    batch = f"{first_line}-{last_line}"
+    ranges = os.path.join(out, "_id_ranges", table)
+    mine = os.path.join(ranges, f"batch={batch}")
+    schema = spark.createDataFrame([], _ID_RANGE).schema
+    if storage.exists(spark, os.path.join(mine, "_SUCCESS")):
+        after_id = spark.read.schema(schema).parquet(mine).first()["after_id"]
+    elif storage.exists(spark, ranges):
+        after_id = _scalar(spark.read.schema(schema).parquet(ranges).agg(F.max("max_id")), 0)
+    else:
+        after_id = max_id(current)
+    result = ingest_batch(spark, spread(requests), kind, out, after_id, first_line, batch)
+    top = after_id + max(last_line - first_line + 1, 0)
+    (spark.createDataFrame([(after_id, top)], _ID_RANGE).coalesce(1)
+     .write.mode("overwrite").parquet(mine))
+    return result
 
 
 def register(spark: SparkSession, requests: DataFrame, current: DataFrame, out: str,

@@ -175,3 +175,20 @@ def test_receipts_point_at_archived_envelopes(spark, sf0001, tmp_root):
     raw_root = os.path.join(tmp_root, "raw") + "/"
     assert {r["location"][len(raw_root):] for r in rec} == keys
     assert all(r["status"] == "created" and r["record"]["id"] > 0 for r in rec)
+
+
+def test_batches_continue_ids_without_rescanning(spark, sf0001, tmp_root):
+    log = read_table(spark, sf0001, "incident_payloads")
+    current = read_table(spark, sf0001, "incidents")
+    mid = log.agg(F.percentile_approx("line_id", 0.5)).first()[0]
+    first = pipelines.ingest_requests(spark, log.where(F.col("line_id") <= mid), current,
+                                      "incident", tmp_root).stored.collect()
+    # A later batch continues above the first batch's ids, even when the current table
+    # passed in is stale (its id range comes from the recorded ranges).
+    second = pipelines.ingest_requests(spark, log.where(F.col("line_id") > mid), current,
+                                       "incident", tmp_root).stored.collect()
+    assert min(r["id"] for r in second) > max(r["id"] for r in first)
+    again = pipelines.ingest_requests(spark, log.where(F.col("line_id") <= mid), current,
+                                      "incident", tmp_root).stored.collect()
+    assert sorted((r["line_id"], r["id"]) for r in again) == sorted(
+        (r["line_id"], r["id"]) for r in first)
