@@ -105,10 +105,24 @@ def test_register_stream_equals_batch(spark, sf001, tmp_root):
     src = os.path.join(tmp_root, "src")
     _split(spark, log, src, "service_payloads", 3, "line_id")
     out = os.path.join(tmp_root, "stream")
-    summaries.run_to_end(ingest.start_register_stream(
-        spark, stream_table(spark, src, "service_payloads", 1), initial, out,
-        os.path.join(out, "_checkpoint"), ONCE))
+    ckpt = os.path.join(out, "_checkpoint")
+
+    def run():
+        summaries.run_to_end(ingest.start_register_stream(
+            spark, stream_table(spark, src, "service_payloads", 1), initial, out, ckpt, ONCE))
+
+    run()
+    got = storage.read_latest(spark, os.path.join(out, "services"), schemas.SERVICES)
+    before_replay = sorted(map(tuple, got.collect()))
+    # Replay the last micro-batch (drop its commit from the test's own checkpoint).
+    commits = os.path.join(ckpt, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run()
     got = storage.read_latest(spark, os.path.join(out, "services"), schemas.SERVICES)
+    assert sorted(map(tuple, got.collect())) == before_replay
     exp = pipelines.register(spark, log, initial, os.path.join(tmp_root, "batch"))
     cols = ["service_name", "team", "environment", "criticality", "created_at"]
     assert sorted(tuple(r[c] for c in cols) for r in got.collect()) == sorted(
