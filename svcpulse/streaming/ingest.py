@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from svcpulse import schemas
 from svcpulse.plans import pipelines
 from svcpulse.sources import storage
+from svcpulse.sources.tables import spread
 from svcpulse.streaming.summaries import DEFAULT_TRIGGER
 
 _ID_BASE = "after_id long, first_line long"
@@ -48,7 +49,7 @@ def start_ingest_stream(spark: SparkSession, requests: DataFrame, current: DataF
         if batch.isEmpty():
             return
         after_id, first_line = _id_base(spark, out, current, batch)
-        pipelines.ingest_batch(spark, batch, kind, out, after_id, first_line,
+        pipelines.ingest_batch(spark, spread(batch), kind, out, after_id, first_line,
                                storage.version_name(batch_id))
 
     return (requests.writeStream.foreachBatch(per_batch)
