@@ -36,6 +36,17 @@ def test_ingest_metrics_laws(spark, sf001, tmp_root):
     assert env["event_type"] == "metrics" and env["ingested_at"].endswith("+00:00")
     assert env["object_key"].startswith("metrics/")
     assert res.receipts.where("status = 'created'").count() == len(stored)
+    # Envelopes are keyed by the receipt (ingest) date, even for events a year older.
+    received = {r["line_id"]: r["received_at"] for r in requests.collect()}
+    by_line = {r["line_id"]: r for r in stored}
+    late = [k for k, r in by_line.items() if (received[k] - r["timestamp"]).days > 300]
+    assert late
+    envs = raw.select("object_key", "ingest_date").collect()
+    keys_by_date = {e["object_key"]: e["ingest_date"] for e in envs}
+    for e in envs:
+        assert e["object_key"].split("/")[1:4] == str(keys_by_date[e["object_key"]]).split("-")
+    dates = {str(received[k].date()) for k in late}
+    assert dates <= {str(d) for d in keys_by_date.values()}
     # Running the same batch again replaces its own output.
     again = pipelines.ingest_requests(spark, requests, current, "metric", tmp_root)
     assert again.stored.count() == len(stored)
