@@ -118,3 +118,16 @@ def test_health_report_is_stamped_health(spark, sf001):
             for r in rep] == [(r["service_name"], r["avg_error_rate"], r["incident_count"],
                                r["health_score"]) for r in h]
     assert len({r["calculated_at"] for r in rep}) == 1
+
+
+def test_repeated_bodies_same_with_shuffle_join(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from svcpulse.operators import quality
+
+    logs = (read_table(spark, sf001, "metric_payloads").withColumn("kind", F.lit("metric"))
+            .unionByName(read_table(spark, sf001, "incident_payloads")
+                         .withColumn("kind", F.lit("incident"))))
+    broadcast = sorted(map(tuple, quality.repeated_bodies(logs).collect()))
+    shuffled = sorted(map(tuple, quality.repeated_bodies(logs, broadcast_max=0).collect()))
+    assert broadcast == shuffled and broadcast
