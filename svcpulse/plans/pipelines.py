@@ -65,7 +65,8 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
     a retried batch replaces its own output instead of adding to it):
 
     * ``out/facts/<table>/batch=<batch>/event_date=<d>/`` accepted rows with new ids;
-    * ``out/raw/<event_type>/batch=<batch>/ingest_date=<d>/`` one JSON envelope per row;
+    * ``out/raw/<event_type>/batch=<batch>/ingest_date=<d>/`` one JSON envelope per row
+      (with its object key and line id beside it);
     * ``out/rejects/<kind>/batch=<batch>/`` rejected lines with body and reasons.
 
     Validation runs once; the checked lines are persisted for the three writes.
@@ -83,7 +84,7 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
          .write.mode("overwrite").partitionBy("event_date").parquet(facts))
 
     def write_raw(df: DataFrame) -> None:
-        (ingest.raw_envelopes(df, event_type).drop("line_id")
+        (ingest.raw_envelopes(df, event_type)
          .hint("rebalance", "ingest_date")
          .write.mode("overwrite").partitionBy("ingest_date").json(raw))
 
@@ -93,8 +94,8 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
     storage.write_all(checked, [write_facts, write_raw, write_rejects])
     stored = spark.read.schema(schemas.stored_facts(table)).parquet(facts).select(
         "line_id", "id", *columns)
-    envelopes = ingest.raw_envelopes(checked, event_type)
-    return IngestResult(stored, ingest.receipts(stored, envelopes, os.path.join(out, "raw")),
+    written = spark.read.schema("line_id long, object_key string").json(raw)
+    return IngestResult(stored, ingest.receipts(stored, written, os.path.join(out, "raw")),
                         facts, raw, rej)
 
 
