@@ -50,20 +50,22 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def in_blocks(rows: DataFrame, group: str, order: str, size: int) -> DataFrame:
-    """Rows of groups of two or more, dealt into blocks that hold every pair of a group's rows.
+    """Rows of groups with two or more values of `order`, in blocks that hold every pair of rows.
 
     A group of up to `size` rows is one block. A larger one is cut into parts of `size` rows and
     has a block for each two parts, so no task ever holds a whole large group. Adds part, first
     and second; (group, first, second) names a block.
     """
     whole = Window.partitionBy(group)
-    rows = (rows.withColumn("members", F.count("*").over(whole)).where("members > 1")
+    rows = (rows.withColumn("members", F.count("*").over(whole))
+            .withColumn("least", F.min(order).over(whole))
+            .withColumn("greatest", F.max(order).over(whole)).where("least <> greatest")
             .withColumn("part", F.floor((F.row_number().over(whole.orderBy(order)) - 1) / size)))
     other = F.explode(F.sequence(F.lit(0), F.floor((F.col("members") - 1) / size).cast("int")))
     return (rows.withColumn("other", other)
             .withColumn("first", F.least("part", "other").cast("int"))
             .withColumn("second", F.greatest("part", "other").cast("int"))
-            .drop("members", "other", "part"))
+            .drop("members", "least", "greatest", "other", "part"))
 
 
 def by_block(rows: DataFrame, group: str, order: str) -> DataFrame:

@@ -28,7 +28,7 @@ LONGEST_WORD = 40
 #: Longer pieces of the vocabulary are left out; they hold rules and runs of spaces.
 LONGEST_PIECE = 14
 _WORD_START = "▁"
-_SLOT_BITS = 18
+_SLOT_BITS = 17
 
 
 def _slots(hashes: np.ndarray, layer: int) -> np.ndarray:
@@ -241,9 +241,9 @@ class LanguageModel:
 def fit_language_model(samples: list[tuple[str, str]], pieces: list[str], rounds: int = 3
                        ) -> LanguageModel:
     """Fit piece probabilities on (text, language) pairs."""
-    languages = sorted({language for _, language in samples})
+    languages = sorted({language for _, language in samples}) or [UNDETERMINED]
     table = PieceTable(pieces)
-    place = np.array([languages.index(language) for _, language in samples])
+    place = np.array([languages.index(language) for _, language in samples], np.int64)
     kept: dict[bytes, np.ndarray] = {}
     for first, raw, start, end, text, _ in _cut_words(
             [t.lower().encode("utf-8", "replace") for t, _ in samples]):
@@ -288,13 +288,13 @@ def train_language_model(labelled: DataFrame, text: str = "text", language: str
                          key: str = "doc_id", per_language: int = 300,
                          vocabulary: str | None = None) -> LanguageModel:
     """Fit on about `per_language` labelled texts of each language; rows without both are left out.
+
+    Without any labelled text, every prediction is ``und``.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("label"),
                            F.col(key).alias("key")).where("text is not null and label is not null")
     chosen = sample_by_label(rows, "label", "key", per_language).select("text", "label")
     samples = sorted((r["text"], r["label"]) for r in chosen.toLocalIterator())
-    if not samples:
-        raise ValueError("no labelled text to learn languages from")
     return fit_language_model(samples, vocabulary_pieces(vocabulary))
 
 

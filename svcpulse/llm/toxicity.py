@@ -163,8 +163,8 @@ def fit_toxicity_model(samples: list[tuple[str, int]], rounds: int = 12, least:
                        clean_weight: float = 4.0) -> ToxicityModel:
     """Fit on (text, 0 or 1) pairs; equal texts count once."""
     samples = sorted(set(samples))
-    toxic = np.array([label == 1 for _, label in samples])
-    raw, offsets = W._join([_lowered(text) for text, _ in samples])
+    toxic = np.array([label == 1 for _, label in samples], bool)
+    raw, offsets = W.join([_lowered(text) for text, _ in samples])
     start, end = W.word_bounds(raw, W.NON_LETTERS)
     text = np.searchsorted(offsets, start, "right") - 1
     features = _features(raw, start, end)
@@ -190,8 +190,10 @@ def fit_toxicity_model(samples: list[tuple[str, int]], rounds: int = 12, least:
         log_moves += 0.3 * step / np.sqrt(moved)
     weights = weights + bias / features.shape[1]  # every word has as many features
     model = ToxicityModel(weights.astype(np.float32), 1.0, np.exp(log_moves))
-    evidence = model.evidence([_lowered(text) for text, _ in samples])
-    model.slope, model.offset = _logistic(evidence, toxic)
+    model.slope, model.offset = 0.0, -3.0
+    if toxic.any():
+        evidence = model.evidence([_lowered(text) for text, _ in samples])
+        model.slope, model.offset = _logistic(evidence, toxic)
     return model
 
 
@@ -213,6 +215,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, key: str = "do
                          text: str = "text", label: str = "toxic", per_label: int = 1000
                          ) -> ToxicityModel:
     """Fit on about `per_label` texts of each label; rows without a key, text or label are left out.
+
+    Without any toxic text to learn from, every text scores low.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")
                           ).where("key is not null and label in (0, 1)")
@@ -220,8 +224,6 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, key: str = "do
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")
                             ).where("text is not null").join(chosen, "key").select("text", "label")
     samples = [(r["text"], r["label"]) for r in rows.toLocalIterator()]
-    if not samples:
-        raise ValueError("no labelled text to learn toxicity from")
     return fit_toxicity_model(samples)
 
 

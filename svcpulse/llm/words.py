@@ -77,8 +77,9 @@ def hash_words(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     return out
 
 
-def joined(texts: Iterable[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Whole texts joined by spaces into buffers of about SLICE_BYTES.
+def joined(texts: Iterable[bytes], glue: bytes = b" "
+           ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Whole texts, each followed by one byte of glue, in buffers of about SLICE_BYTES.
 
     Yields the number of the first text, the buffer, and where each text starts in it, with the
     buffer's length last. A longer text is a buffer of its own.
@@ -87,16 +88,17 @@ def joined(texts: Iterable[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray
     size = first = 0
     for text in texts:
         if held and size + len(text) > SLICE_BYTES:
-            yield first, *_join(held)
+            yield first, *join(held, glue)
             first += len(held)
             held, size = [], 0
         held.append(text)
         size += len(text) + 1
     if held:
-        yield first, *_join(held)
+        yield first, *join(held, glue)
 
 
-def _join(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def join(texts: list[bytes], glue: bytes = b" ") -> tuple[np.ndarray, np.ndarray]:
+    """One buffer of all texts, and where each text starts in it."""
     offsets = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(t) + 1 for t in texts], out=offsets[1:])
-    return np.frombuffer(b" ".join(texts) + b" ", np.uint8), offsets
+    return np.frombuffer(glue.join(texts) + glue, np.uint8), offsets
