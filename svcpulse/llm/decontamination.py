@@ -89,8 +89,8 @@ class BenchmarkIndex:
         self.runs = runs[order]
         self.owner = np.array(owner, np.int64)[order]
         self.place = np.array(place, np.int64)[order]
-        self.slots = np.zeros(1 << 20, bool)
-        self.slots[(self.runs >> np.uint64(44)).astype(np.int64)] = True
+        self.slots = np.zeros(1 << 18, bool)
+        self.slots[(self.runs >> np.uint64(46)).astype(np.int64)] = True
 
     @staticmethod
     def _words(texts: list[str]) -> Iterator[np.ndarray]:
@@ -100,22 +100,23 @@ class BenchmarkIndex:
     def walk(self, words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
         """Keys by walk and window, for windows of `size` words. Past its end a window is blank."""
         keys = np.zeros((WALKS, len(starts)), np.uint64)
+        moved = np.zeros((WALKS, len(starts)), np.int64)
         padded = np.append(words, np.uint64(0))
-        for walk in range(WALKS):
-            steps = np.minimum((self.sampled[walk] * 1.5 * size).astype(int), 4095)
-            moved = np.zeros(len(starts), np.int64)
-            for step in range(steps[-1] + 1):
-                at = np.where(moved < size, np.minimum(starts + moved, len(words)), len(words))
-                current = padded[at]
-                for _ in range(int((steps == step).sum())):
-                    keys[walk] = W.mix(keys[walk] * np.uint64(W.BASE) + current)
-                moved += (W.mix(current ^ self.salts[walk, step]) & np.uint64(1)).astype(np.int64)
+        steps = np.minimum((self.sampled * 1.5 * size).astype(int), self.salts.shape[1] - 1)
+        for step in range(int(steps.max()) + 1):
+            at = np.where(moved < size, np.minimum(starts + moved, len(words)), len(words))
+            current = padded[at]
+            for column in steps.T:
+                shown = column == step
+                if shown.any():
+                    keys[shown] = W.mix(keys[shown] * np.uint64(W.BASE) + current[shown])
+            moved += (W.mix(current ^ self.salts[:, step, None]) & np.uint64(1)).astype(np.int64)
         return keys
 
     def leaks(self, words: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, item id, first word of the passage, edits) of each match, best per item."""
         runs = _runs(words)
-        hit = np.flatnonzero(self.slots[(runs >> np.uint64(44)).astype(np.int64)])
+        hit = np.flatnonzero(self.slots[(runs >> np.uint64(46)).astype(np.int64)])
         low, high = (np.searchsorted(self.runs, runs[hit], side) for side in ("left", "right"))
         text = np.searchsorted(edges, hit, "right") - 1
         wanted: dict[tuple[int, int], set[int]] = defaultdict(set)

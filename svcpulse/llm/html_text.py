@@ -132,11 +132,6 @@ def article_text(html: str | None) -> str:
     return " ".join(text for text, _, _ in kept)
 
 
-def _hashed_words(blocks: list[str]) -> np.ndarray:
-    raw = np.frombuffer(" ".join(blocks).lower().encode("utf-8", "replace") + b" ", np.uint8)
-    return W.hash_words(raw, *W.word_bounds(raw, W.WHITE_SPACE))
-
-
 def _outside_articles(html: str | None) -> str:
     """The page without what lies between its first and its last article tag."""
     html = html or ""
@@ -147,24 +142,30 @@ def _outside_articles(html: str | None) -> str:
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The beginning of every suffix of the word streams outside articles."""
     for batch in batches:
-        pages, begun, places = [], [], []
-        for page, html in zip(batch["page"], batch["html"]):
-            stream = _hashed_words([text for text, article, _
-                                    in page_blocks(_outside_articles(html)) if not article])
-            found = np.zeros(max(0, len(stream) - SHARED_WORDS + 1), np.uint64)
+        streams = [" ".join(text for text, article, _ in page_blocks(_outside_articles(html))
+                            if not article).lower().encode("utf-8", "replace")
+                   for html in batch["html"]]
+        for first, raw, offsets in W.joined(streams):
+            start, end = W.word_bounds(raw, W.WHITE_SPACE)
+            word = W.hash_words(raw, start, end)
+            begins = np.zeros(max(0, len(word) - SHARED_WORDS + 1), np.uint64)
             for place in range(SHARED_WORDS):
-                found = found * np.uint64(W.BASE) + stream[place : place + len(found)]
-            pages.append(np.full(len(found), page))
-            begun.append(found)
-            places.append(np.arange(len(found)))
-        yield pd.DataFrame({"host": np.repeat(batch["host"].to_numpy(), [len(b) for b in begun]),
-                            "begins": np.concatenate(begun).view(np.int64),
-                            "page": np.concatenate(pages), "place": np.concatenate(places)})
+                begins = begins * np.uint64(W.BASE) + word[place : place + len(begins)]
+            page = np.searchsorted(offsets, start, "right") - 1
+            whole = np.flatnonzero(page[: len(begins)] == page[SHARED_WORDS - 1 :])
+            place = np.arange(len(word)) - np.searchsorted(start, offsets[:-1])[page]
+            row = first + page[whole]
+            yield pd.DataFrame({"host": batch["host"].to_numpy()[row],
+                                "begins": begins[whole].view(np.int64),
+                                "page": batch["page"].to_numpy()[row], "place": place[whole]})
 
 
 def _unique_runs(html: str | None, shared: list[int] | None) -> str:
     """Text outside furniture, without the words that begin a suffix shared with another page."""
-    blocks = [block for block in page_blocks(html) if not block[1]]
+    blocks = page_blocks(html)
+    if any(article for _, article, out in blocks if not out):
+        return article_text(html)
+    blocks = [block for block in blocks if not block[1]]
     covered = np.zeros(sum(len(text.split()) for text, _, _ in blocks) + SHARED_WORDS, bool)
     for place in shared if shared is not None else ():
         covered[place : place + SHARED_WORDS] = True
@@ -190,17 +191,16 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
 
     rows = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"),
                         F.col(html).alias("html"))
-    marked = F.coalesce(F.col("html").rlike(
-        r"(?i)<(article|main)\b|role\s*=\s*.?main|articlebody"), F.lit(True))
+    marked = F.coalesce(F.col("html").rlike("<(?i:article|main)"), F.lit(True))
     page = F.xxhash64("page_id", "url", "html")
     host = F.lower(F.regexp_extract("url", r"^\w+://([^/?#:]*)", 1))
-    suffixes = rows.select(page.alias("page"), F.coalesce(host, F.lit("")).alias("host"), "html")
-    repeated = (suffixes.mapInPandas(_suffixes, "host string, begins long, page long, place int")
+    suffixes = rows.select(page.alias("page"), F.xxhash64(host).alias("host"), "html")
+    repeated = (suffixes.mapInPandas(_suffixes, "host long, begins long, page long, place int")
                 .groupBy("host", "begins").agg(F.min("page").alias("a"), F.max("page").alias("b"))
                 .where("a <> b").select("host", "begins"))
     open_pages = rows.where(~marked).withColumn("page", page)
     shared = (suffixes.where(~marked)
-              .mapInPandas(_suffixes, "host string, begins long, page long, place int")
+              .mapInPandas(_suffixes, "host long, begins long, page long, place int")
               .join(repeated, ["host", "begins"], "left_semi")
               .groupBy("page").agg(F.collect_list("place").alias("shared")))
     whole = rows.where(marked).select("page_id", "url", articles("html").alias("text"))

@@ -42,9 +42,11 @@ def _lines(texts: list[str | None]) -> Iterator[tuple]:
 
 def _letter_counts(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Sixteen four-bit counts, modulo 16, of the bytes of each line by their low bits."""
-    line = np.searchsorted(start, np.arange(len(raw)), "right") - 1
-    inside = (line >= 0) & (np.arange(len(raw)) < end[line])
-    counts = np.bincount(line[inside] * 16 + (raw[inside] & 15), minlength=16 * len(start))
+    step = np.zeros(len(raw) + 1, np.int32)
+    step[start], step[end] = 1, -1  # a line feed lies between any two lines
+    inside = np.cumsum(step[:-1], dtype=np.int32) > 0
+    line = np.repeat(np.arange(len(start)), end - start)
+    counts = np.bincount(line * 16 + (raw[inside] & 15), minlength=16 * len(start))
     nibbles = (counts.reshape(-1, 16) & 15).astype(np.uint64)
     return (nibbles << (4 * np.arange(16, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
 
@@ -112,7 +114,15 @@ def _pairs(most: int):
             line, probes = rows["line"].to_numpy(), rows["probes"].to_numpy()
             counts = ((rows["counts"].to_numpy().view(np.uint64)[:, None]
                        >> (4 * np.arange(16, dtype=np.uint64))) & np.uint64(15)).astype(np.int8)
-            indexed = np.add.reduceat(~probes, starts, dtype=np.int64) > 0
+            two = starts[(sizes == 2)]
+            apart = np.zeros(len(two), np.int16)
+            for column in counts.T:
+                gap = (column[two] - column[two + 1]) & 15
+                apart += np.minimum(gap, 16 - gap)
+            two = two[(apart <= 2 * most) & ~(probes[two] & probes[two + 1])]
+            a, b = line[two], line[two + 1]
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+            indexed = (np.add.reduceat(~probes, starts, dtype=np.int64) > 0) & (sizes > 2)
             for low, size in zip(starts[indexed], sizes[indexed]):
                 asking = low + np.unique(line[low : low + size], return_index=True)[1]
                 held = low + np.flatnonzero(~probes[low : low + size])
