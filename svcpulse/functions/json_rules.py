@@ -1,8 +1,9 @@
 """Column expressions that read one JSON request body and apply the ingest field rules.
 
-A body is parsed once into a VARIANT. Parsing ``'[' || body || ']'`` and requiring exactly
-one element makes the parser reject trailing text after the top-level value, and
-``try_parse_json`` already returns null for malformed JSON and for repeated keys.
+A body is parsed once into a VARIANT, as the first element of an array whose second is a random
+marker. Only a body that is one value leaves exactly these two, so trailing text is rejected even
+where it closes the array itself; ``try_parse_json`` returns null for malformed JSON and for
+repeated keys.
 
 The work is staged so that every costly expression runs once per row: :func:`with_fields`
 projects each field's VARIANT, then its JSON type, text form and double form as plain
@@ -13,6 +14,7 @@ error text (null when valid), each projected in its own stage. All rules are bui
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,11 +26,11 @@ from pyspark.sql import functions as F
 # 7 fraction, 8 offset.
 ISO_TIMESTAMP = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
                  r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:[.]([0-9]+))?)?"
-                 r"(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
+                 r"(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z")
 # A decimal number written as text, optionally signed, with an optional exponent.
-NUMERIC_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer written as text.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Unix times above this magnitude are milliseconds rather than seconds.
 EPOCH_MILLIS_ABOVE = 2e10
 # Boolean words accepted for `resolved`, compared ignoring case.
@@ -69,26 +71,17 @@ class FieldCols:
     integral: Column  # true iff the JSON value is an integer (not a decimal or double)
 
 
-def parse_single_json(body: Column) -> Column:
-    """The body's single top-level JSON value as a VARIANT, or null.
-
-    Null for a null or empty body, malformed JSON, repeated keys and trailing text.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
-
-
 def with_single_json(df: DataFrame, body: str, out: str = "_json") -> DataFrame:
-    """Add ``out``, the body's single top-level JSON value, parsing each body once.
+    """Add ``out``, the body's single top-level JSON value, or null.
 
-    Same result as :func:`parse_single_json`, but the wrapped parse is its own projection,
-    so the two reads of it do not parse the body twice.
+    Null for a null or empty body, malformed JSON, repeated keys and trailing text. The wrapped
+    parse is its own projection, so reading its elements does not parse the body again.
     """
+    marker = uuid.uuid4().hex
     wrapped = df.withColumn("_wrapped", F.try_parse_json(
-        F.concat(F.lit("["), F.col(body), F.lit("]"))))
-    second = F.try_variant_get(F.col("_wrapped"), "$[1]", "variant")
-    single = F.when(second.isNull(), F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
+        F.concat(F.lit("["), F.col(body), F.lit(f',"{marker}"]'))))
+    second = F.try_variant_get(F.col("_wrapped"), "$[1]", "string")
+    single = F.when(second == marker, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
     return wrapped.withColumn(out, single).drop("_wrapped")
 
 
@@ -245,18 +238,19 @@ def iso_fields(g: Column) -> dict[str, Column]:
         return F.element_at(g, i)
 
     has_time = part(4) != ""
-    hour = F.when(has_time, part(4)).otherwise("0").cast("int")
-    minute = F.when(has_time, part(5)).otherwise("0").cast("int")
-    second = F.when(part(6) != "", part(6)).otherwise("0").cast("int")
+    hour = F.when(has_time, part(4)).otherwise("0").try_cast("int")
+    minute = F.when(has_time, part(5)).otherwise("0").try_cast("int")
+    second = F.when(part(6) != "", part(6)).otherwise("0").try_cast("int")
     frac = F.rpad(F.substring(part(7), 1, 6), 6, "0")
     off = F.regexp_replace(part(8), ":", "")
-    off_h = F.substring(off, 2, 2).cast("int")
-    off_m = F.substring(off, 4, 2).cast("int")
+    off_h = F.substring(off, 2, 2).try_cast("int")
+    off_m = F.substring(off, 4, 2).try_cast("int")
     naive = (off == "") | (off == "Z")
     return {
-        "year": part(1).cast("int"), "month": part(2).cast("int"), "day": part(3).cast("int"),
+        "year": part(1).try_cast("int"), "month": part(2).try_cast("int"),
+        "day": part(3).try_cast("int"),
         "hour": hour, "minute": minute,
-        "second": F.concat(second.cast("string"), F.lit("."), frac).cast("decimal(8,6)"),
+        "second": F.concat(second.cast("string"), F.lit("."), frac).try_cast("decimal(8,6)"),
         "offset": F.when(naive, F.lit(0)).otherwise(
             F.when(F.substring(off, 1, 1) == "-", -1).otherwise(1) * (off_h * 60 + off_m)),
         "valid": ((hour < 24) & (minute < 60) & (second < 60)
@@ -265,10 +259,14 @@ def iso_fields(g: Column) -> dict[str, Column]:
 
 
 def iso_timestamp(p: dict[str, Column]) -> Column:
-    """UTC ``timestamp_ntz`` from the columns of :func:`iso_fields`; offsets are converted."""
+    """UTC ``timestamp_ntz`` from the columns of :func:`iso_fields`; offsets are converted.
+
+    Null where the UTC time leaves the years 1 to 9999, which not every reader can hold.
+    """
     local = F.call_function("try_make_timestamp_ntz", p["year"], p["month"], p["day"],
                             p["hour"], p["minute"], p["second"])
-    return F.when(p["valid"], F.timestamp_add("MINUTE", -p["offset"], local))
+    utc = F.when(p["valid"], F.timestamp_add("MINUTE", -p["offset"], local))
+    return F.when(F.year(utc).between(1, 9999), utc)
 
 
 def iso_to_timestamp(g: Column) -> Column:

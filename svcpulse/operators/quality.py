@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svcpulse.session import shared_dir
 
 MICROS_PER_SECOND = 1000000
 
@@ -30,39 +29,22 @@ def rejects_by_sender(verdicts: DataFrame) -> DataFrame:
                  F.max("received_at").alias("last_received_at")))
 
 
-# Repeated-body groups (fixed-width rows of about 70 bytes) broadcast up to this many rows.
-BROADCAST_GROUPS_MAX = 1_000_000
-
-
-def repeated_bodies(logs: DataFrame, broadcast_max: int = BROADCAST_GROUPS_MAX) -> DataFrame:
+def repeated_bodies(logs: DataFrame) -> DataFrame:
     """Non-null bodies carried by two or more lines of the same kind, compared as exact text.
 
-    Lines are first grouped on two independent 64-bit hashes and the length of the body, so
-    the shuffle carries fixed-size keys instead of whole bodies. The repeated groups (a
-    small share of lines) then fetch their text by joining back on their first line id.
-    They are written once to the checkpoint folder and counted: up to ``broadcast_max`` groups are broadcast, so the request
-    log is only scanned, never shuffled with its bodies; beyond that a shuffle join is used.
+    Lines whose body hash occurs once are discarded first, so that only the small share of
+    possibly repeated bodies is grouped on the text itself.
     """
-    keyed = logs.where(F.col("body").isNotNull()).select(
-        "kind", "line_id", "received_at",
-        F.xxhash64("body").alias("h1"), F.xxhash64(F.lit("svcpulse"), "body").alias("h2"),
-        F.length("body").alias("len"))
-    groups = (keyed.groupBy("kind", "h1", "h2", "len")
-              .agg(F.count(F.lit(1)).alias("lines"),
-                   F.min("line_id").alias("first_line_id"),
-                   F.max("line_id").alias("last_line_id"),
-                   F.min("received_at").alias("first_received_at"),
-                   F.max("received_at").alias("last_received_at"))
-              .where(F.col("lines") >= 2)
-              .drop("h1", "h2", "len"))
-    # Written once to the shared checkpoint folder, so counting and joining reuse it.
-    shared_dir(logs.sparkSession)
-    groups = groups.checkpoint(eager=True)
-    side = F.broadcast(groups) if groups.count() <= broadcast_max else groups
-    texts = logs.select("kind", F.col("line_id").alias("first_line_id"), "body")
-    return texts.join(side, ["kind", "first_line_id"]).select(
-        "kind", "body", "lines", "first_line_id", "last_line_id", "first_received_at",
-        "last_received_at")
+    lines = logs.where(F.col("body").isNotNull()).withColumn("_hash", F.xxhash64("body"))
+    possible = (lines.groupBy("kind", "_hash").agg(F.count(F.lit(1)).alias("_lines"))
+                .where("_lines >= 2").select("kind", "_hash"))
+    return (lines.join(possible, ["kind", "_hash"], "left_semi").groupBy("kind", "body")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.min("line_id").alias("first_line_id"),
+                 F.max("line_id").alias("last_line_id"),
+                 F.min("received_at").alias("first_received_at"),
+                 F.max("received_at").alias("last_received_at"))
+            .where(F.col("lines") >= 2))
 
 
 def floor_seconds(micros: F.Column) -> F.Column:

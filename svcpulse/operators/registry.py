@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -61,16 +61,18 @@ def services_without_metrics(services: DataFrame, metrics: DataFrame,
                     F.coalesce("incident_count", F.lit(0)).cast("long").alias("incident_count"))
 
 
-def normal_name(name: str | None) -> str | None:
-    """Unicode NFC, then trimmed, then full case folding."""
-    if name is None:
-        return None
-    return unicodedata.normalize("NFC", name).strip().casefold()
+def _normal_name(name: Column) -> Column:
+    """Unicode NFC, then trimmed, then full case folding.
 
+    The function is defined in here so that it travels with the query: workers need not have this
+    package installed.
+    """
+    @F.pandas_udf(StringType())
+    def normal(names: pd.Series) -> pd.Series:
+        return names.map(lambda n: None if n is None else
+                         unicodedata.normalize("NFC", n).strip().casefold())
 
-@F.pandas_udf(StringType())
-def _normal_name_udf(names: pd.Series) -> pd.Series:
-    return names.map(normal_name)
+    return normal(name)
 
 
 def near_duplicate_service_names(services: DataFrame, metrics: DataFrame,
@@ -88,7 +90,7 @@ def near_duplicate_service_names(services: DataFrame, metrics: DataFrame,
                      F.coalesce("registered", F.lit(0)).alias("registered"),
                      F.coalesce("metric_rows", F.lit(0)).alias("metric_rows"),
                      F.coalesce("incident_rows", F.lit(0)).alias("incident_rows"))
-             .withColumn("normal_name", _normal_name_udf("service_name")))
+             .withColumn("normal_name", _normal_name(F.col("service_name"))))
     g = names.groupBy("normal_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.array_sort(F.collect_list("service_name")).alias("names"),

@@ -103,27 +103,31 @@ _ID_RANGE = "after_id long, max_id long"
 
 
 def ingest_requests(spark: SparkSession, requests: DataFrame, current: DataFrame, kind: str,
-                    out: str) -> IngestResult:
+                    out: str, batch: str | None = None) -> IngestResult:
     """Batch ingest: ids above every stored id, increasing with ``line_id``.
 
-    Each batch records the id range it handed out (``out/_id_ranges/<table>/batch=<b>``,
-    one row), so only the first batch scans the id column of the current table; later
-    batches start above the greatest recorded id, and a batch run again reuses its own
+    ``batch`` names the batch; by default its lines do, through their ids and a checksum of what
+    they hold, so that other lines with the same ids are another batch. Each batch records the id
+    range it handed out (``out/_id_ranges/<table>/batch=<b>``, one row). A new batch starts above
+    the greatest recorded id and every id of the current table; a batch run again reuses its own
     range and replaces its own rows.
     """
-    bounds = requests.agg(F.min("line_id"), F.max("line_id")).first()
+    line = F.xxhash64("line_id", "received_at", "sender", "body")
+    bounds = requests.agg(F.min("line_id"), F.max("line_id"), F.bit_xor(line),
+                          F.count(F.lit(1))).first()
     first_line, last_line = (bounds[0] or 0), (bounds[1] or 0)
     table = INGEST_KINDS[kind][1]
-    batch = f"{first_line}-{last_line}"
+    batch = batch or f"{first_line}-{last_line}-{bounds[3]}-{(bounds[2] or 0) % 2**64:016x}"
     ranges = os.path.join(out, "_id_ranges", table)
     mine = os.path.join(ranges, f"batch={batch}")
     schema = spark.createDataFrame([], _ID_RANGE).schema
     if storage.exists(spark, os.path.join(mine, "_SUCCESS")):
         after_id = spark.read.schema(schema).parquet(mine).first()["after_id"]
-    elif storage.exists(spark, ranges):
-        after_id = _scalar(spark.read.schema(schema).parquet(ranges).agg(F.max("max_id")), 0)
     else:
         after_id = max_id(current)
+        if storage.exists(spark, ranges):
+            recorded = spark.read.schema(schema).parquet(ranges).agg(F.max("max_id"))
+            after_id = max(after_id, _scalar(recorded, 0))
     result = ingest_batch(spark, spread(requests), kind, out, after_id, first_line, batch)
     top = after_id + max(last_line - first_line + 1, 0)
     (spark.createDataFrame([(after_id, top)], _ID_RANGE).coalesce(1)
@@ -160,22 +164,22 @@ def register(spark: SparkSession, requests: DataFrame, current: DataFrame, out:
 
 def refresh(spark: SparkSession, metrics: DataFrame, incidents: DataFrame, out: str,
             calculated_at: datetime | None = None) -> DataFrame:
-    """All-time health recompute: replace the summary table, then publish a snapshot.
+    """All-time health recompute: publish a snapshot and replace the summary table.
 
-    The summary is written as a new version of ``out/service_health_summary`` stamped with
-    one ``calculated_at``; readers switch to it only once it is complete, so a failed run
-    (for example a mean that does not fit ``decimal(10,2)``) leaves the previous summary in
-    place. The snapshot under ``out/processed`` is then written from the stored version, so
-    table and document hold the same rows.
+    Both hold the same rows, computed once and stamped with one ``calculated_at``. The snapshot
+    under ``out/processed`` is written first; the summary, a new version of
+    ``out/service_health_summary``, comes last and is seen only once complete. So a run that fails
+    anywhere leaves the previous summary in place.
     """
     calc = calculated_at or utc_now()
     table = os.path.join(out, "service_health_summary")
     rows = health.health_from_partials(health.service_partials(metrics, incidents)).withColumn(
         "calculated_at", ntz_literal(calc))
-    storage.write_version(rows, table, storage.next_version(spark, table))
+    with storage.persisted(rows) as kept:
+        snapshot.export_snapshot(spark, kept.drop("calculated_at"),
+                                 os.path.join(out, "processed"), calc)
+        storage.write_version(kept, table, storage.next_version(spark, table))
     stored = storage.read_latest(spark, table, schemas.HEALTH_SUMMARY)
-    snapshot.export_snapshot(spark, stored.drop("calculated_at"), os.path.join(out, "processed"),
-                             calc)
     return stored.orderBy("health_score", "service_name")
 
 

@@ -14,8 +14,12 @@ from svcpulse.sources import storage
 from svcpulse.sources.tables import read_table, spread
 
 
-def _envelopes(spark: SparkSession, root: str) -> DataFrame:
-    return zones.envelopes(spread(read_table(spark, root, "raw_objects")))
+def _envelopes(spark: SparkSession, root: str, event_type: str | None = None) -> DataFrame:
+    """Parsed envelopes; of one event type, the scan reads only objects under its prefix."""
+    objects = read_table(spark, root, "raw_objects")
+    if event_type:
+        objects = objects.where(F.col("object_key").startswith(f"{event_type}/"))
+    return zones.envelopes(spread(objects))
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +79,7 @@ def replay_raw(spark: SparkSession, root: str, event_type: str, out: str) -> Dat
     Writes ``out/rows`` (partitioned by event date) and ``out/rejects`` (object key and
     reasons) from one persisted pass, and returns the rows as written.
     """
-    checked = zones.replay_envelopes(_envelopes(spark, root), event_type)
+    checked = zones.replay_envelopes(_envelopes(spark, root, event_type), event_type)
     cols = REPLAY_COLUMNS[event_type]
 
     def write_rows(df: DataFrame) -> None:

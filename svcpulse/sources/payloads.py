@@ -24,7 +24,13 @@ def _as_requests(lines: DataFrame, with_ids: bool) -> DataFrame:
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines request files under ``path`` (nested folders included) as request lines."""
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return _as_requests(lines, with_ids=True)
+    meta = F.col("_metadata")
+    # Splits are read largest first, so lines are put in file order before they get their ids.
+    placed = lines.select("value", meta.alias("_metadata"),
+                          F.monotonically_increasing_id().alias("_line"))
+    return _as_requests(placed.orderBy(
+        meta.getField("file_modification_time"), meta.getField("file_path"),
+        meta.getField("file_block_start"), "_line"), with_ids=True)
 
 
 def stream_request_lines(spark: SparkSession, path: str,
@@ -40,10 +46,16 @@ def stream_request_lines(spark: SparkSession, path: str,
     return _as_requests(reader.text(path), with_ids=False)
 
 
-def number_batch(batch: DataFrame, batch_id: int, bits: int = 33) -> DataFrame:
-    """Give the lines of one micro-batch ids unique across batches: the batch id in the high
-    bits, a per-batch increasing number below. Replays of a batch get the same ids as long
-    as the batch reads the same files in the same order."""
-    return batch.select(
-        ((F.lit(batch_id).cast("long") * F.lit(1 << bits)) + F.monotonically_increasing_id())
+def number_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Give the lines of one micro-batch ids unique across batches.
+
+    An id holds the batch in its top 22 bits, then 14 bits for the partition and 27 for the line
+    in it; a batch beyond that fails instead of repeating ids. Replays of a batch get the same
+    ids as long as the batch reads the same files in the same order."""
+    number = F.monotonically_increasing_id()  # the partition above 33 bits for the line
+    partition, line = F.shiftright(number, 33), number.bitwiseAND(F.lit((1 << 33) - 1))
+    fits = (partition < 1 << 14) & (line < 1 << 27) & F.lit(batch_id < 1 << 22)
+    line_id = F.lit(batch_id << 41) + F.shiftleft(partition, 27) + line
+    return batch.select(F.when(fits, line_id).otherwise(
+        F.raise_error(F.lit("micro-batch too large to number its lines")).cast("long"))
         .alias("line_id"), *batch.columns)

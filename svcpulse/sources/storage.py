@@ -50,9 +50,21 @@ def version_name(n: int) -> str:
     return f"{n:012d}"
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    versions = committed_versions(spark, table)
-    return versions[-1] if versions else None
+def latest_version(spark: SparkSession, table: str, below: str | None = None) -> str | None:
+    """The newest finished version, or the newest before ``below``.
+
+    Names are listed once and looked into from the newest on, so old versions cost no calls.
+    """
+    fs, p = _fs(spark, table)
+    if not fs.exists(p):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p)), reverse=True)
+    for name in names:
+        version = name.removeprefix(VERSION_PREFIX)
+        if version != name and (below is None or version < below) and exists(
+                spark, f"{version_path(table, version)}/_SUCCESS"):
+            return version
+    return None
 
 
 def version_path(table: str, version: str) -> str:
@@ -69,9 +81,10 @@ def write_version(df: DataFrame, table: str, version: str, *partition_by: str) -
     return path
 
 
-def read_latest(spark: SparkSession, table: str, schema: StructType) -> DataFrame | None:
-    """The newest committed version of ``table``, or None when it has none."""
-    v = latest_version(spark, table)
+def read_latest(spark: SparkSession, table: str, schema: StructType,
+                below: str | None = None) -> DataFrame | None:
+    """The newest committed version of ``table`` (before ``below``), or None without one."""
+    v = latest_version(spark, table, below)
     if v is None:
         return None
     return spark.read.schema(schema).parquet(version_path(table, v))

@@ -72,15 +72,16 @@ def start_register_stream(spark: SparkSession, requests: DataFrame, initial: Dat
                           trigger: dict | None = None) -> StreamingQuery:
     """Upsert registrations continuously, publishing a whole registry per micro-batch.
 
-    Each micro-batch starts from the newest published registry (``initial`` before the
-    first) and publishes version ``<batch id>``. A replayed micro-batch applies the same
-    lines again, which leaves the registry unchanged; later micro-batches win for
+    Each micro-batch starts from the newest registry published before it (``initial`` for the
+    first) and publishes version ``<batch id>``. A replayed micro-batch so never reads what it
+    overwrites, and gives the same registry again; later micro-batches win for
     attributes because they publish later versions.
     """
     table = os.path.join(out, "services")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        current = storage.read_latest(spark, table, schemas.SERVICES)
+        current = storage.read_latest(spark, table, schemas.SERVICES,
+                                      below=storage.version_name(batch_id))
         if current is None:
             current = initial
         if batch.isEmpty():

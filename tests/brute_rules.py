@@ -8,10 +8,10 @@ import re
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
-ISO = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2})"
-                 r"(?::([0-9]{2})(?:[.]([0-9]+))?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
-NUM = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")
-INT = re.compile(r"^[+-]?[0-9]+$")
+ISO = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2})"
+                 r"(?::([0-9]{2})(?:[.]([0-9]+))?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?")
+NUM = re.compile(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?")
+INT = re.compile(r"[+-]?[0-9]+")
 TRUE = {"true", "yes", "on", "t", "y", "1"}
 FALSE = {"false", "no", "off", "f", "n", "0"}
 EPOCH = datetime(1970, 1, 1)
@@ -58,7 +58,7 @@ def percent(x):
             d = float(x)
         except OverflowError:
             raise Bad("percent")
-    elif isinstance(x, str) and NUM.match(x):
+    elif isinstance(x, str) and NUM.fullmatch(x):
         d = float(x)
     else:
         raise Bad("percent")
@@ -76,7 +76,7 @@ def int32(x):
         if not math.isfinite(x) or x != math.floor(x):
             raise Bad("int")
         v = int(x)
-    elif isinstance(x, str) and INT.match(x):
+    elif isinstance(x, str) and INT.fullmatch(x):
         v = int(x)
     else:
         raise Bad("int")
@@ -113,9 +113,9 @@ def timestamp(x):
             raise Bad("ts")
     if not isinstance(x, str):
         raise Bad("ts")
-    if NUM.match(x):
+    if NUM.fullmatch(x):
         return _epoch(Decimal(x))
-    m = ISO.match(x)
+    m = ISO.fullmatch(x)
     if not m:
         raise Bad("ts")
     y, mo, d, h, mi, s, frac, off = m.groups()

@@ -129,5 +129,11 @@ def test_repeated_bodies_same_with_shuffle_join(spark, sf001):
             .unionByName(read_table(spark, sf001, "incident_payloads")
                          .withColumn("kind", F.lit("incident"))))
     broadcast = sorted(map(tuple, quality.repeated_bodies(logs).collect()))
-    shuffled = sorted(map(tuple, quality.repeated_bodies(logs, broadcast_max=0).collect()))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        shuffled = sorted(map(tuple, quality.repeated_bodies(logs).collect()))
+    finally:
+        spark.conf.set(threshold, before)
     assert broadcast == shuffled and broadcast

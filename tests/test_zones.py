@@ -53,7 +53,7 @@ def test_replay_matches_plain_python(spark, sf001, tmp_root, event_type, rules,
             ingested = B.timestamp(env["ingested_at"])
         except B.Bad:
             continue
-        if B.NUM.match(env["ingested_at"]):
+        if B.NUM.fullmatch(env["ingested_at"]):
             continue
         values = B.check(json.dumps(env["payload"]), rules)
         if values is not None:
