@@ -24,14 +24,19 @@ def assign_ids(accepted: DataFrame, after_id: int, first_line: int,
         "id", (F.lit(after_id) + F.col(order_col) - F.lit(first_line) + 1).cast("long"))
 
 
-def raw_envelopes(checked: DataFrame, event_type: str) -> DataFrame:
+def envelope_key(event_type: str, batch: str) -> Column:
+    """Object key of a line's envelope, equal on every replay of its batch."""
+    return zone_keys.object_key(event_type, F.col("received_at"), zone_keys.stable_uuid(
+        F.lit(event_type), F.lit(batch), F.col("line_id")))
+
+
+def raw_envelopes(checked: DataFrame, event_type: str, batch: str) -> DataFrame:
     """One envelope per accepted line, keyed by ingest (receipt) time.
 
     Columns: ``line_id``, ``object_key``, ``ingest_date``, and the envelope fields
     ``event_type``, ``ingested_at`` (ISO text, +00:00) and ``payload`` (accepted fields with
     coerced types, percentages before rounding, timestamp as ISO text; unknown fields are
-    dropped). The key's unique part is derived from the event type and line id, so a
-    replayed batch writes the same keys.
+    dropped).
     """
     fields = METRIC_FIELDS if event_type == "metrics" else INCIDENT_FIELDS
     payload = []
@@ -43,22 +48,23 @@ def raw_envelopes(checked: DataFrame, event_type: str) -> DataFrame:
         else:
             payload.append(F.col(f))
     ts = F.col("received_at")
-    key = zone_keys.object_key(event_type, ts,
-                               zone_keys.stable_uuid(F.lit(event_type), F.col("line_id")))
     return checked.where("accepted").select(
-        "line_id", key.alias("object_key"), F.to_date(ts).alias("ingest_date"),
+        "line_id", envelope_key(event_type, batch).alias("object_key"), F.to_date(ts).alias("ingest_date"),
         F.lit(event_type).alias("event_type"), zone_keys.iso_utc_text(ts).alias("ingested_at"),
         F.struct(*payload).alias("payload"))
 
 
-def receipts(stored: DataFrame, envelopes: DataFrame, zone_uri: str) -> DataFrame:
-    """Per stored row: status 'created', the stored record and its raw-zone location."""
-    cols = [c for c in stored.columns if c != "line_id"]
-    loc = envelopes.select("line_id", F.concat(F.lit(zone_uri.rstrip("/") + "/"),
-                                               F.col("object_key")).alias("location"))
-    return stored.join(loc, "line_id").select(
-        "line_id", F.lit("created").alias("status"), F.struct(*cols).alias("record"),
-        "location")
+def receipts(stored: DataFrame, columns: list[str], event_type: str, batch: str,
+             archive: str) -> DataFrame:
+    """Per stored row: status 'created', the stored record and where its envelope is archived.
+
+    A location is the folder of the batch's envelopes of that day, '#', and the envelope's key.
+    """
+    day = F.to_date("received_at").cast("string")
+    return stored.select(
+        "line_id", F.lit("created").alias("status"), F.struct("id", *columns).alias("record"),
+        F.concat(F.lit(f"{archive}/ingest_date="), day, F.lit("#"),
+                 envelope_key(event_type, batch)).alias("location"))
 
 
 def rejects(checked: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.types import StringType
 
 from svcpulse.operators.aggregates import incident_counts
@@ -98,3 +99,29 @@ def near_duplicate_service_names(services: DataFrame, metrics: DataFrame,
         F.sum("metric_rows").cast("long").alias("metric_rows"),
         F.sum("incident_rows").cast("long").alias("incident_rows"))
     return g.where(F.col("n") >= 2).drop("n")
+
+
+def registry_changes(current: DataFrame, accepted: DataFrame,
+                     lines_per_part: int = 1_000_000) -> DataFrame:
+    """Attributes that accepted registration lines changed, with their old and new values.
+
+    A line is compared with the service's line before it, or with its registry row; the first line
+    of an unknown service changes nothing. Lines are compared within parts of the log, and a
+    part's first line with the end of the part before, so one busy service is many tasks' work.
+    """
+    names = ["team", "environment", "criticality"]
+    held = current.withColumn("line_id", F.lit(-1).cast("long"))
+    rows = held.unionByName(accepted, allowMissingColumns=True).select(
+        "line_id", "received_at", "service_name", F.struct(*names).alias("new"),
+        F.expr(f"line_id div {lines_per_part}").alias("part"))
+    ends = rows.groupBy("service_name", "part").agg(F.max_by("new", "line_id").alias("end"))
+    earlier = ends.select("service_name", "part", F.lag("end").over(
+        Window.partitionBy("service_name").orderBy("part")).alias("earlier"))
+    before = F.lag("new").over(Window.partitionBy("service_name", "part").orderBy("line_id"))
+    known = (rows.withColumn("before", before).join(earlier, ["service_name", "part"])
+             .withColumn("old", F.coalesce("before", "earlier"))
+             .where("line_id >= 0 and old is not null"))
+    changes = known.select("line_id", "received_at", "service_name", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("attribute"), F.col(f"old.{n}").alias("old_value"),
+                 F.col(f"new.{n}").alias("new_value")) for n in names])))
+    return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

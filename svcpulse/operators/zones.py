@@ -113,6 +113,23 @@ def raw_zone_reconcile(env: DataFrame, metrics: DataFrame, incidents: DataFrame)
         .alias("difference"))
 
 
+def archived_envelopes(env: DataFrame) -> DataFrame:
+    """Readable envelopes with their ingest time and service name, beside the envelope's text."""
+    return env.where("readable").select(
+        "object_key", "event_type",
+        iso_to_timestamp(iso_parts(F.col("ingested_text"))).alias("ingested_at"),
+        F.col("payload_service_name").alias("service_name"), "size_bytes", "body")
+
+
+def lost_facts(archived: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Facts with more archived than stored copies, and how many of each there are."""
+    both = archived.select(*columns, F.lit(1).alias("a"), F.lit(0).alias("s")).unionByName(
+        stored.select(*columns, F.lit(0).alias("a"), F.lit(1).alias("s")))
+    return (both.groupBy(*columns).agg(F.sum("a").alias("archived"), F.sum("s").alias("stored"))
+            .where("archived > stored")
+            .withColumn("restored", F.col("archived") - F.col("stored")))
+
+
 def replay_envelopes(env: DataFrame, event_type: str) -> DataFrame:
     """Rebuild fact rows from envelopes of one type, checked with the ingest rules.
 

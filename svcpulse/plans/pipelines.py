@@ -22,7 +22,7 @@ from svcpulse.functions.clock import ntz_literal
 from svcpulse.operators import aggregates, health, ingest, snapshot, validation
 from svcpulse.session import run_dir, utc_now
 from svcpulse.sources import storage
-from svcpulse.sources.tables import read_table, spread
+from svcpulse.sources.tables import read_table, spread, table_path
 
 # Request kind -> (event type / fact table name, line checker, stored columns).
 INGEST_KINDS = {
@@ -64,7 +64,8 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
     Writes, each under a folder named by ``batch`` and overwritten if it already exists (so
     a retried batch replaces its own output instead of adding to it):
 
-    * ``out/facts/<table>/batch=<batch>/event_date=<d>/`` accepted rows with new ids;
+    * ``out/<table>.parquet/batch=<batch>/event_date=<d>/`` accepted rows with new ids, a part of
+      the table that every report on ``out`` reads;
     * ``out/raw/<event_type>/batch=<batch>/ingest_date=<d>/`` one JSON envelope per row
       (with its object key and line id beside it);
     * ``out/rejects/<kind>/batch=<batch>/`` rejected lines with body and reasons.
@@ -72,19 +73,19 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
     Validation runs once; the checked lines are persisted for the three writes.
     """
     event_type, table, check, columns = INGEST_KINDS[kind]
-    facts = os.path.join(out, "facts", table, f"batch={batch}")
+    facts = os.path.join(table_path(out, table), f"batch={batch}")
     raw = os.path.join(out, "raw", event_type, f"batch={batch}")
     rej = os.path.join(out, "rejects", kind, f"batch={batch}")
     checked = ingest.assign_ids(check(requests), after_id, first_line)
 
     def write_facts(df: DataFrame) -> None:
-        (df.where("accepted").select("line_id", "id", *columns,
+        (df.where("accepted").select("line_id", "received_at", "id", *columns,
                                      F.to_date("timestamp").alias("event_date"))
          .hint("rebalance", "event_date")
          .write.mode("overwrite").partitionBy("event_date").parquet(facts))
 
     def write_raw(df: DataFrame) -> None:
-        (ingest.raw_envelopes(df, event_type)
+        (ingest.raw_envelopes(df, event_type, batch)
          .hint("rebalance", "ingest_date")
          .write.mode("overwrite").partitionBy("ingest_date").json(raw))
 
@@ -92,11 +93,9 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
         ingest.rejects(df).write.mode("overwrite").parquet(rej)
 
     storage.write_all(checked, [write_facts, write_raw, write_rejects])
-    stored = spark.read.schema(schemas.stored_facts(table)).parquet(facts).select(
-        "line_id", "id", *columns)
-    written = spark.read.schema("line_id long, object_key string").json(raw)
-    return IngestResult(stored, ingest.receipts(stored, written, os.path.join(out, "raw")),
-                        facts, raw, rej)
+    stored = spark.read.schema(schemas.stored_facts(table)).parquet(facts)
+    return IngestResult(stored.select("line_id", "id", *columns),
+                        ingest.receipts(stored, columns, event_type, batch, raw), facts, raw, rej)
 
 
 _ID_RANGE = "after_id long, max_id long"
@@ -202,8 +201,8 @@ def backfill_health(spark: SparkSession, metrics: DataFrame, incidents: DataFram
     """For every event date D of the metrics, each service's all-time health as of D.
 
     Rows are first reduced to per-service daily partial sums. A grid of (service, D) for
-    every metric date D on or after the service's first metric date is built by exploding
-    a date sequence and keeping the metric dates (an equi-join with the distinct dates).
+    every metric date D on or after the service's first metric date is built from the numbers of
+    the distinct dates, so dates without any metric cost nothing.
     Running sums over a window per service then give the cumulative state at each D; a
     service's window holds one row per active day, so hot services do not skew it. Each
     D is written as its own partition of ``out/health_daily``.
@@ -212,18 +211,26 @@ def backfill_health(spark: SparkSession, metrics: DataFrame, incidents: DataFram
     day = F.to_date("timestamp").alias("day")
     m = aggregates.metric_partials(metrics, "service_name", day)
     i = aggregates.incident_counts(incidents, "service_name", day)
-    daily = m.join(i, ["service_name", "day"], "full").fillna(0)
-    dates = m.select(F.col("day").alias("as_of_date")).distinct()
-    last = dates.agg(F.max("as_of_date")).first()[0]
-    if last is None:
-        empty = spark.createDataFrame([], schemas.SERVICE_HEALTH).withColumn(
-            "as_of_date", F.lit(None).cast("date"))
-        empty.write.mode("overwrite").partitionBy("as_of_date").parquet(path)
-        return empty.select("as_of_date", *schemas.HEALTH_COLUMNS)
-    first_day = m.groupBy("service_name").agg(F.min("day").alias("first_day"))
-    grid = (first_day.select("service_name", F.explode(F.sequence(
-                "first_day", F.lit(last), F.expr("interval 1 day"))).alias("as_of_date"))
-            .join(dates, "as_of_date"))
+    with storage.persisted(m.join(i, ["service_name", "day"], "full").fillna(0)) as daily:
+        result = _health_by_date(daily)
+        # A date holds at most one row per service: hashing by date cannot skew.
+        (result.repartition(_writers(spark), "as_of_date").write.mode("overwrite")
+         .partitionBy("as_of_date").parquet(path))
+    return spark.read.schema(result.schema).parquet(path).select("as_of_date",
+                                                                 *schemas.HEALTH_COLUMNS)
+
+
+def _health_by_date(daily: DataFrame) -> DataFrame:
+    """Health as of each date with metrics, from the daily partial sums of each service."""
+    sampled = daily.where("metric_rows > 0")
+    # One row for each date: few enough for one task, however many facts there are.
+    dates = sampled.select("day").distinct().select(
+        F.col("day").alias("as_of_date"), F.row_number().over(Window.orderBy("day")).alias("number"))
+    first = (sampled.groupBy("service_name").agg(F.min("day").alias("as_of_date"))
+             .join(dates, "as_of_date").withColumnRenamed("number", "first"))
+    last = dates.agg(F.max("number")).first()[0] or 0
+    grid = first.select("service_name", F.explode(F.sequence("first", F.lit(last)))
+                        .alias("number")).join(dates, "number")
     partial_cols = aggregates.METRIC_PARTIALS + ["incident_count"]
     events = (daily.select("service_name", F.col("day").alias("as_of_date"), *partial_cols,
                            F.lit(0).alias("is_grid"))
@@ -234,13 +241,7 @@ def backfill_health(spark: SparkSession, metrics: DataFrame, incidents: DataFram
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cumulative = events.select("service_name", "as_of_date", "is_grid",
                                *[F.sum(c).over(w).alias(c) for c in partial_cols])
-    result = health.health_from_partials(cumulative.where("is_grid = 1"), ("as_of_date",))
-    # A date holds at most one row per service: hashing by date cannot skew.
-    (result.repartition(_writers(spark), "as_of_date").write.mode("overwrite")
-     .partitionBy("as_of_date").parquet(path))
-    return spark.read.schema(result.schema).parquet(path).select("as_of_date",
-                                                                 *schemas.HEALTH_COLUMNS)
-
+    return health.health_from_partials(cumulative.where("is_grid = 1"), ("as_of_date",))
 
 
 # Saved state of the incremental refresh: one 'service' row per exact name with its partial
@@ -346,12 +347,20 @@ def health_backfill_daily(spark: SparkSession, root: str) -> DataFrame:
                            run_dir(spark, "health_backfill_daily"))
 
 
-def incremental_health_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Incremental refresh with a fresh state folder, so this run starts cold."""
+def incremental_health_refresh(spark: SparkSession, root: str, metric_cut: int | None = None,
+                               incident_cut: int | None = None) -> DataFrame:
+    """Health from a saved state of the rows up to the cuts, and the rows with greater ids.
+
+    The state is made first, in a fresh folder. Without cuts it holds the older half of the ids.
+    """
     base = run_dir(spark, "incremental_health_refresh")
-    return incremental_refresh(spark, read_table(spark, root, "service_metrics"),
-                               read_table(spark, root, "incidents"),
-                               os.path.join(base, "health_state"),
+    state = os.path.join(base, "health_state")
+    metrics, incidents = (read_table(spark, root, t) for t in ("service_metrics", "incidents"))
+    metric_cut = max_id(metrics) // 2 if metric_cut is None else metric_cut
+    incident_cut = max_id(incidents) // 2 if incident_cut is None else incident_cut
+    incremental_refresh(spark, metrics.where(F.col("id") <= metric_cut),
+                        incidents.where(F.col("id") <= incident_cut), state)
+    return incremental_refresh(spark, metrics, incidents, state,
                                os.path.join(base, "service_health_summary"))
 
 
@@ -362,3 +371,35 @@ def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:
                           read_table(spark, root, "service_metrics"), "metric",
                           run_dir(spark, "ingest_receipts"))
     return res.receipts
+
+
+def incident_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the incident request log and return the response for each accepted line."""
+    res = ingest_requests(spark, read_table(spark, root, "incident_payloads"),
+                          read_table(spark, root, "incidents"), "incident",
+                          run_dir(spark, "incident_receipts"))
+    return res.receipts.select("line_id", "status", "record.*", "location")
+
+
+def ingest_and_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One platform cycle: apply the three request logs under ``root``, then refresh health.
+
+    New rows go to the tables under ``store``, created where missing; these may be ``root``'s own.
+    By default a fresh folder takes them, ``root`` stays as it is, and both are read together.
+    Running a log again stores nothing twice. Returns the refreshed summary with the registry.
+    """
+    store = store or run_dir(spark, "ingest_and_refresh")
+    storage.init_tables(spark, store)
+
+    def held(table: str) -> DataFrame:
+        rows = read_table(spark, store, table)
+        return rows if store == root else read_table(spark, root, table).unionByName(rows)
+
+    known = storage.read_latest(spark, os.path.join(store, "services"), schemas.SERVICES)
+    services = register(spark, read_table(spark, root, "service_payloads"),
+                        read_table(spark, root, "services") if known is None else known, store)
+    for kind, log, table in (("metric", "metric_payloads", "service_metrics"),
+                             ("incident", "incident_payloads", "incidents")):
+        ingest_requests(spark, read_table(spark, root, log), held(table), kind, store)
+    summary = refresh(spark, held("service_metrics"), held("incidents"), store)
+    return health.health_with_registry(summary, services)

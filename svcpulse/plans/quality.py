@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from svcpulse.operators import quality, validation
+from svcpulse.operators import quality, registry, validation
 from svcpulse.sources.tables import read_table, spread
 
 # Request log and line checker of each ingest endpoint kind.
@@ -68,3 +68,9 @@ def repeated_payload_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 def late_metric_arrivals(spark: SparkSession, root: str, lag_seconds: int = 3600) -> DataFrame:
     return quality.late_arrivals(conform_metrics(spark, root), lag_seconds)
+
+
+def registry_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which registration line changed which attribute of a service, from what to what."""
+    return registry.registry_changes(read_table(spark, root, "services"),
+                                     checked(spark, root, "service").where("accepted"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svcpulse import schemas
-from svcpulse.operators import aggregates, health, registry
+from svcpulse.operators import aggregates, health, registry, timelines
 from svcpulse.session import utc_now
 from svcpulse.sources.tables import read_table
 
@@ -123,3 +123,13 @@ def duplicate_metric_rows(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_incident_rows(spark: SparkSession, root: str) -> DataFrame:
     """Stored incident rows repeated in every column but id (retried submissions)."""
     return aggregates.duplicate_rows(_incidents(spark, root), schemas.INCIDENT_VALUE_COLUMNS)
+
+
+def reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of more than a day in which a service sent no metrics."""
+    return timelines.reporting_gaps(_metrics(spark, root))
+
+
+def incident_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Response time and error rate during each incident and before it."""
+    return timelines.incident_impact(read_table(spark, root, "incidents"), _metrics(spark, root))

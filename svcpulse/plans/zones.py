@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svcpulse import schemas
-from svcpulse.operators import health, zones
-from svcpulse.session import run_dir
+from svcpulse.functions.clock import ntz_literal
+from svcpulse.operators import health, snapshot, zones
+from svcpulse.plans import pipelines
+from svcpulse.session import run_dir, utc_now
 from svcpulse.sources import storage
-from svcpulse.sources.tables import read_table, spread
+from svcpulse.sources.tables import read_table, spread, table_path
+from svcpulse.sources.zones import read_ingest_envelopes
 
 
 def _envelopes(spark: SparkSession, root: str, event_type: str | None = None) -> DataFrame:
@@ -133,3 +136,63 @@ def verify_platform_data(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def raw_zone_written_by_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the metric and incident logs, then list the envelopes they left in the raw zone."""
+    out = run_dir(spark, "raw_zone_written_by_ingest")
+    for kind, log, table in (("metric", "metric_payloads", "service_metrics"),
+                             ("incident", "incident_payloads", "incidents")):
+        pipelines.ingest_requests(spark, read_table(spark, root, log),
+                                  read_table(spark, root, table), kind, out)
+    objects = read_ingest_envelopes(spark, os.path.join(out, "raw"))
+    return zones.archived_envelopes(zones.envelopes(objects))
+
+
+def published_snapshot_check(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh health, then compare the published document with the summary table."""
+    out = run_dir(spark, "published_snapshot_check")
+    now = utc_now()
+    pipelines.refresh(spark, read_table(spark, root, "service_metrics"),
+                      read_table(spark, root, "incidents"), out, now)
+    at, published = snapshot.read_snapshot(
+        spark, os.path.join(out, "processed", snapshot.snapshot_key(now)))
+    stored = storage.read_latest(spark, os.path.join(out, "service_health_summary"),
+                                 schemas.HEALTH_SUMMARY)
+    checked = snapshot.compare_snapshot(
+        published, stored.where(F.col("calculated_at") == ntz_literal(at)))
+    return checked.select("service_name", ntz_literal(at).alias("calculated_at"), "position",
+                          "published_score", "stored_score", "matches")
+
+
+def restore_facts(spark: SparkSession, root: str, event_type: str, store: str) -> DataFrame:
+    """Put archived facts of one event type that the stored table lacks back, and return them.
+
+    They are appended to the table under ``store``, which may be ``root``, with ids above all
+    others. Invalid archived objects are listed in ``store/restored/<run>/rejects``.
+    """
+    table, columns = {"metrics": ("service_metrics", schemas.METRIC_VALUE_COLUMNS),
+                      "incidents": ("incidents", schemas.INCIDENT_VALUE_COLUMNS)}[event_type]
+    run = f"restored-{utc_now():%Y%m%dT%H%M%S%f}"
+    folder = os.path.join(store, "restored", f"{run}-{event_type}")
+    current = read_table(spark, root, table)
+    lost = zones.lost_facts(replay_raw(spark, root, event_type, folder), current, columns)
+    lost.write.parquet(os.path.join(folder, "lost"))
+    # Ids come from the written rows, which no retry deals out anew.
+    lost = spark.read.schema(lost.schema).parquet(os.path.join(folder, "lost"))
+    copies = lost.select(*columns, F.explode(F.sequence(F.lit(1), F.col("restored"))).alias("copy"))
+    new_id = F.monotonically_increasing_id() + pipelines.max_id(current) + 1
+    (copies.select(new_id.alias("id"), *columns, F.to_date("timestamp").alias("event_date"))
+     .hint("rebalance", "event_date").write.partitionBy("event_date")
+     .parquet(os.path.join(table_path(store, table), f"batch={run}")))
+    return lost
+
+
+def restore_lost_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts that only the raw zone still holds, restored into a fresh folder's tables."""
+    store = run_dir(spark, "restore_lost_facts")
+    metrics, incidents = (restore_facts(spark, root, kind, store).withColumn("kind", F.lit(kind))
+                          for kind in ("metrics", "incidents"))
+    columns = dict.fromkeys(schemas.METRIC_VALUE_COLUMNS + schemas.INCIDENT_VALUE_COLUMNS)
+    return metrics.unionByName(incidents, allowMissingColumns=True).select(
+        "kind", *columns, "archived", "stored", "restored")

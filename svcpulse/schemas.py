@@ -87,6 +87,9 @@ TABLES = {
     "summary_snapshots": ZONE_OBJECTS,
 }
 
+#: Tables that a run replaces as a whole, by a new version.
+REPLACED_TABLES = ("services",)
+
 METRIC_VALUE_COLUMNS = [
     "service_name", "timestamp", "cpu_usage", "memory_usage",
     "response_time_ms", "request_count", "error_rate",
@@ -108,8 +111,10 @@ def select_fields(schema: StructType, names: list[str]) -> list[StructField]:
 
 
 def stored_facts(table: str) -> StructType:
-    """Rows written by ingest: line id, new id, stored columns and the event-date partition."""
+    """Rows written by ingest: line id, receipt time, new id, stored columns and event date."""
     base = SERVICE_METRICS if table == "service_metrics" else INCIDENTS
     cols = METRIC_VALUE_COLUMNS if table == "service_metrics" else INCIDENT_VALUE_COLUMNS
-    return StructType([StructField("line_id", LongType()), StructField("id", LongType()),
+    return StructType([StructField("line_id", LongType()),
+                       StructField("received_at", TimestampNTZType()),
+                       StructField("id", LongType()),
                        *select_fields(base, cols), StructField("event_date", DateType())])

@@ -46,6 +46,12 @@ def stream_request_lines(spark: SparkSession, path: str,
     return _as_requests(reader.text(path), with_ids=False)
 
 
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Lines of request files by file time, file path and place in the file."""
+    return (lines.withColumn("_line", F.monotonically_increasing_id())
+            .orderBy("received_at", "sender", "_line").drop("_line"))
+
+
 def number_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     """Give the lines of one micro-batch ids unique across batches.
 

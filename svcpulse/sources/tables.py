@@ -1,8 +1,9 @@
 """Table readers.
 
-A table lives at ``<root>/<name>.parquet`` (a file or a folder of part files) and is read
-with its declared schema, so nothing is inferred and only the columns a query uses are
-scanned.
+A table lives at ``<root>/<name>.parquet``: a file, or a folder of part files to which ingest adds
+a folder for each batch. The registry is replaced as a whole; once it has been, its newest version
+under ``<root>/services`` is the table. Tables are read with their declared schema, so nothing is
+inferred and only the columns a query uses are scanned.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from svcpulse import schemas
+from svcpulse.sources import storage
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,7 +22,13 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan a whole table under ``root`` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    schema = schemas.TABLES[name]
+    if name in schemas.REPLACED_TABLES:
+        newest = storage.read_latest(spark, os.path.join(root, name), schema)
+        if newest is not None:
+            return newest
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
+            .parquet(table_path(root, name)))
 
 
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,

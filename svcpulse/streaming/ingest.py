@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from svcpulse import schemas
 from svcpulse.plans import pipelines
 from svcpulse.sources import storage
-from svcpulse.sources.tables import spread
+from svcpulse.sources.payloads import in_file_order, number_batch
+from svcpulse.sources.tables import spread, table_path
 from svcpulse.streaming.summaries import DEFAULT_TRIGGER
 
 _ID_BASE = "after_id long, first_line long"
@@ -43,11 +44,13 @@ def start_ingest_stream(spark: SparkSession, requests: DataFrame, current: DataF
     """Validate, store, archive and quarantine request lines continuously.
 
     Writes the same folders as :func:`pipelines.ingest_batch`, one ``batch=<id>`` folder per
-    micro-batch.
+    micro-batch. Lines read from request files have no ids yet; they are numbered in file order.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        if "line_id" not in batch.columns:
+            batch = number_batch(in_file_order(batch), batch_id)
         after_id, first_line = _id_base(spark, out, current, batch)
         pipelines.ingest_batch(spark, spread(batch), kind, out, after_id, first_line,
                                storage.version_name(batch_id))
@@ -60,11 +63,12 @@ def start_ingest_stream(spark: SparkSession, requests: DataFrame, current: DataF
 def stored_rows(spark: SparkSession, out: str, kind: str) -> DataFrame:
     """Every row the ingest stream has stored so far."""
     _, table, _, columns = pipelines.INGEST_KINDS[kind]
-    path = os.path.join(out, "facts", table)
+    path = table_path(out, table)
     schema = schemas.stored_facts(table)
     if not storage.exists(spark, path):
         return spark.createDataFrame([], schema).select("line_id", "id", *columns)
-    return spark.read.schema(schema).parquet(path).select("line_id", "id", *columns)
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return rows.where("line_id is not null").select("line_id", "id", *columns)
 
 
 def start_register_stream(spark: SparkSession, requests: DataFrame, initial: DataFrame,

@@ -23,7 +23,9 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not _is_dir(spark, path):
+    if _is_dir(spark, path):
+        reader = reader.option("recursiveFileLookup", "true")
+    else:
         reader = reader.option("basePath", os.path.dirname(path))
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)

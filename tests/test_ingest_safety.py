@@ -41,7 +41,7 @@ def test_other_lines_with_the_same_ids_are_another_batch(spark, tmp_root):
     grown = grown.withColumn("id", F.col("id") + 1000)
     later = pipelines.ingest_requests(spark, second, grown, "metric", tmp_root).stored
     assert min(r.id for r in later.collect()) > 1000
-    facts = spark.read.parquet(os.path.join(tmp_root, "facts", "service_metrics"))
+    facts = pipelines.read_table(spark, tmp_root, "service_metrics")
     assert dict(facts.groupBy("service_name").count().collect()) == {"a": 2, "b": 2}
 
 

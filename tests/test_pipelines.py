@@ -182,9 +182,11 @@ def test_receipts_point_at_archived_envelopes(spark, sf0001, tmp_root):
     res = pipelines.ingest_requests(spark, requests, current, "metric", tmp_root)
     rec = res.receipts.collect()
     assert len(rec) == res.stored.count()
-    keys = {r["object_key"] for r in spark.read.json(res.raw_path).collect()}
-    raw_root = os.path.join(tmp_root, "raw") + "/"
-    assert {r["location"][len(raw_root):] for r in rec} == keys
+    keys = {(str(r["ingest_date"]), r["object_key"])
+            for r in spark.read.json(res.raw_path).collect()}
+    places = [r["location"].split("#") for r in rec]
+    assert all(os.path.isdir(folder) for folder, _ in places)
+    assert {(folder.split("ingest_date=")[1], key) for folder, key in places} == keys
     assert all(r["status"] == "created" and r["record"]["id"] > 0 for r in rec)
 
 
