@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from svcpulse.llm.groups import saved
 
 BLOCKS = 1024
+#: Documents meet their source's plan in slices of its blocks, so a large source is many tasks' work.
+SLICES = 64
 #: Exponents tried at once: each look at the sources halves the interval four times.
 _TRIED = 15
 
@@ -118,17 +120,23 @@ def mixed(documents: DataFrame, mix: Mix, key: str = "doc_id", source: str = "so
           text: str = "text", tokens: Column | None = None) -> DataFrame:
     """Every drawn document, once per pass, with pass (from 1) and place, its block's position in
     that pass; columns of those names are replaced. Read it by pass and place."""
-    plan = plan_mix(documents, mix, key, source, text, tokens).select(
-        F.col("source").alias("mix_source"), F.struct(
-            F.coalesce("passes", F.lit(1)).alias("passes"), "whole", "edge", "part"
+    piece = F.col("mix_slice")
+    sliced = plan_mix(documents, mix, key, source, text, tokens).withColumn(
+        "mix_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    plan = sliced.select(
+        F.col("source").alias("mix_source"), "mix_slice", F.struct(
+            F.coalesce("passes", F.lit(1)).alias("passes"),
+            F.filter("whole", lambda block: block % SLICES == piece).alias("whole"), "edge",
+            F.when(F.col("edge") % SLICES == piece, F.col("part")).alias("part")
         ).alias("mix_plan"))
     kept = [F.col(c) for c in documents.columns if c not in ("pass", "place")]
-    rows = documents.select(*kept, F.to_json(F.struct(F.col(source).alias("s"))).alias("mix_source"))
+    rows = documents.select(*kept, F.to_json(F.struct(F.col(source).alias("s"))).alias("mix_source"),
+                            (_block(key, 0) % SLICES).alias("mix_slice"))
     held = F.col("mix_plan")
     more = (F.array_contains(held["whole"], _block(key, 0))
             | ((held["edge"] == _block(key, 0)) & F.array_contains(held["part"], _block(key, 1))))
     count = held["passes"] + F.when(more, 1).otherwise(0)
-    drawn = rows.join(plan, "mix_source").withColumn("mix_count", count).where("mix_count > 0")
+    drawn = rows.join(plan, ["mix_source", "mix_slice"]).withColumn("mix_count", count).where("mix_count > 0")
     drawn = drawn.withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("mix_count").cast("int"))))
     last = F.col("pass") > held["passes"]
     order = F.when(last, F.xxhash64(F.lit("last pass"), _block(key, 0))).otherwise(
