@@ -25,6 +25,8 @@ from svcpulse.llm.groups import by_block, group_starts, in_blocks, saved, whole_
 
 SHORTEST_EDITED = 24
 BLOCK = 2048
+#: A task remembers the hashes of this many lines, so that copies are mostly sent once.
+REMEMBERED = 1 << 20
 
 
 def _lines(texts: list[str | None]) -> Iterator[tuple]:
@@ -88,19 +90,32 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "line": W.hash_words(raw, start, end).view(np.int64)})
 
 
+def _lines_once(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Lines long enough to be edited: buffer, starts, ends, hashes.
+
+    A line that the task has seen is left out, unless it was forgotten in the meantime.
+    """
+    seen = np.empty(0, np.uint64)
+    for batch in batches:
+        for raw, start, end, _, _ in _lines(batch["text"].tolist()):
+            long = end - start >= SHORTEST_EDITED
+            start, end = start[long], end[long]
+            hashes = W.hash_words(raw, start, end)
+            line, first = np.unique(hashes, return_index=True)
+            new = np.isin(line, seen, assume_unique=True, invert=True)
+            first = np.sort(first[new])
+            if len(first):
+                seen = line if len(seen) > REMEMBERED else np.concatenate((seen, line[new]))
+                yield raw, start[first], end[first], hashes[first].view(np.int64)
+
+
 def _keys(most: int):
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for raw, start, end, _, _ in _lines(batch["text"].tolist()):
-                line = W.hash_words(raw, start, end)
-                _, first = np.unique(line, return_index=True)
-                first = np.sort(first[(end - start)[first] >= SHORTEST_EDITED])
-                if not len(first):
-                    continue
-                counts = _letter_counts(raw, start, end)[first].view(np.int64)
-                for keys, probes in _meeting_keys(raw, start[first], end[first], most):
-                    yield pd.DataFrame({"key": keys.view(np.int64), "probes": probes,
-                                        "line": line[first].view(np.int64), "counts": counts})
+        for raw, start, end, line in _lines_once(batches):
+            counts = _letter_counts(raw, start, end).view(np.int64)
+            for keys, probes in _meeting_keys(raw, start, end, most):
+                yield pd.DataFrame({"key": keys.view(np.int64), "probes": probes, "line": line,
+                                    "counts": counts})
     return emit
 
 
@@ -177,12 +192,9 @@ def near_lines(documents: DataFrame, most: int = 2) -> DataFrame:
                   .mapInPandas(_pairs(most), "a long, b long").distinct())
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for raw, start, end, _, _ in _lines(batch["text"].tolist()):
-                line, first = np.unique(W.hash_words(raw, start, end), return_index=True)
-                data = raw.tobytes()
-                yield pd.DataFrame({"line": line.view(np.int64),
-                                    "bytes": [data[start[i] : end[i]] for i in first]})
+        for raw, start, end, line in _lines_once(batches):
+            data = raw.tobytes()
+            yield pd.DataFrame({"line": line, "bytes": [data[i:j] for i, j in zip(start, end)]})
 
     @F.pandas_udf("boolean")
     def near(left: pd.Series, right: pd.Series) -> pd.Series:
