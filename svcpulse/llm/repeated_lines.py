@@ -25,6 +25,8 @@ from svcpulse.llm.groups import by_block, group_starts, in_blocks, saved, whole_
 
 SHORTEST_EDITED = 24
 BLOCK = 2048
+#: Sixteen three-bit counts make up a line's letter counts.
+_COUNTS = 3 * np.arange(16, dtype=np.uint64)
 #: A task remembers the hashes of this many lines, so that copies are mostly sent once.
 REMEMBERED = 1 << 20
 
@@ -43,14 +45,14 @@ def _lines(texts: list[str | None]) -> Iterator[tuple]:
 
 
 def _letter_counts(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Sixteen four-bit counts, modulo 16, of the bytes of each line by their low bits."""
+    """Sixteen counts, modulo 8, of the bytes of each line by their low bits."""
     step = np.zeros(len(raw) + 1, np.int32)
     step[start], step[end] = 1, -1  # a line feed lies between any two lines
     inside = np.cumsum(step[:-1], dtype=np.int32) > 0
     line = np.repeat(np.arange(len(start)), end - start)
     counts = np.bincount(line * 16 + (raw[inside] & 15), minlength=16 * len(start))
-    nibbles = (counts.reshape(-1, 16) & 15).astype(np.uint64)
-    return (nibbles << (4 * np.arange(16, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+    counts = (counts.reshape(-1, 16) & 7).astype(np.uint64)
+    return (counts << _COUNTS).sum(axis=1, dtype=np.uint64)
 
 
 def _segment(length: np.ndarray, number: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +116,7 @@ def _keys(most: int):
         for raw, start, end, line in _lines_once(batches):
             counts = _letter_counts(raw, start, end).view(np.int64)
             for keys, probes in _meeting_keys(raw, start, end, most):
-                yield pd.DataFrame({"key": keys.view(np.int64), "probes": probes, "line": line,
+                yield pd.DataFrame({"probes": probes, "key": keys.view(np.int64), "line": line,
                                     "counts": counts})
     return emit
 
@@ -127,13 +129,13 @@ def _pairs(most: int):
             starts = group_starts(rows, names)
             sizes = np.diff(np.append(starts, len(rows)))
             line, probes = rows["line"].to_numpy(), rows["probes"].to_numpy()
-            counts = ((rows["counts"].to_numpy().view(np.uint64)[:, None]
-                       >> (4 * np.arange(16, dtype=np.uint64))) & np.uint64(15)).astype(np.int8)
+            counts = ((rows["counts"].to_numpy().view(np.uint64)[:, None] >> _COUNTS)
+                      & np.uint64(7)).astype(np.int8)
             two = starts[(sizes == 2)]
             apart = np.zeros(len(two), np.int16)
             for column in counts.T:
-                gap = (column[two] - column[two + 1]) & 15
-                apart += np.minimum(gap, 16 - gap)
+                gap = (column[two] - column[two + 1]) & 7
+                apart += np.minimum(gap, 8 - gap)
             two = two[(apart <= 2 * most) & ~(probes[two] & probes[two + 1])]
             a, b = line[two], line[two + 1]
             yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
@@ -144,8 +146,8 @@ def _pairs(most: int):
                 held = held[np.unique(line[held], return_index=True)[1]]
                 apart = np.zeros((len(asking), len(held)), np.int16)
                 for column in counts.T:
-                    gap = (column[asking][:, None] - column[held]) & 15
-                    apart += np.minimum(gap, 16 - gap)
+                    gap = (column[asking][:, None] - column[held]) & 7
+                    apart += np.minimum(gap, 8 - gap)
                 a, b = np.nonzero((apart <= 2 * most) & (line[asking][:, None] != line[held]))
                 a, b = line[asking[a]], line[held[b]]
                 yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
@@ -186,7 +188,8 @@ def within_edits(a: bytes, b: bytes, most: int) -> bool:
 def near_lines(documents: DataFrame, most: int = 2) -> DataFrame:
     """(a, b) hashes of different lines that differ by at most `most` edits; needs doc_id, text."""
     text = documents.select("text")
-    keys = text.mapInPandas(_keys(most), "key long, probes boolean, line long, counts long")
+    # The flag comes first: next to the row's header it compresses to nothing.
+    keys = text.mapInPandas(_keys(most), "probes boolean, key long, line long, counts long")
     met = by_block(in_blocks(keys, "key", "line", BLOCK), "key", "line")
     pairs = saved(met.select("key", "first", "second", "probes", "line", "counts")
                   .mapInPandas(_pairs(most), "a long, b long").distinct())
