@@ -256,6 +256,23 @@ HEALTH_STATE = (StructType()
 _STATE_SUMS = aggregates.METRIC_PARTIALS + ["incident_count"]
 
 
+def _save_health_state(spark: SparkSession, added: DataFrame, prev: DataFrame | None,
+                       metric_cut: int, incident_cut: int, state_table: str) -> None:
+    """Write the sums of ``prev`` and ``added`` with their cuts as the next version."""
+    parts = added.select("service_name", *_STATE_SUMS)
+    if prev is not None:
+        parts = parts.unionByName(prev.where("row_kind = 'service'").select(
+            "service_name", *_STATE_SUMS))
+    merged = parts.groupBy("service_name").agg(*[F.sum(c).cast("long").alias(c)
+                                                 for c in _STATE_SUMS])
+    cuts_row = spark.createDataFrame([("cuts", metric_cut, incident_cut)],
+                                     "row_kind string, metric_cut long, incident_cut long")
+    state = (merged.withColumn("row_kind", F.lit("service"))
+             .unionByName(cuts_row, allowMissingColumns=True)
+             .select(*[f.name for f in HEALTH_STATE.fields]))
+    storage.write_version(state, state_table, storage.next_version(spark, state_table))
+
+
 def incremental_refresh(spark: SparkSession, metrics: DataFrame, incidents: DataFrame,
                         state_table: str, publish_table: str | None = None,
                         calculated_at: datetime | None = None) -> DataFrame:
@@ -276,27 +293,18 @@ def incremental_refresh(spark: SparkSession, metrics: DataFrame, incidents: Data
         metric_cut, incident_cut = cuts["metric_cut"], cuts["incident_cut"]
     new_m = metrics if metric_cut is None else metrics.where(F.col("id") > metric_cut)
     new_i = incidents if incident_cut is None else incidents.where(F.col("id") > incident_cut)
-    m = aggregates.metric_partials(new_m, "service_name").withColumn(
-        "incident_count", F.lit(0).cast("long"))
-    i = aggregates.incident_counts(new_i, "service_name").select(
-        "service_name", *[F.lit(0).cast("long").alias(c) for c in aggregates.METRIC_PARTIALS],
-        "incident_count")
-    parts = m.unionByName(i)
-    if prev is not None:
-        parts = parts.unionByName(prev.where("row_kind = 'service'").select(
-            "service_name", *_STATE_SUMS))
-    merged = parts.groupBy("service_name").agg(*[F.sum(c).cast("long").alias(c)
-                                                 for c in _STATE_SUMS])
-    new_metric_cut = max(v for v in [metric_cut, _scalar(new_m.agg(F.max("id")), -1)]
-                         if v is not None)
-    new_incident_cut = max(v for v in [incident_cut, _scalar(new_i.agg(F.max("id")), -1)]
-                           if v is not None)
-    cuts_row = spark.createDataFrame([("cuts", new_metric_cut, new_incident_cut)],
-                                     "row_kind string, metric_cut long, incident_cut long")
-    state = (merged.withColumn("row_kind", F.lit("service"))
-             .unionByName(cuts_row, allowMissingColumns=True)
-             .select(*[f.name for f in HEALTH_STATE.fields]))
-    storage.write_version(state, state_table, storage.next_version(spark, state_table))
+    m = new_m.groupBy("service_name").agg(
+        *aggregates.metric_partial_aggs(), F.lit(0).cast("long").alias("incident_count"),
+        F.max("id").alias("metric_cut"))
+    i = new_i.groupBy("service_name").agg(
+        F.count(F.lit(1)).alias("incident_count"), F.max("id").alias("incident_cut"))
+    with storage.persisted(m.unionByName(i, allowMissingColumns=True).fillna(
+            0, _STATE_SUMS)) as added:
+        tops = added.agg(F.max("metric_cut"), F.max("incident_cut")).first()
+        new_metric_cut, new_incident_cut = (
+            max(v for v in (before, top, -1) if v is not None)
+            for before, top in zip((metric_cut, incident_cut), tops))
+        _save_health_state(spark, added, prev, new_metric_cut, new_incident_cut, state_table)
     saved = storage.read_latest(spark, state_table, HEALTH_STATE)
     rows = health.health_from_partials(saved.where("row_kind = 'service'"))
     if publish_table is not None:
