@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from svcpulse import schemas
 from svcpulse.operators import aggregates, health
-from svcpulse.plans import pipelines
+from svcpulse.plans import pipelines, quality
 from svcpulse.sources import storage
+from svcpulse.sources.payloads import stream_request_lines
 from svcpulse.sources.tables import read_table
 from svcpulse.streaming import ingest, summaries
 from svcpulse.streaming.sources import stream_table
@@ -131,3 +132,21 @@ def test_register_stream_equals_batch(spark, sf001, tmp_root):
     after = {r["service_name"]: r["id"] for r in got.collect()}
     assert all(after[n] == i for n, i in before.items())
     assert len(set(after.values())) == len(after)
+
+
+def test_request_files_stream_into_the_table_across_a_restart(spark, sf0001, tmp_root):
+    bodies = read_table(spark, sf0001, "incident_payloads").where("body is not null").select(
+        F.regexp_replace("body", r"[\r\n]", " ").alias("value"))
+    current = read_table(spark, sf0001, "incidents")
+    files, out = os.path.join(tmp_root, "files"), os.path.join(tmp_root, "out")
+    # The second run finds the same requests again under other file names.
+    for parts in (3, 2):
+        bodies.repartition(parts).write.mode("append").text(files)
+        summaries.run_to_end(ingest.start_ingest_stream(
+            spark, stream_request_lines(spark, files, 2), current, "incident", out,
+            os.path.join(out, "_checkpoint"), ONCE))
+    stored = ingest.stored_rows(spark, out, "incident").collect()
+    accepted = quality.conform_incidents(spark, sf0001).count()
+    assert len(stored) == 2 * accepted > 0
+    assert len({r.id for r in stored}) == len({r.line_id for r in stored}) == len(stored)
+    assert min(r.id for r in stored) > current.agg(F.max("id")).first()[0]
