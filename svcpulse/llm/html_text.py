@@ -1,8 +1,8 @@
 """Main text of web pages, told from page furniture by markup and by repetition within a host.
 
 The text is what stands in a page's article: markup, scripts, forms, menus, headers, footers,
-sidebars, notices, adverts and reader comments are left out, by element and by the words of class,
-id and role. Character references are decoded, white space inside a block becomes one space, and
+sidebars, notices, adverts and reader comments are left out, by element and by whole names in class,
+id and role; a layout named "no-sidebar" is no sidebar. Character references are decoded, white space inside a block becomes one space, and
 blocks are joined by one space in page order.
 
 Pages without an article element are cut by repetition. The word streams of everything outside
@@ -15,7 +15,6 @@ Null and empty pages, and pages without main text, have an empty text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,18 +33,26 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby "
     "s samp small span strike strong sub sup time tt u var wbr".split())
 _LEFT_OUT = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object "
+    "aside audio button canvas datalist dialog footer head iframe menu nav noscript object "
     "script select style svg template textarea title video".split())
-#: Words of a class, id or role that mark furniture anywhere.
+#: Names in a class, id or role that mark furniture anywhere.
 _FURNITURE = frozenset(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav "
     "navbar navigation newsletter notice notices overlay pager pagination popup promo promoted "
     "promotion recommended related replies search share sharing sidebar signup social sponsor "
-    "sponsored subscribe subscription toolbar widget".split())
-#: Words that mark furniture outside an article only; inside, they hold its title.
-_OUTSIDE = frozenset("header masthead topbar".split())
-_WORD = re.compile(r"[a-z]+")
+    "sponsored subscribe subscription toolbar widget "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper comment-body comment-form comment-list "
+    "comment-respond comments-area comments-section cookie-banner cookie-bar cookie-consent "
+    "cookie-notice disqus-thread main-menu main-nav main-navigation nav-links nav-menu "
+    "newsletter-signup page-footer post-navigation primary-menu related-articles related-posts "
+    "search-form share-buttons share-links site-footer site-navigation social-icons social-links "
+    "social-share widget-area".split())
+#: Names that mark furniture outside an article only; inside, they hold its title.
+_OUTSIDE = frozenset("header masthead page-header site-header top-bar topbar".split())
+_COMMENTS = frozenset("comment comment-body comments reply replies".split())
+#: Why a block is left out. An article inside a form that wraps the page is kept all the same.
+_IN_FORM, _IN_FURNITURE = 1, 2
 
 
 class _Page(HTMLParser):
@@ -54,18 +61,27 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, int]] = []
         self.text: list[str] = []
 
     def _end_block(self) -> None:
         if self.text:
             words = " ".join("".join(self.text).split())
             if words:
-                self.blocks.append((words, *self._state()))
+                article, out = self._state()
+                self.blocks.append((words, article, out > 0))
             self.text = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, int]:
+        return self.open[-1][1:] if self.open else (False, 0)
+
+    @staticmethod
+    def _names(tag: str, named: dict[str, str], article: bool) -> set[str]:
+        """Names that tell what an element is. Inside articles, most ids are link targets."""
+        names = f"{named.get('class', '')} {named.get('role', '')}".replace("_", "-").split()
+        if "id" in named and (not article or tag == "div" and "section" not in names):
+            names.append(named["id"].strip().replace("_", "-"))
+        return set(names)
 
     def handle_starttag(self, tag, attrs):
         if tag in _INLINE and not attrs:
@@ -80,19 +96,21 @@ class _Page(HTMLParser):
             self.open = []
         article, out = self._state()
         named = {k: (v or "").lower() for k, v in attrs}
-        marks = set(_WORD.findall(" ".join(named.get(k, "") for k in ("class", "id", "role"))))
+        marks = self._names(tag, named, article)
         starts = tag == "article" or tag == "main" or named.get("role") == "main" or \
             "articlebody" in named.get("itemprop", "").lower()
         if starts:
-            out_now = bool(marks & {"comment", "comments", "reply", "replies"})
+            out = 0 if out == _IN_FORM else out
+            out_now = bool(marks & _COMMENTS)
         elif tag in ("html", "body"):
             out_now = False
         else:
             out_now = (tag in _LEFT_OUT or bool(marks & _FURNITURE) or "hidden" in named
                        or "display:none" in named.get("style", "").replace(" ", "")
                        or not article and (tag == "header" or bool(marks & _OUTSIDE)))
-        state = (article or starts, out or out_now)
-        if tag not in _INLINE or state != (article, out):
+        state = (article or starts,
+                 _IN_FURNITURE if out_now else out or (_IN_FORM if tag == "form" else 0))
+        if tag not in _INLINE or state != self._state():
             self._end_block()
         self.open.append((tag, *state))
 
@@ -105,7 +123,7 @@ class _Page(HTMLParser):
         for place in range(len(self.open) - 1, -1, -1):
             if self.open[place][0] == tag:
                 state = self._state()
-                after = self.open[place - 1][1:] if place else (False, False)
+                after = self.open[place - 1][1:] if place else (False, 0)
                 if tag not in _INLINE or state != after:
                     self._end_block()
                 del self.open[place:]

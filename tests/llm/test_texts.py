@@ -135,6 +135,24 @@ def test_main_text_of_pages(spark):
     assert all(size == len(text) for text, size in found.values())
 
 
+@pytest.mark.parametrize("opened", [
+    '<div class="content-sidebar-wrap">', '<div class="no-sidebar">', '<div id="page-with-menu">',
+    '<form id="page">'])
+def test_articles_in_wrappers_are_kept(opened):
+    closed = "</form>" if opened.startswith("<form") else "</div>"
+    page = f"""<p>Out</p>{opened}<article><h2 id="search">Search</h2><p>One</p>
+        <section id="related-work"><p>Two</p></section><section id="notice"><p>Three</p></section>
+        <div class="related">No</div><form>No</form></article>{closed}"""
+    assert H.article_text(page) == "Search One Two Three"
+
+
+@pytest.mark.parametrize("opened", ['<div class="wide sidebar">', '<div id="comments">', "<aside>"])
+def test_articles_in_furniture_are_left_out(opened):
+    closed = "</aside>" if opened == "<aside>" else "</div>"
+    page = f"{opened}<article>Teaser</article>{closed}<article>Text</article>"
+    assert H.article_text(page) == "Text"
+
+
 def test_pipeline_runs_on_whole_and_empty_tables(spark, sf0001):
     result = corpus_pipeline.run(spark, sf0001)
     assert set(result.columns) == {"doc_id", "text", "lang", "source", "n_chars", "shard"}
