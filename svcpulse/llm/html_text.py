@@ -2,13 +2,13 @@
 
 The text is what stands in a page's article: markup, scripts, forms, menus, headers, footers,
 sidebars, notices, adverts and reader comments are left out, by element and by whole names in class,
-id and role; a layout named "no-sidebar" is no sidebar. Character references are decoded, white space inside a block becomes one space, and
-blocks are joined by one space in page order.
+id and role; a layout named "no-sidebar" is no sidebar. Character references are decoded, white
+space inside a block becomes one space, and blocks are joined by one space in page order.
 
-Pages without an article element are cut by repetition. The word streams of everything outside
-articles form a suffix array per host, sorted by the next words; where suffixes of different pages
-begin alike, those words are furniture. Only runs that no other page has are kept. Article text
-is never judged by repetition, so that an article copied to several pages stays whole on each.
+Pages without an article element lose the blocks that their host repeats: whole blocks found on at
+least half of the host's pages, and on many pages, or on two if they are rows of links. Copies of a
+text must not remove each other, so pages count as one for a block if the longest other block is the
+same. Article text is never judged by repetition, nor are pages whose host is unknown.
 
 Null and empty pages, and pages without main text, have an empty text.
 """
@@ -16,17 +16,17 @@ Null and empty pages, and pages without main text, have an empty text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svcpulse.llm import words as W
+from svcpulse.llm.groups import saved
 
-#: Words that two pages have to share in a row.
-SHARED_WORDS = 6
+#: Pages with different text that have to share a block, or a row of links.
+MANY_PAGES, LINKING_PAGES = 10, 2
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -56,21 +56,29 @@ _IN_FORM, _IN_FURNITURE = 1, 2
 
 
 class _Page(HTMLParser):
-    """Collects the blocks of one page as (words, whether in an article, whether left out)."""
+    """Collects the blocks of one page as (words, whether in an article, whether left out).
+
+    `rows_of_links` has the places of blocks that consist of several links.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, bool]] = []
         self.open: list[tuple[str, bool, int]] = []
         self.text: list[str] = []
+        self.rows_of_links: set[int] = set()
+        self.links, self.plain = 0, False
 
     def _end_block(self) -> None:
         if self.text:
             words = " ".join("".join(self.text).split())
             if words:
                 article, out = self._state()
+                if self.links > 1 and not self.plain:
+                    self.rows_of_links.add(len(self.blocks))
                 self.blocks.append((words, article, out > 0))
             self.text = []
+        self.links, self.plain = 0, False
 
     def _state(self) -> tuple[bool, int]:
         return self.open[-1][1:] if self.open else (False, 0)
@@ -85,6 +93,7 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag in _INLINE and not attrs:
+            self.links += tag == "a"
             self.open.append((tag, *self._state()))
             return
         if tag in _VOID:
@@ -112,6 +121,7 @@ class _Page(HTMLParser):
                  _IN_FURNITURE if out_now else out or (_IN_FORM if tag == "form" else 0))
         if tag not in _INLINE or state != self._state():
             self._end_block()
+        self.links += tag == "a"
         self.open.append((tag, *state))
 
     def handle_startendtag(self, tag, attrs):
@@ -131,15 +141,21 @@ class _Page(HTMLParser):
 
     def handle_data(self, data):
         self.text.append(data)
+        if not self.plain and not data.isspace():
+            self.plain = all(tag != "a" for tag, _, _ in self.open)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, bool, bool]]:
-    """(text, in an article, left out) of each block, in page order."""
+def _parsed(html: str | None) -> _Page:
     page = _Page()
     page.feed(html or "")
     page.close()
     page._end_block()
-    return page.blocks
+    return page
+
+
+def page_blocks(html: str | None) -> list[tuple[str, bool, bool]]:
+    """(text, in an article, left out) of each block, in page order."""
+    return _parsed(html).blocks
 
 
 def article_text(html: str | None) -> str:
@@ -150,50 +166,48 @@ def article_text(html: str | None) -> str:
     return " ".join(text for text, _, _ in kept)
 
 
-def _outside_articles(html: str | None) -> str:
-    """The page without what lies between its first and its last article tag."""
-    html = html or ""
+def _split_at_articles(html: str) -> tuple[str, str]:
+    """The page without what lies between its first and its last article tag, and that part."""
     low, high = html.find("<article"), html.rfind("</article>")
-    return html[:low] + html[high:] if 0 <= low < high else html
+    return (html[:low] + html[high:], html[low:high]) if 0 <= low < high else (html, "")
+
+
+def _hashed(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(),
+                          "little", signed=True)
+
 
+def _outside_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks outside articles, each with the text that tells its page from others.
 
-def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The beginning of every suffix of the word streams outside articles."""
+    That is the page's article, or else the longest other block that isn't furniture. A row at
+    place -1 stands for the page itself.
+    """
     for batch in batches:
-        streams = [" ".join(text for text, article, _ in page_blocks(_outside_articles(html))
-                            if not article).lower().encode("utf-8", "replace")
-                   for html in batch["html"]]
-        for first, raw, offsets in W.joined(streams):
-            start, end = W.word_bounds(raw, W.WHITE_SPACE)
-            word = W.hash_words(raw, start, end)
-            begins = np.zeros(max(0, len(word) - SHARED_WORDS + 1), np.uint64)
-            for place in range(SHARED_WORDS):
-                begins = begins * np.uint64(W.BASE) + word[place : place + len(begins)]
-            page = np.searchsorted(offsets, start, "right") - 1
-            whole = np.flatnonzero(page[: len(begins)] == page[SHARED_WORDS - 1 :])
-            place = np.arange(len(word)) - np.searchsorted(start, offsets[:-1])[page]
-            row = first + page[whole]
-            yield pd.DataFrame({"host": batch["host"].to_numpy()[row],
-                                "begins": begins[whole].view(np.int64),
-                                "page": batch["page"].to_numpy()[row], "place": place[whole]})
-
-
-def _unique_runs(html: str | None, shared: list[int] | None) -> str:
-    """Text outside furniture, without the words that begin a suffix shared with another page."""
+        rows = []
+        for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
+            outside, article = _split_at_articles(html or "")
+            parsed = _parsed(outside)
+            article += " ".join(text for text, inside, _ in parsed.blocks if inside)
+            texts = {text for text, inside, out in parsed.blocks if not inside and not out}
+            first, second = [*sorted(texts, key=lambda text: (-len(text), text)), "", ""][:2]
+            own, other = _hashed(article or first), _hashed(article or second)
+            if article or first:
+                rows.append((host, page, -1, 0, False, own))
+            rows += [(host, page, place, _hashed(text), place in parsed.rows_of_links,
+                      other if text == first else own)
+                     for place, (text, inside, _) in enumerate(parsed.blocks) if not inside]
+        yield pd.DataFrame(rows, columns=["host", "page", "place", "block", "links", "other"])
+
+
+def _without_blocks(html: str | None, repeated: list[int] | None) -> str:
+    """Text outside furniture, without the blocks at the given places."""
     blocks = page_blocks(html)
     if any(article for _, article, out in blocks if not out):
         return article_text(html)
-    blocks = [block for block in blocks if not block[1]]
-    covered = np.zeros(sum(len(text.split()) for text, _, _ in blocks) + SHARED_WORDS, bool)
-    for place in shared if shared is not None else ():
-        covered[place : place + SHARED_WORDS] = True
-    kept, at = [], 0
-    for text, _, out in blocks:
-        words = text.split()
-        if not out:
-            kept += [w for w, c in zip(words, covered[at : at + len(words)]) if not c]
-        at += len(words)
-    return " ".join(kept)
+    gone = set(repeated if repeated is not None else ())
+    return " ".join(text for place, (text, article, out) in enumerate(blocks)
+                    if not article and not out and place not in gone)
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html"
@@ -204,24 +218,30 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
         return texts.map(article_text)
 
     @F.pandas_udf("string")
-    def runs(texts: pd.Series, shared: pd.Series) -> pd.Series:
-        return pd.Series([_unique_runs(t, s) for t, s in zip(texts, shared)], dtype=object)
+    def remaining(texts: pd.Series, repeated: pd.Series) -> pd.Series:
+        return pd.Series([_without_blocks(t, r) for t, r in zip(texts, repeated)], dtype=object)
 
     rows = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"),
                         F.col(html).alias("html"))
     marked = F.coalesce(F.col("html").rlike("<(?i:article|main)"), F.lit(True))
     page = F.xxhash64("page_id", "url", "html")
     host = F.lower(F.regexp_extract("url", r"^\w+://([^/?#:]*)", 1))
-    suffixes = rows.select(page.alias("page"), F.xxhash64(host).alias("host"), "html")
-    repeated = (suffixes.mapInPandas(_suffixes, "host long, begins long, page long, place int")
-                .groupBy("host", "begins").agg(F.min("page").alias("a"), F.max("page").alias("b"))
-                .where("a <> b").select("host", "begins"))
-    open_pages = rows.where(~marked).withColumn("page", page)
-    shared = (suffixes.where(~marked)
-              .mapInPandas(_suffixes, "host long, begins long, page long, place int")
-              .join(repeated, ["host", "begins"], "left_semi")
-              .groupBy("page").agg(F.collect_list("place").alias("shared")))
+    hosted = rows.where(host != "").select(page.alias("page"), F.xxhash64(host).alias("host"),
+                                           "html")
+    columns = "host long, page long, place int, block long, links boolean, other long"
+    block = F.when(F.col("place") >= 0, F.col("block")).alias("block")
+    counts = saved(hosted.mapInPandas(_outside_blocks, columns)
+                   .groupBy("host", block, "other").agg(F.min("links").alias("links"))
+                   .groupBy("host", "block").agg(F.count("*").alias("n"),
+                                                 F.min("links").alias("links")))
+    sizes = counts.where("block is null").select("host", F.col("n").alias("pages"))
+    enough = F.when(F.col("links"), LINKING_PAGES).otherwise(MANY_PAGES)
+    repeated = (counts.where(F.col("block").isNotNull() & (F.col("n") >= enough))
+                .join(sizes, "host").where("2 * n >= pages").select("host", "block"))
+    judged = hosted.where(~marked).mapInPandas(_outside_blocks, columns)
+    places = (judged.join(repeated, ["host", "block"], "left_semi")
+              .groupBy("page").agg(F.collect_set("place").alias("repeated")))
     whole = rows.where(marked).select("page_id", "url", articles("html").alias("text"))
-    cut = open_pages.join(shared, "page", "left").select(
-        "page_id", "url", runs("html", "shared").alias("text"))
+    cut = rows.where(~marked).withColumn("page", page).join(places, "page", "left").select(
+        "page_id", "url", remaining("html", "repeated").alias("text"))
     return whole.union(cut).withColumn("n_chars", F.length("text").cast("long"))

@@ -153,6 +153,24 @@ def test_articles_in_furniture_are_left_out(opened):
     assert H.article_text(page) == "Text"
 
 
+def test_only_blocks_of_the_host_are_cut_from_pages_without_article(spark):
+    quote = "as the old saying goes all rivers run to the sea"
+    story = f"<p>A long story about water, {quote}, and yet it never fills.</p><p>The end.</p>"
+    menu = "<ul><li><a>Home</a></li><li>Made with care by the whole team</li></ul>"
+    rows = [(i, f"http://a.example/{i}", f"{menu}<p>Page {i} says {quote} again.</p>")
+            for i in range(12)]
+    rows += [(20 + i, "http://b.example/", f"{story}<p>Seen {i}</p>") for i in range(12)]
+    rows += [(40, "http://c.example/1", story), (41, "http://c.example/2", story)]
+    rows += [(50 + i, None if i % 2 else "no host", f"{menu}<p>Page {i}</p>") for i in range(12)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in H.main_text(frame).collect()}
+    told = f"A long story about water, {quote}, and yet it never fills. The end."
+    assert found == {
+        **{i: f"Page {i} says {quote} again." for i in range(12)},
+        **{20 + i: f"{told} Seen {i}" for i in range(12)}, 40: told, 41: told,
+        **{50 + i: f"Home Made with care by the whole team Page {i}" for i in range(12)}}
+
+
 def test_pipeline_runs_on_whole_and_empty_tables(spark, sf0001):
     result = corpus_pipeline.run(spark, sf0001)
     assert set(result.columns) == {"doc_id", "text", "lang", "source", "n_chars", "shard"}
