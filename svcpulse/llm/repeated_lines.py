@@ -136,7 +136,8 @@ def _pairs(most: int):
             for column in counts.T:
                 gap = (column[two] - column[two + 1]) & 7
                 apart += np.minimum(gap, 8 - gap)
-            two = two[(apart <= 2 * most) & ~(probes[two] & probes[two + 1])]
+            two = two[(apart <= 2 * most) & ~(probes[two] & probes[two + 1])
+                      & (line[two] != line[two + 1])]
             a, b = line[two], line[two + 1]
             yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
             indexed = (np.add.reduceat(~probes, starts, dtype=np.int64) > 0) & (sizes > 2)

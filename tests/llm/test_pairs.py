@@ -102,6 +102,14 @@ def test_repeated_lines_equal_brute_force(texts, monkeypatch):
         assert found[key] == (len(lines), again)
 
 
+def test_copies_of_a_line_from_several_tasks_keep_the_first(texts, spark, monkeypatch):
+    monkeypatch.setattr(R, "BLOCK", 4)  # ten rows of a key: the last part has one line twice
+    text = "the same beginning of a line that goes on\nthe same beginning, but then all is newer"
+    rows = spark.sparkContext.parallelize([(i, text) for i in range(5)], 5)
+    found = {r.doc_id: r.repeated for r in R.repeated_lines(texts(rows)).collect()}
+    assert found == {0: [], **{i: [0, 1] for i in range(1, 5)}}
+
+
 def test_lines_are_removed_from_a_text(spark):
     frame = spark.createDataFrame([("a\nb\n\nc", [1, 3])], "text string, gone array<int>")
     assert frame.select(R.without_lines(F.col("text"), F.col("gone"))).first()[0] == "a\n"
