@@ -30,8 +30,9 @@ MOST_EDITS = 0.15
 #: Sampled steps of a walk, and walks: a match with a tenth of its words edited is found with a
 #: probability above 0.99.
 SAMPLED, WALKS = 2, 24
-#: Items are looked for in rounds of this many, which bounds what is broadcast.
-ITEMS_AT_ONCE = 50_000
+#: Items are looked for in rounds of this many, or of this many bytes of text if that is less. This
+#: bounds what is broadcast.
+ITEMS_AT_ONCE, BYTES_AT_ONCE = 50_000, 1 << 26
 
 
 def _word_slices(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -174,13 +175,16 @@ def leaked_items(items: list[tuple[int, str]], text: Column) -> Column:
 
 
 def _rounds(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's texts in lists of bounded length."""
+    """The benchmark's texts in lists of bounded length and size; a larger text is a list alone."""
     held: list[tuple[int, str]] = []
-    for row in benchmark.where(F.col(text).isNotNull()).select(item, text).toLocalIterator():
-        held.append((row[0], row[1]))
-        if len(held) == ITEMS_AT_ONCE:
+    size = 0
+    for row in benchmark.where(F.col(text).isNotNull()).select(
+            item, text, F.octet_length(text)).toLocalIterator():
+        if held and (len(held) == ITEMS_AT_ONCE or size + row[2] > BYTES_AT_ONCE):
             yield held
-            held = []
+            held, size = [], 0
+        held.append((row[0], row[1]))
+        size += row[2]
     if held:
         yield held
 

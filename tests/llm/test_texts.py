@@ -69,6 +69,17 @@ def test_leaks_with_edits_are_found(texts, spark):
     assert C.drop_leaking(texts(documents), benchmark.limit(0)).count() == len(documents)
 
 
+def test_long_items_are_looked_for_in_several_rounds(texts, spark, monkeypatch):
+    monkeypatch.setattr(C, "BYTES_AT_ONCE", 60)
+    items = [(1, "one two three four five six"), (2, "red green blue black white grey"),
+             (3, "north south east west up down " * 3)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    assert [[key for key, _ in held] for held in C._rounds(benchmark, "item_id", "text")] == [
+        [1, 2], [3]]
+    found = C.find_leaks(texts([(key, f"so {text} so") for key, text in items]), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_mix_keeps_every_document_and_meets_its_limit(spark):
     rows = [(i, "word " * 10, "big" if i < 800 else "small" if i < 900 else None)
             for i in range(950)] + [(2000, None, "empty")]
