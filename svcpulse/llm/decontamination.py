@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svcpulse.llm import words as W
-from svcpulse.llm.language import text_context
+from svcpulse.llm.workers import Shared
 
 RUN_WORDS = 5
 MOST_EDITS = 0.15
@@ -165,7 +165,7 @@ def _found(index: BenchmarkIndex, texts: list[str | None]) -> list[list[dict]]:
 
 def leaked_items(items: list[tuple[int, str]], text: Column) -> Column:
     """array<struct<item_id, first_word, edits>>: benchmark items in each whole text."""
-    shared = text_context().broadcast(BenchmarkIndex(items))
+    shared = Shared(BenchmarkIndex(items))
 
     @F.pandas_udf("array<struct<item_id: long, first_word: long, edits: int>>")
     def find(texts: pd.Series) -> pd.Series:

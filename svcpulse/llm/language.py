@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svcpulse.llm import words as W
+from svcpulse.llm.workers import Shared
 
 UNDETERMINED = "und"
 #: Longer words are scored in runs of this many bytes, so that probabilities stay above zero.
@@ -300,7 +301,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", language: str
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:
     """struct<lang_pred: string, score: double> of each whole text."""
-    shared = text_context().broadcast(model)
+    shared = Shared(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
@@ -308,10 +309,3 @@ def predicted_language(model: LanguageModel, text: Column) -> Column:
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
     return predict(text)
-
-
-def text_context():
-    """The active session's Spark context."""
-    from pyspark.sql import SparkSession
-
-    return SparkSession.active().sparkContext

@@ -16,6 +16,7 @@ their block. Rows with equal keys are drawn together.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,25 +121,28 @@ def mixed(documents: DataFrame, mix: Mix, key: str = "doc_id", source: str = "so
           text: str = "text", tokens: Column | None = None) -> DataFrame:
     """Every drawn document, once per pass, with pass (from 1) and place, its block's position in
     that pass; columns of those names are replaced. Read it by pass and place."""
-    piece = F.col("mix_slice")
+    # Names that no column of the documents has.
+    owner, part, planned, times, number, order = (
+        f"{name}_{uuid4().hex}" for name in ("source", "slice", "plan", "times", "pass", "place"))
     sliced = plan_mix(documents, mix, key, source, text, tokens).withColumn(
-        "mix_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+        part, F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
     plan = sliced.select(
-        F.col("source").alias("mix_source"), "mix_slice", F.struct(
+        F.col("source").alias(owner), part, F.struct(
             F.coalesce("passes", F.lit(1)).alias("passes"),
-            F.filter("whole", lambda block: block % SLICES == piece).alias("whole"), "edge",
-            F.when(F.col("edge") % SLICES == piece, F.col("part")).alias("part")
-        ).alias("mix_plan"))
-    kept = [F.col(c) for c in documents.columns if c not in ("pass", "place")]
-    rows = documents.select(*kept, F.to_json(F.struct(F.col(source).alias("s"))).alias("mix_source"),
-                            (_block(key, 0) % SLICES).alias("mix_slice"))
-    held = F.col("mix_plan")
+            F.filter("whole", lambda block: block % SLICES == F.col(part)).alias("whole"), "edge",
+            F.when(F.col("edge") % SLICES == F.col(part), F.col("part")).alias("part")
+        ).alias(planned))
+    rows = documents.select("*", F.to_json(F.struct(F.col(source).alias("s"))).alias(owner),
+                            (_block(key, 0) % SLICES).alias(part))
+    held = F.col(planned)
     more = (F.array_contains(held["whole"], _block(key, 0))
             | ((held["edge"] == _block(key, 0)) & F.array_contains(held["part"], _block(key, 1))))
-    count = held["passes"] + F.when(more, 1).otherwise(0)
-    drawn = rows.join(plan, ["mix_source", "mix_slice"]).withColumn("mix_count", count).where("mix_count > 0")
-    drawn = drawn.withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("mix_count").cast("int"))))
-    last = F.col("pass") > held["passes"]
-    order = F.when(last, F.xxhash64(F.lit("last pass"), _block(key, 0))).otherwise(
-        F.xxhash64("pass", _block(key, 0)))
-    return drawn.select(*kept, "pass", order.alias("place"))
+    drawn = (rows.join(plan, [owner, part])
+             .withColumn(times, (held["passes"] + F.when(more, 1).otherwise(0)).cast("int"))
+             .where(F.col(times) > 0)
+             .withColumn(number, F.explode(F.sequence(F.lit(1), F.col(times)))))
+    last = F.col(number) > held["passes"]
+    drawn = drawn.withColumn(order, F.when(last, F.xxhash64(F.lit("last pass"), _block(key, 0)))
+                             .otherwise(F.xxhash64(number, _block(key, 0))))
+    kept = [F.col(c) for c in documents.columns if c not in ("pass", "place")]
+    return drawn.select(*kept, F.col(number).alias("pass"), F.col(order).alias("place"))

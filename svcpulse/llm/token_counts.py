@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 
 import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from svcpulse.llm.workers import Kept
+
 LEAF_CHARS = 1000
 #: Pre-tokens of the byte-level vocabularies: contractions, then runs of letters, numbers and
 #: other signs, each with a space before it, then white space.
@@ -27,14 +28,18 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _CUT = regex.compile(r"(?<=\p{L}) (?=\p{L})")
 
 
-@lru_cache(maxsize=2)
+_ENCODINGS = Kept()
+
+
 def _encoding(ranks: str):
     import tiktoken
 
-    with open(ranks, "rb") as lines:
-        pieces = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("counts", pat_str=PRE_TOKENS, mergeable_ranks=pieces,
-                             special_tokens={})
+    if ranks not in _ENCODINGS:
+        with open(ranks, "rb") as lines:
+            pieces = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        _ENCODINGS[ranks] = tiktoken.Encoding(
+            "counts", pat_str=PRE_TOKENS, mergeable_ranks=pieces, special_tokens={})
+    return _ENCODINGS[ranks]
 
 
 def _cut(text: str) -> list[str]:

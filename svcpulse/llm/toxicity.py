@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svcpulse.llm import words as W
-from svcpulse.llm.language import sample_by_label, text_context
+from svcpulse.llm.language import sample_by_label
+from svcpulse.llm.workers import Shared
 
 FEATURE_BITS = 18
 #: A word's features: the whole word, and its first bytes where it is longer.
@@ -229,7 +230,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, key: str = "do
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
     """struct<score: double, spans: array<struct<start: int, end: int>>> of each whole text."""
-    shared = text_context().broadcast(model)
+    shared = Shared(model)
 
     @F.pandas_udf("score double, spans array<struct<start: int, end: int>>")
     def score(texts: pd.Series) -> pd.DataFrame:

@@ -7,10 +7,11 @@ from two running sums. That keeps hashing free of per-word Python work.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 
+from svcpulse.llm.workers import Kept
+
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2**64)
 #: Texts are joined up to this many bytes before they are hashed together.
@@ -22,19 +23,21 @@ WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NON_LETTERS = np.array([b < 128 and not 97 <= b <= 122 for b in range(256)])
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (BASE, BASE_INVERSE):
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        out.append(np.cumprod(powers))
-    return out[0], out[1]
+_POWERS = Kept()
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse, at least `size` of them."""
-    return _powers(max(SLICE_BYTES * 2, 1 << (size - 1).bit_length()))
+    size = max(SLICE_BYTES * 2, 1 << (size - 1).bit_length())
+    if size not in _POWERS:
+        out = []
+        for base in (BASE, BASE_INVERSE):
+            powers = np.full(size, base, np.uint64)
+            powers[0] = 1
+            out.append(np.cumprod(powers))
+        _POWERS.clear()
+        _POWERS[size] = out[0], out[1]
+    return _POWERS[size]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -190,3 +190,14 @@ def test_pipeline_runs_on_whole_and_empty_tables(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf0001)
     assert docs.count() == 0
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    names = ["mix_slice", "mix_source", "mix_plan", "mix_count", "passes", "whole", "edge", "tokens",
+             "weight", "block"]
+    documents = spark.createDataFrame([(i, "a b", "s") for i in range(9)],
+                                      "doc_id long, text string, source string")
+    documents = documents.select("*", *[F.lit(n).alias(n) for n in names], F.lit(7).alias("pass"))
+    drawn = M.mixed(documents, M.Mix(most_passes=2.0))
+    assert drawn.columns == [*documents.columns, "place"]
+    assert {tuple(r[n] for n in names) for r in drawn.collect()} == {tuple(names)}
