@@ -22,6 +22,7 @@ from svcpulse.functions.clock import ntz_literal
 from svcpulse.operators import aggregates, health, ingest, snapshot, validation
 from svcpulse.session import run_dir, utc_now
 from svcpulse.sources import storage
+from svcpulse.sources.ids import reserve
 from svcpulse.sources.tables import read_table, spread, table_path
 
 # Request kind -> (event type / fact table name, line checker, stored columns).
@@ -98,40 +99,26 @@ def ingest_batch(spark: SparkSession, requests: DataFrame, kind: str, out: str,
                         ingest.receipts(stored, columns, event_type, batch, raw), facts, raw, rej)
 
 
-_ID_RANGE = "after_id long, max_id long"
-
-
 def ingest_requests(spark: SparkSession, requests: DataFrame, current: DataFrame, kind: str,
                     out: str, batch: str | None = None) -> IngestResult:
     """Batch ingest: ids above every stored id, increasing with ``line_id``.
 
     ``batch`` names the batch; by default its lines do, through their ids and a checksum of what
-    they hold, so that other lines with the same ids are another batch. Each batch records the id
-    range it handed out (``out/_id_ranges/<table>/batch=<b>``, one row). A new batch starts above
-    the greatest recorded id and every id of the current table; a batch run again reuses its own
-    range and replaces its own rows.
+    they hold, so that other lines with the same ids are another batch. A caller that names its
+    batches spares that look at every body. The batch reserves its ids in ``out``
+    (see :mod:`svcpulse.sources.ids`); run again, it gets the same ones and replaces its own rows.
     """
-    line = F.xxhash64("line_id", "received_at", "sender", "body")
-    bounds = requests.agg(F.min("line_id"), F.max("line_id"), F.bit_xor(line),
-                          F.count(F.lit(1))).first()
-    first_line, last_line = (bounds[0] or 0), (bounds[1] or 0)
-    table = INGEST_KINDS[kind][1]
-    batch = batch or f"{first_line}-{last_line}-{bounds[3]}-{(bounds[2] or 0) % 2**64:016x}"
-    ranges = os.path.join(out, "_id_ranges", table)
-    mine = os.path.join(ranges, f"batch={batch}")
-    schema = spark.createDataFrame([], _ID_RANGE).schema
-    if storage.exists(spark, os.path.join(mine, "_SUCCESS")):
-        after_id = spark.read.schema(schema).parquet(mine).first()["after_id"]
-    else:
-        after_id = max_id(current)
-        if storage.exists(spark, ranges):
-            recorded = spark.read.schema(schema).parquet(ranges).agg(F.max("max_id"))
-            after_id = max(after_id, _scalar(recorded, 0))
-    result = ingest_batch(spark, spread(requests), kind, out, after_id, first_line, batch)
-    top = after_id + max(last_line - first_line + 1, 0)
-    (spark.createDataFrame([(after_id, top)], _ID_RANGE).coalesce(1)
-     .write.mode("overwrite").parquet(mine))
-    return result
+    bounds = [F.min("line_id"), F.max("line_id")]
+    if batch is None:
+        line = F.xxhash64("line_id", "received_at", "sender", "body")
+        bounds += [F.bit_xor(line), F.count(F.lit(1))]
+    found = requests.agg(*bounds).first()
+    first_line, last_line = (found[0] or 0), (found[1] or 0)
+    if batch is None:
+        batch = f"{first_line}-{last_line}-{found[3]}-{(found[2] or 0) % 2**64:016x}"
+    after_id = reserve(spark, out, INGEST_KINDS[kind][1], batch, last_line - first_line + 1,
+                       max_id(current))
+    return ingest_batch(spark, spread(requests), kind, out, after_id, first_line, batch)
 
 
 def register(spark: SparkSession, requests: DataFrame, current: DataFrame, out: str,
@@ -320,14 +307,14 @@ def ingest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the whole metric request log against the stored metric table."""
     return ingest_requests(spark, read_table(spark, root, "metric_payloads"),
                            read_table(spark, root, "service_metrics"), "metric",
-                           run_dir(spark, "ingest_metrics")).stored
+                           run_dir(spark, "ingest_metrics"), "request-log").stored
 
 
 def ingest_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the whole incident request log against the stored incident table."""
     return ingest_requests(spark, read_table(spark, root, "incident_payloads"),
                            read_table(spark, root, "incidents"), "incident",
-                           run_dir(spark, "ingest_incidents")).stored
+                           run_dir(spark, "ingest_incidents"), "request-log").stored
 
 
 def register_services(spark: SparkSession, root: str) -> DataFrame:
@@ -377,7 +364,7 @@ def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:
     'created', the stored record (id and stored values) and its raw-zone object location."""
     res = ingest_requests(spark, read_table(spark, root, "metric_payloads"),
                           read_table(spark, root, "service_metrics"), "metric",
-                          run_dir(spark, "ingest_receipts"))
+                          run_dir(spark, "ingest_receipts"), "request-log")
     return res.receipts
 
 
@@ -385,7 +372,7 @@ def incident_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the incident request log and return the response for each accepted line."""
     res = ingest_requests(spark, read_table(spark, root, "incident_payloads"),
                           read_table(spark, root, "incidents"), "incident",
-                          run_dir(spark, "incident_receipts"))
+                          run_dir(spark, "incident_receipts"), "request-log")
     return res.receipts.select("line_id", "status", "record.*", "location")
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from svcpulse import schemas
 from svcpulse.functions.clock import ntz_literal
 from svcpulse.operators import health, snapshot, zones
+from svcpulse.operators.numbering import numbered
 from svcpulse.plans import pipelines
 from svcpulse.session import run_dir, utc_now
 from svcpulse.sources import storage
+from svcpulse.sources.ids import reserve
 from svcpulse.sources.tables import read_table, spread, table_path
 from svcpulse.sources.zones import read_ingest_envelopes
 
@@ -181,8 +183,11 @@ def restore_facts(spark: SparkSession, root: str, event_type: str, store: str) -
     # Ids come from the written rows, which no retry deals out anew.
     lost = spark.read.schema(lost.schema).parquet(os.path.join(folder, "lost"))
     copies = lost.select(*columns, F.explode(F.sequence(F.lit(1), F.col("restored"))).alias("copy"))
-    new_id = F.monotonically_increasing_id() + pipelines.max_id(current) + 1
-    (copies.select(new_id.alias("id"), *columns, F.to_date("timestamp").alias("event_date"))
+    count = lost.agg(F.sum("restored")).first()[0] or 0
+    after_id = reserve(spark, store, table, run, count, pipelines.max_id(current))
+    (numbered(copies, "number").select(
+        (F.col("number") + after_id).alias("id"), *columns,
+        F.to_date("timestamp").alias("event_date"))
      .hint("rebalance", "event_date").write.partitionBy("event_date")
      .parquet(os.path.join(table_path(store, table), f"batch={run}")))
     return lost

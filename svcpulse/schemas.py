@@ -89,6 +89,8 @@ TABLES = {
 
 #: Tables that a run replaces as a whole, by a new version.
 REPLACED_TABLES = ("services",)
+#: Tables that only grow, by batches laid out by event date.
+FACT_TABLES = ("service_metrics", "incidents")
 
 METRIC_VALUE_COLUMNS = [
     "service_name", "timestamp", "cpu_usage", "memory_usage",

@@ -1,9 +1,9 @@
 """Request lines from JSON Lines files, in batch or as a stream.
 
-Each line of a file is one request body. ``line_id`` numbers lines in file and line order
-(unique and increasing within a read, with gaps between files), and ``received_at`` is the
-file's modification time, the time the batch of requests was received. ``sender`` is the
-file path. The result has the request-log schema, so every validator and job applies.
+Each line of a file is one request body. ``received_at`` is the file's modification time, the time
+the batch of requests was received, and ``sender`` is the file path. ``line_id`` numbers the lines
+by file time, file path and place in the file. The result has the request-log schema, so every
+validator and job applies.
 """
 
 from __future__ import annotations
@@ -11,57 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from svcpulse.operators.numbering import numbered
 
-def _as_requests(lines: DataFrame, with_ids: bool) -> DataFrame:
+
+def _as_requests(lines: DataFrame) -> DataFrame:
+    """Request lines without ids, with the place in the file that their split begins at."""
     meta = F.col("_metadata")
-    cols = [meta.getField("file_modification_time").cast("timestamp_ntz").alias("received_at"),
-            meta.getField("file_path").alias("sender"), F.col("value").alias("body")]
-    if with_ids:
-        cols.insert(0, F.monotonically_increasing_id().alias("line_id"))
-    return lines.select(*cols)
+    return lines.select(
+        meta["file_modification_time"].cast("timestamp_ntz").alias("received_at"),
+        meta["file_path"].alias("sender"), meta["file_block_start"].alias("split_start"),
+        F.col("value").alias("body"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give lines of request files their ``line_id``, from 1."""
+    return numbered(lines, "line_id", "received_at", "sender", "split_start").drop("split_start")
 
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines request files under ``path`` (nested folders included) as request lines."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    meta = F.col("_metadata")
-    # Splits are read largest first, so lines are put in file order before they get their ids.
-    placed = lines.select("value", meta.alias("_metadata"),
-                          F.monotonically_increasing_id().alias("_line"))
-    return _as_requests(placed.orderBy(
-        meta.getField("file_modification_time"), meta.getField("file_path"),
-        meta.getField("file_block_start"), "_line"), with_ids=True)
+    return number_lines(_as_requests(spark.read.option("recursiveFileLookup", "true").text(path)))
 
 
 def stream_request_lines(spark: SparkSession, path: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """New JSON Lines request files under ``path`` as a stream of request lines.
 
-    Streams cannot number rows, so ``line_id`` is added per micro-batch by
-    :func:`number_batch` inside ``foreachBatch``.
+    Streams cannot number rows, so ingest numbers each micro-batch by :func:`number_lines`.
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _as_requests(reader.text(path), with_ids=False)
-
-
-def in_file_order(lines: DataFrame) -> DataFrame:
-    """Lines of request files by file time, file path and place in the file."""
-    return (lines.withColumn("_line", F.monotonically_increasing_id())
-            .orderBy("received_at", "sender", "_line").drop("_line"))
-
-
-def number_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Give the lines of one micro-batch ids unique across batches.
-
-    An id holds the batch in its top 22 bits, then 14 bits for the partition and 27 for the line
-    in it; a batch beyond that fails instead of repeating ids. Replays of a batch get the same
-    ids as long as the batch reads the same files in the same order."""
-    number = F.monotonically_increasing_id()  # the partition above 33 bits for the line
-    partition, line = F.shiftright(number, 33), number.bitwiseAND(F.lit((1 << 33) - 1))
-    fits = (partition < 1 << 14) & (line < 1 << 27) & F.lit(batch_id < 1 << 22)
-    line_id = F.lit(batch_id << 41) + F.shiftleft(partition, 27) + line
-    return batch.select(F.when(fits, line_id).otherwise(
-        F.raise_error(F.lit("micro-batch too large to number its lines")).cast("long"))
-        .alias("line_id"), *batch.columns)
+    return _as_requests(reader.text(path))

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,6 +33,71 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_whole(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that others see whole or not at all; False if it exists already."""
+    fs, target = _fs(spark, path)
+    target = fs.makeQualified(target)
+    jvm = spark.sparkContext._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_draft-{uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(
+        getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(draft, target, no_options)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if fs.exists(target):
+            return False
+        raise error
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    opened = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(opened, "UTF-8")
+    finally:
+        opened.close()
+
+
+def _entry(log: str, number: int) -> str:
+    return f"{log.rstrip('/')}/{number:012d}"
+
+
+def add_entry(spark: SparkSession, log: str, number: int, text: str) -> bool:
+    """Add an entry to a log of small files numbered from 0; False if the number is taken."""
+    return create_whole(spark, _entry(log, number), text)
+
+
+def last_entry(spark: SparkSession, log: str) -> tuple[int, str | None]:
+    """Number and text of the newest entry of a log, or (-1, None) while it has none.
+
+    Numbers have no gaps, so doubling and halving steps find it without listing the folder.
+    """
+    last, step = -1, 1
+    while exists(spark, _entry(log, last + step)):
+        last, step = last + step, 2 * step
+    while step > 1:
+        step //= 2
+        if exists(spark, _entry(log, last + step)):
+            last += step
+    return last, read_text(spark, _entry(log, last)) if last >= 0 else None
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a glob pattern, in order of name."""
+    fs, p = _fs(spark, pattern)
+    return sorted(found.getPath().toString() for found in fs.globStatus(p) or ())
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
     """Version names of ``table`` that finished writing, in increasing order."""
     fs, p = _fs(spark, table)

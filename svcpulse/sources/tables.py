@@ -1,7 +1,7 @@
 """Table readers.
 
 A table lives at ``<root>/<name>.parquet``: a file, or a folder of part files to which ingest adds
-a folder for each batch. The registry is replaced as a whole; once it has been, its newest version
+a folder for each batch (see :mod:`svcpulse.sources.facts`). The registry is replaced as a whole; once it has been, its newest version
 under ``<root>/services`` is the table. Tables are read with their declared schema, so nothing is
 inferred and only the columns a query uses are scanned.
 """
@@ -9,26 +9,34 @@ inferred and only the columns a query uses are scanned.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from svcpulse import schemas
 from svcpulse.sources import storage
+from svcpulse.sources.facts import read_facts
 
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a whole table under ``root`` with its declared schema."""
-    schema = schemas.TABLES[name]
+def read_table(spark: SparkSession, root: str, name: str, since: date | None = None,
+               until: date | None = None) -> DataFrame:
+    """Scan a table under ``root`` with its declared schema.
+
+    For the fact tables, ``since`` and ``until`` limit the days of ``timestamp``; in tables that
+    ingest wrote, only those days' files are opened.
+    """
+    schema, path = schemas.TABLES[name], table_path(root, name)
     if name in schemas.REPLACED_TABLES:
         newest = storage.read_latest(spark, os.path.join(root, name), schema)
         if newest is not None:
             return newest
-    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
-            .parquet(table_path(root, name)))
+    if name in schemas.FACT_TABLES:
+        return read_facts(spark, path, schema, since, until)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,

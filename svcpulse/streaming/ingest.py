@@ -1,14 +1,15 @@
 """Continuous ingest and registry upsert from request logs read as streams.
 
 Each micro-batch runs the batch job over its lines inside ``foreachBatch``. Outputs are
-folders named by the batch id and written with overwrite, so a micro-batch replayed after a
-failure replaces its own output and never adds to it, while repeated bodies on different
-lines are still stored separately. Ids come from a base saved once, when the stream first
-runs: the greatest stored id then, and the first line id seen.
+folders named by the stream and the batch id, and written with overwrite, so a micro-batch
+replayed after a failure replaces its own output and never adds to it, while repeated bodies on
+different lines are still stored separately. Each micro-batch reserves its row ids from the sequence that
+batch ingest and recovery use too, so all of them may write to one folder.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,24 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 from svcpulse import schemas
 from svcpulse.plans import pipelines
 from svcpulse.sources import storage
-from svcpulse.sources.payloads import in_file_order, number_batch
+from svcpulse.sources.facts import read_facts
+from svcpulse.sources.ids import reserve
+from svcpulse.sources.payloads import number_lines
 from svcpulse.sources.tables import spread, table_path
 from svcpulse.streaming.summaries import DEFAULT_TRIGGER
 
-_ID_BASE = "after_id long, first_line long"
 
-
-def _id_base(spark: SparkSession, out: str, current: DataFrame, batch: DataFrame) -> tuple:
-    """The saved id base, saving it from this batch when the stream runs for the first time."""
-    table = os.path.join(out, "_id_base")
-    saved = storage.read_latest(spark, table, spark.createDataFrame([], _ID_BASE).schema)
-    if saved is None:
-        first_line = pipelines._scalar(batch.agg(F.min("line_id")), 0)
-        base = spark.createDataFrame([(pipelines.max_id(current), first_line)], _ID_BASE)
-        storage.write_version(base.coalesce(1), table, storage.version_name(0))
-        saved = storage.read_latest(spark, table, base.schema)
-    row = saved.first()
-    return row["after_id"], row["first_line"]
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint, across restarts."""
+    return json.loads(storage.read_text(spark, os.path.join(checkpoint, "metadata")))["id"]
 
 
 def start_ingest_stream(spark: SparkSession, requests: DataFrame, current: DataFrame,
@@ -43,17 +36,28 @@ def start_ingest_stream(spark: SparkSession, requests: DataFrame, current: DataF
                         trigger: dict | None = None) -> StreamingQuery:
     """Validate, store, archive and quarantine request lines continuously.
 
-    Writes the same folders as :func:`pipelines.ingest_batch`, one ``batch=<id>`` folder per
-    micro-batch. Lines read from request files have no ids yet; they are numbered in file order.
+    Writes the same folders as :func:`pipelines.ingest_batch`, one for each micro-batch. ``current``
+    is the stored table; new ids lie above those it holds when the stream starts. Lines read from
+    request files get their row ids as line ids.
     """
+    started = {}
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        if "line_id" not in batch.columns:
-            batch = number_batch(in_file_order(batch), batch_id)
-        after_id, first_line = _id_base(spark, out, current, batch)
-        pipelines.ingest_batch(spark, spread(batch), kind, out, after_id, first_line,
-                               storage.version_name(batch_id))
+        if not started:
+            started.update(name=stream_name(spark, checkpoint), above=pipelines.max_id(current))
+        name = f"{started['name']}-{storage.version_name(batch_id)}"
+        from_files = "line_id" not in batch.columns
+        if from_files:
+            batch = number_lines(batch)
+        first, last = batch.agg(F.min("line_id"), F.max("line_id")).first()
+        after_id = reserve(spark, out, pipelines.INGEST_KINDS[kind][1], name, last - first + 1,
+                           started["above"])
+        if from_files:
+            batch = batch.withColumn("line_id", F.col("line_id") + after_id)
+            first += after_id
+        pipelines.ingest_batch(spark, spread(batch), kind, out, after_id, first, name)
 
     return (requests.writeStream.foreachBatch(per_batch)
             .option("checkpointLocation", checkpoint)
@@ -61,13 +65,11 @@ def start_ingest_stream(spark: SparkSession, requests: DataFrame, current: DataF
 
 
 def stored_rows(spark: SparkSession, out: str, kind: str) -> DataFrame:
-    """Every row the ingest stream has stored so far."""
+    """Every row that ingest has stored so far, with the line it came from."""
     _, table, _, columns = pipelines.INGEST_KINDS[kind]
-    path = table_path(out, table)
-    schema = schemas.stored_facts(table)
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema).select("line_id", "id", *columns)
-    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    path, schema = table_path(out, table), schemas.stored_facts(table)
+    rows = (read_facts(spark, path, schema) if storage.exists(spark, path)
+            else spark.createDataFrame([], schema))
     return rows.where("line_id is not null").select("line_id", "id", *columns)
 
 

@@ -68,9 +68,7 @@ def test_line_ids_follow_files_and_never_repeat(spark, tmp_root):
         os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
     read = payloads.read_request_lines(spark, tmp_root).orderBy("line_id").collect()
     assert [r.body for r in read] == sorted(r.body for r in read)
-    batch = spark.range(0, 8, 1, 4)
-    ids = [r.line_id for b in range(3) for r in payloads.number_batch(batch, b).collect()]
-    assert len(set(ids)) == 24 and ids == sorted(ids)
+    assert [r.line_id for r in read] == list(range(1, 5003))
 
 
 def test_newest_version_is_found_without_opening_the_old(spark, tmp_root, monkeypatch):
