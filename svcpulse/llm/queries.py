@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from svcpulse.llm.decontamination import find_leaks
 from svcpulse.llm.html_text import main_text
+from svcpulse.llm.infilling import infilled, restored
 from svcpulse.llm.language import predicted_language, train_language_model
 from svcpulse.llm.mixing import Mix, mixed
 from svcpulse.llm.near_duplicates import near_duplicates
@@ -91,3 +92,18 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text(read(spark, root, "pages"))
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its cuts, and digests of the example and of
+    the text restored from it."""
+    rows = read(spark, root, "documents").select("doc_id", infilled(
+        F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    return rows.select(
+        "doc_id", "n", "form", F.col("low").alias("prefix_chars"),
+        (F.col("high") - F.col("low")).alias("middle_chars"), digest(F.col("output")).alias("output_sha256"),
+        digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
