@@ -13,6 +13,7 @@ from svcpulse.llm.decontamination import find_leaks
 from svcpulse.llm.html_text import main_text
 from svcpulse.llm.infilling import infilled, restored
 from svcpulse.llm.language import predicted_language, train_language_model
+from svcpulse.llm.manifest import folded, leaf_digest, proof_digest, with_proofs
 from svcpulse.llm.mixing import Mix, mixed
 from svcpulse.llm.near_duplicates import near_duplicates
 from svcpulse.llm.nearest import nearest
@@ -107,3 +108,22 @@ def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n", "form", F.col("low").alias("prefix_chars"),
         (F.col("high") - F.col("low")).alias("middle_chars"), digest(F.col("output")).alias("output_sha256"),
         digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digests and inclusion proofs of every document, and what its proof says after tampering:
+    one document in three has its capitals made small."""
+    documents = read(spark, root, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    small = F.translate("text", capitals, capitals.lower())
+    rows = documents.select(
+        "doc_id", "lang", leaf_digest(*fields, F.col("text")).alias("digest"),
+        F.when(fold("doc_id", 3) == 0, leaf_digest(*fields, small)).alias("tampered"))
+    proven = with_proofs(rows, "lang", "doc_id").withColumn(
+        "folded", folded(F.coalesce("tampered", "digest"), F.col("path")))
+    shown = {"leaf": "digest", "subroot": "subroot", "root": "root"}
+    return proven.select(
+        "doc_id", *[F.lower(F.hex(held)).alias(name) for name, held in shown.items()],
+        proof_digest(F.col("path")).alias("proof_sha256"),
+        F.lower(F.hex("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
