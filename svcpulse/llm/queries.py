@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svcpulse.llm.decontamination import find_leaks
+from svcpulse.llm.fluency import fluency, train_fluency
 from svcpulse.llm.html_text import main_text
 from svcpulse.llm.infilling import infilled, restored
 from svcpulse.llm.language import predicted_language, train_language_model
@@ -127,3 +128,12 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[F.lower(F.hex(held)).alias(name) for name, held in shown.items()],
         proof_digest(F.col("path")).alias("proof_sha256"),
         F.lower(F.hex("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def document_fluency(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model that learned from nine folds of ten."""
+    documents = read(spark, root, "documents")
+    learned = train_fluency(documents.where(fold("doc_id", 10) != 0))
+    scored = fluency(documents, learned)
+    held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, *scored.columns[1:])
