@@ -1,20 +1,20 @@
 """Benchmark passages in documents, found by edit distance over words.
 
 Words are lower-cased runs of letters. An item matches where a document has a passage within 15 %
-of the item's words in edits, at most one edit less than it has runs of five words.
+of the item's words in edits.
 
-Item-sized windows of a document and the items themselves take random walks that turn edits into
-substitutions: at each step a random bit of the current word decides whether to move on. Windows
-whose walk shows an item's words at sampled steps, in any of several repetitions, become
-candidates, and an exact edit distance confirms them. Only windows around a run of five words
-that the item also has are walked: with so few edits, every match keeps one such run.
+Windows of documents and of the items take random walks that turn edits into substitutions: at each
+step a random bit of the current word decides whether to move on. Two windows meet if a walk shows
+the same words at its sampled steps, in any of several repetitions. One more walk always moves on and
+samples all its steps: it finds every match that keeps five words in a row, which all matches do whose
+edits are fewer than their runs of five words. What meets is sifted by the words it shares with the
+item and confirmed by an exact, bit-parallel edit distance over the item-sized passage.
 
 Items of fewer than five words would match ordinary text and take no part, nor do null texts.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,133 +26,171 @@ from svcpulse.llm import words as W
 from svcpulse.llm.workers import Shared
 
 RUN_WORDS = 5
+FEWEST_WORDS = 5
 MOST_EDITS = 0.15
-#: Sampled steps of a walk, and walks: a match with a tenth of its words edited is found with a
-#: probability above 0.99.
-SAMPLED, WALKS = 2, 24
+#: Steps of each random walk whose words make up a key. Further walks are for short items only, in
+#: which an edit leaves few words in a row.
+SAMPLED = ((0, 3, 6, 9), (1, 3, 5, 8), (0, 2, 5, 8), (0, 1, 6, 7))
+SAMPLED_SHORT = ((0, 2, 4), (0, 1, 3))
+SHORT_WORDS = 13
 #: Items are looked for in rounds of this many, or of this many bytes of text if that is less. This
 #: bounds what is broadcast.
 ITEMS_AT_ONCE, BYTES_AT_ONCE = 50_000, 1 << 26
 
 
 def _word_slices(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First text, word hashes, and where each text's words begin, per slice of texts."""
+    """First text, word hashes, and where each text's words begin, per slice of texts.
+
+    Each text's words are followed by a blank, 0, which no walk leaves.
+    """
     for first, raw, offsets in W.joined((t or "").lower().encode("utf-8", "replace")
                                         for t in texts):
         start, end = W.word_bounds(raw, W.NON_LETTERS)
-        yield first, W.hash_words(raw, start, end), np.searchsorted(start, offsets)
-
-
-def _runs(words: np.ndarray) -> np.ndarray:
-    out = np.zeros(max(0, len(words) - RUN_WORDS + 1), np.uint64)
+        edges = np.searchsorted(start, offsets)
+        number = np.arange(len(edges))
+        words = np.zeros(len(start) + len(edges) - 1, np.uint64)
+        blank = np.zeros(len(words), bool)
+        blank[edges[1:] + number[:-1]] = True
+        words[~blank] = W.hash_words(raw, start, end)
+        yield first, words, edges + number
+
+
+def walk_keys(words: np.ndarray, short: bool = True) -> Iterator[np.ndarray]:
+    """The key of the window at each word, for the walk that always moves and the random ones.
+
+    A walk that hardly moved says nothing; its key is 0. `short` adds the walks for short items.
+    """
+    size = len(words)
+    runs = np.zeros(size, np.uint64)
+    padded = np.append(words, np.zeros(RUN_WORDS, np.uint64))
     for place in range(RUN_WORDS):
-        out = out * np.uint64(W.BASE) + words[place : place + len(out)]
-    return W.mix(out)
-
-
-def fewest_edits(item: list, passage: list, most: int) -> int:
-    """Edits between an item and the nearest part of a passage, or most + 1 if it takes more."""
-    row = list(range(len(item) + 1))
-    best = row[-1]
-    for word in passage:
-        corner, row[0] = row[0], 0
-        for place, wanted in enumerate(item, 1):
-            corner, row[place] = row[place], min(row[place] + 1, row[place - 1] + 1,
-                                                 corner + (word != wanted))
-        best = min(best, row[-1])
-    return min(best, most + 1)
+        runs = runs * np.uint64(W.BASE) + padded[place : place + size]
+    yield W.mix(runs)
+    for number, sampled in enumerate(SAMPLED + SAMPLED_SHORT if short else SAMPLED, 1):
+        bits = W.mix(words ^ np.uint64(number * 0x2545F4914F6CDD1D)).astype(np.uint16)
+        bits[words == 0] = 0
+        at, key = np.arange(size, dtype=np.int32), np.full(size, number, np.uint64)
+        for step in range(sampled[-1] + 1):
+            if step in sampled:
+                key = key * np.uint64(W.BASE) + np.take(words, at, mode="clip")
+            if step < sampled[-1]:
+                at += ((np.take(bits, at, mode="clip") >> np.uint16(step)) & np.uint16(1)).astype(np.int32)
+        moved = at - np.arange(size, dtype=np.int32)
+        yield np.where(moved >= len(sampled) - 1, W.mix(key), np.uint64(0))
+
+
+class Item:
+    """An item's words as bit masks of their places, for the edit distance."""
+
+    def __init__(self, key: int, words: np.ndarray):
+        self.key, self.words, self.size = key, words, len(words)
+        self.most = int(MOST_EDITS * len(words))
+        self.places: dict[int, int] = {}
+
+    def fewest_edits(self, passage: list[int]) -> tuple[int, int]:
+        """Edits between the item and the nearest part of a passage, and where that part ends."""
+        if not self.places:
+            for place, word in enumerate(self.words.tolist()):
+                self.places[word] = self.places.get(word, 0) | 1 << place
+        full, last = (1 << self.size) - 1, 1 << (self.size - 1)
+        rises, falls, distance = full, 0, self.size
+        best = distance, 0
+        for end, word in enumerate(passage, 1):
+            same = self.places.get(word, 0)
+            crossing = (((same & rises) + rises) ^ rises) | same
+            up, down = falls | (full & ~(crossing | rises)), rises & crossing
+            distance += bool(up & last) - bool(down & last)
+            if distance < best[0]:
+                best = distance, end
+            up, down, held = up << 1, down << 1, same | falls
+            rises, falls = (down | ~(held | up)) & full, up & held & full
+        return best
 
 
 class BenchmarkIndex:
-    """Items by their runs of words and by the sampled steps of their walks."""
+    """Items by the keys of the walks from each of their words."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        random = np.random.default_rng(7)
-        self.items: list[tuple[int, np.ndarray, int]] = []
-        self.walks: dict[int, np.ndarray] = {}
-        for (item, _), words in zip(items, self._words([text for _, text in items])):
-            if len(words) >= RUN_WORDS:
-                most = min(int(MOST_EDITS * len(words)), len(words) // RUN_WORDS - 1)
-                self.items.append((item, words, most))
-        self.salts = random.integers(0, 2**63, (WALKS, 4096), np.uint64)
-        self.sampled = np.sort(random.random((WALKS, SAMPLED)), axis=1)
-        runs, owner, place = [np.zeros(0, np.uint64)], [], []
-        self.keys: dict[tuple[int, int, int], set[int]] = defaultdict(set)
-        for number, (_, words, _) in enumerate(self.items):
-            found = _runs(words)
-            runs.append(found)
-            owner += [number] * len(found)
-            place += range(len(found))
-            for walk, key in enumerate(self.walk(words, np.zeros(1, np.int64), len(words))[:, 0]):
-                self.keys[len(words), walk, int(key)].add(number)
-        runs = np.concatenate(runs)
-        order = np.argsort(runs, kind="stable")
-        self.runs = runs[order]
-        self.owner = np.array(owner, np.int64)[order]
-        self.place = np.array(place, np.int64)[order]
-        self.slots = np.zeros(1 << 18, bool)
-        self.slots[(self.runs >> np.uint64(46)).astype(np.int64)] = True
-
-    @staticmethod
-    def _words(texts: list[str]) -> Iterator[np.ndarray]:
-        for _, words, edges in _word_slices(texts):
-            yield from (words[a:b] for a, b in zip(edges, edges[1:]))
-
-    def walk(self, words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-        """Keys by walk and window, for windows of `size` words. Past its end a window is blank."""
-        keys = np.zeros((WALKS, len(starts)), np.uint64)
-        moved = np.zeros((WALKS, len(starts)), np.int64)
-        padded = np.append(words, np.uint64(0))
-        steps = np.minimum((self.sampled * 1.5 * size).astype(int), self.salts.shape[1] - 1)
-        for step in range(int(steps.max()) + 1):
-            at = np.where(moved < size, np.minimum(starts + moved, len(words)), len(words))
-            current = padded[at]
-            for column in steps.T:
-                shown = column == step
-                if shown.any():
-                    keys[shown] = W.mix(keys[shown] * np.uint64(W.BASE) + current[shown])
-            moved += (W.mix(current ^ self.salts[:, step, None]) & np.uint64(1)).astype(np.int64)
-        return keys
+        self.items: list[Item] = []
+        found: list[tuple[np.ndarray, ...]] = []
+        for first, words, edges in _word_slices([text for _, text in items]):
+            keys = list(walk_keys(words))
+            for number, (low, high) in enumerate(zip(edges, edges[1:] - 1), first):
+                if high - low >= FEWEST_WORDS:
+                    place = np.arange(high - low)
+                    owner = np.full(high - low, len(self.items))
+                    runs = high - low - RUN_WORDS + 1
+                    found.append((keys[0][low : low + runs], owner[:runs], place[:runs]))
+                    walks = keys[1:] if high - low < SHORT_WORDS else keys[1 : 1 + len(SAMPLED)]
+                    found += [(walk[low:high], owner, place) for walk in walks]
+                    self.items.append(Item(items[number][0], words[low:high].copy()))
+        keys, owner, place = (np.concatenate(side) for side in zip(*found)) if found else (
+            np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        order = np.lexsort((place, owner, keys))
+        order = order[keys[order] != 0]
+        self.keys, self.owner, self.place = keys[order], owner[order], place[order]
+        bits = min(26, max(16, int(16 * len(keys)).bit_length()))
+        self.shift = np.uint64(64 - bits)
+        self.slots = np.zeros(1 << bits, bool)
+        self.slots[(self.keys >> self.shift).astype(np.int64)] = True
+        self.sizes = np.array([item.size for item in self.items], np.int64)
+        self.most = np.array([item.most for item in self.items], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.short = bool(len(self.sizes)) and bool(self.sizes.min() < SHORT_WORDS)
+        self.words = np.concatenate([item.words for item in self.items]) if found else keys
+
+    def _meetings(self, words: np.ndarray) -> np.ndarray:
+        """Different (item, start) that some walk suggests: rows of two columns."""
+        out, span = [np.zeros(0, np.int64)], 4 * len(words) + 4 * int(self.sizes.max(initial=1))
+        for keys in walk_keys(words, self.short):
+            hit = np.flatnonzero(self.slots[(keys >> self.shift).astype(np.int64)])
+            low, high = (np.searchsorted(self.keys, keys[hit], side) for side in ("left", "right"))
+            times = high - low
+            entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+            out.append(self.owner[entry] * span + np.repeat(hit, times) - self.place[entry] + span // 2)
+        item, start = np.divmod(np.unique(np.concatenate(out)), span)
+        return np.stack([item, start - span // 2], axis=1)
+
+    def _sifted(self, words: np.ndarray, met: np.ndarray) -> np.ndarray:
+        """Meetings whose passage has all words of the item but as many as may be edited."""
+        _, rank = np.unique(np.concatenate((self.words, words)), return_inverse=True)
+        known, held = rank[: len(self.words)], rank[len(self.words) :]
+        span = len(words) + 1
+        placed = np.sort(held * span + np.arange(len(words)))
+        placed = np.append(placed, np.iinfo(np.int64).max)
+        kept = []
+        for part in np.array_split(met, len(met) // 4096 + 1):
+            item, start = part.T
+            size, most = self.sizes[item], self.most[item]
+            each = np.repeat(np.arange(len(part)), size)
+            word = known[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                         + self.starts[item][each]]
+            low, high = np.maximum(start - most, 0), np.minimum(start + size + most, len(words))
+            found = placed[np.searchsorted(placed, word * span + low[each])] < word * span + high[each]
+            kept.append(part[np.bincount(each, found, len(part)) >= size - most])
+        return np.concatenate(kept)
 
     def leaks(self, words: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, item id, first word of the passage, edits) of each match, best per item."""
-        runs = _runs(words)
-        hit = np.flatnonzero(self.slots[(runs >> np.uint64(46)).astype(np.int64)])
-        low, high = (np.searchsorted(self.runs, runs[hit], side) for side in ("left", "right"))
-        text = np.searchsorted(edges, hit, "right") - 1
-        wanted: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for at, row, a, b in zip(hit[high > low].tolist(), text[high > low].tolist(),
-                                 low[high > low].tolist(), high[high > low].tolist()):
-            for entry in range(a, b):
-                wanted[row, int(self.owner[entry])].add(at - int(self.place[entry]))
-        for (row, number), starts in wanted.items():
-            item, known, most = self.items[number]
-            begin, stop = int(edges[row]), int(edges[row + 1])
-            near = sorted({s + d for s in starts for d in range(-most, most + 1)
-                           if begin <= s + d < stop})
-            if not near:
+        met = self._meetings(words)
+        if not len(met):
+            return
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        past = None
+        for number, start in self._sifted(words, met).tolist():
+            item = self.items[number]
+            # Starts that one passage covers are looked at once.
+            if past and past[0] == number and start <= past[1] + item.most // 2:
                 continue
-            keys = self.walk(words[:stop], np.array(near), len(known))
-            found = [start for column, start in enumerate(near)
-                     if any(number in self.keys.get((len(known), w, int(keys[w, column])), ())
-                            for w in range(WALKS))]
-            best = None
-            for start in self._apart(found, most):
-                passage = words[max(begin, start - most) : min(stop, start + len(known) + 2 * most)]
-                edits = fewest_edits(known.tolist(), passage.tolist(), most)
-                if edits <= most and (best is None or edits < best[1]):
-                    best = start - begin, edits
-            if best:
-                yield row, item, *best
-
-    @staticmethod
-    def _apart(starts: list[int], most: int) -> Iterator[int]:
-        """Of starts that one passage covers, the first."""
-        last = None
-        for start in starts:
-            if last is None or start > last + most:
-                yield start
-                last = start
+            past = number, start
+            row = int(np.searchsorted(edges, min(max(start, 0) + item.size // 2, len(words) - 1), "right")) - 1
+            low = max(int(edges[row]), start - 2 * item.most)
+            high = min(int(edges[row + 1]) - 1, start + item.size + 2 * item.most)
+            edits, end = item.fewest_edits(words[low:high].tolist())
+            if edits <= item.most and (edits, low) < best.get((row, number), (item.size, 0)):
+                best[row, number] = edits, max(low, low + end - item.size) - int(edges[row])
+        for (row, number), (edits, start) in best.items():
+            yield row, self.items[number].key, start, edits
 
 
 def _found(index: BenchmarkIndex, texts: list[str | None]) -> list[list[dict]]:

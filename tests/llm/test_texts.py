@@ -69,6 +69,53 @@ def test_leaks_with_edits_are_found(texts, spark):
     assert C.drop_leaking(texts(documents), benchmark.limit(0)).count() == len(documents)
 
 
+def edited(chance, words, count, fresh):
+    words = list(words)
+    for _ in range(count):
+        at = chance.randrange(len(words))
+        words[at : at + chance.randrange(2)] = [fresh()] if chance.random() < 0.6 else []
+    return words
+
+
+def fewest_edits(item, text):
+    """Edits between an item and the nearest part of a text, by the whole table."""
+    row = list(range(len(item) + 1))
+    best = row[-1]
+    for word in text:
+        new = [0]
+        for place, wanted in enumerate(item, 1):
+            new.append(min(row[place] + 1, new[-1] + 1, row[place - 1] + (word != wanted)))
+        row, best = new, min(best, new[-1])
+    return best
+
+
+def test_leaks_equal_a_comparison_of_everything():
+    chance = random.Random(11)
+    names = ["".join(chance.choices("abcdefghij", k=chance.randrange(2, 7))) for _ in range(500)]
+
+    def fresh():
+        return names[int(500 * chance.random() ** 2)]
+
+    phrase = "which of these is right about".split()
+    items, documents = [], []
+    for number in range(240):
+        size = (5, 7, 8, 12, 20, 40, 90, 300)[number % 8]
+        item = [*(phrase if number % 3 == 0 and size > 9 else []), *(fresh() for _ in range(size))]
+        items.append((number, " ".join(item)))
+        held = edited(chance, item, int(0.15 * size) if number % 2 else chance.randrange(size), fresh)
+        documents.append([fresh() for _ in range(30)] + phrase + held + [fresh() for _ in range(30)])
+    found = C._found(C.BenchmarkIndex(items), [" ".join(d) for d in documents])
+    hits = wanted = 0
+    for (number, item), document, leaks in zip(items, documents, found):
+        item = item.split()
+        edits = fewest_edits(item, document)
+        mine = [leak["edits"] for leak in leaks if leak["item_id"] == number]
+        assert all(e == edits for e in mine) or edits < min(mine) <= int(0.15 * len(item))
+        wanted += edits <= int(0.15 * len(item))
+        hits += bool(mine) and edits <= int(0.15 * len(item))
+    assert wanted > 100 and hits >= 0.99 * wanted
+
+
 def test_long_items_are_looked_for_in_several_rounds(texts, spark, monkeypatch):
     monkeypatch.setattr(C, "BYTES_AT_ONCE", 60)
     items = [(1, "one two three four five six"), (2, "red green blue black white grey"),
