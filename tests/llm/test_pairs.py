@@ -134,4 +134,5 @@ def test_nearest_equals_brute_force(spark, monkeypatch, large):
         assert sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == query) == [
             (n, i, -s) for n, (s, i) in enumerate(scores, 1)]
     assert len(found) == 15 * sum(i % 20 == 0 for i in whole)
+    assert large or all(r.vectors_read < 100 for r in found)
     assert N.nearest(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
