@@ -24,10 +24,9 @@ from svcpulse.llm import words as W
 from svcpulse.llm.workers import Shared
 
 UNDETERMINED = "und"
-#: Longer words are scored in runs of this many bytes, so that probabilities stay above zero.
+#: Longer words are scored one by one, with sums rescaled on the way so that they stay above zero.
+#: For fitting, which uses a sample, they are cut into runs of about this many bytes.
 LONGEST_WORD = 40
-#: Longer pieces of the vocabulary are left out; they hold rules and runs of spaces.
-LONGEST_PIECE = 14
 _WORD_START = "▁"
 _SLOT_BITS = 17
 
@@ -59,9 +58,10 @@ class PieceTable:
         for piece in pieces:
             opens = piece.startswith(_WORD_START)
             body = piece.removeprefix(_WORD_START).lower().encode()
-            if body and _WORD_START.encode() not in body and len(body) <= LONGEST_PIECE:
+            if _WORD_START.encode() not in body and any(map(str.isalpha, body.decode())):
                 known.setdefault((opens, body), len(known) + 1)
         self.size = len(known) + 1
+        self.lengths = sorted({len(body) for _, body in known}, reverse=True)
         self.layers = {opens: self._layers({b: i for (o, b), i in known.items() if o == opens})
                        for opens in (False, True)}
         self.taken = {opens: layers[0][0] != 0 for opens, layers in self.layers.items()}
@@ -101,7 +101,7 @@ def _lattice(ranges: W.RangeHash, start: np.ndarray, length: int, table: PieceTa
              ) -> Iterator[tuple[int, int, np.ndarray]]:
     """(from, to, piece rows) of every arc of equally long words, by rising end."""
     for to in range(1, length + 1):
-        for begin in range(max(0, to - LONGEST_PIECE), to):
+        for begin in [to - size for size in table.lengths if size <= to]:
             hashes = ranges(start + begin, start + to)
             rows = table.rows(hashes, False)
             if not begin:
@@ -125,6 +125,10 @@ def word_log_probabilities(raw: np.ndarray, start: np.ndarray, end: np.ndarray,
     out = np.zeros((len(start), probability.shape[1]))
     ranges = W.RangeHash(raw)
     for length, part in _by_length(start, end):
+        if length > LONGEST_WORD:
+            for word in part:
+                out[word] = _long_word(ranges, start[word], length, table, probability)
+            continue
         forward = np.zeros((length + 1, len(part), probability.shape[1]))
         forward[0] = 1
         for begin, to, rows in _lattice(ranges, start[part], length, table):
@@ -135,6 +139,30 @@ def word_log_probabilities(raw: np.ndarray, start: np.ndarray, end: np.ndarray,
     return out
 
 
+def _long_word(ranges: W.RangeHash, start: int, length: int, table: PieceTable,
+               probability: np.ndarray) -> np.ndarray:
+    """The same for one word of any length."""
+    sizes = np.array(table.lengths)
+    rows = np.zeros((length + 1, len(sizes)), np.int32)
+    for column, size in enumerate(sizes):
+        begin = start + np.arange(max(0, length - size + 1))
+        rows[size : size + len(begin), column] = table.rows(ranges(begin, begin + size), False)
+        if len(begin):
+            opening = table.rows(ranges(begin[:1], begin[:1] + size), True)[0]
+            rows[size, column] = opening or rows[size, column]
+    window = int(sizes.max())
+    forward = np.zeros((window + length + 1, probability.shape[1]))  # begins with empty places
+    forward[window], log = 1, np.zeros(probability.shape[1])
+    for to in range(1, length + 1):
+        forward[window + to] = (forward[window + to - sizes] * probability[rows[to]]).sum(axis=0)
+        if to % 16 == 0:
+            held = forward[to : window + to + 1]
+            largest = held.max(axis=0)
+            held /= largest
+            log += np.log(largest)
+    return log + np.log(forward[-1])
+
+
 def _arcs(raw: np.ndarray, start: np.ndarray, end: np.ndarray, table: PieceTable
           ) -> list[tuple[int, np.ndarray, list]]:
     """Per word length: the words, and the pieces found between each two places of them."""
@@ -164,15 +192,22 @@ def _expected_pieces(lattices: list, counts: np.ndarray, probability: np.ndarray
     return expected
 
 
-def _cut_words(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, ...]]:
-    """Per slice of texts: first text, buffer, word starts and ends, each word's text."""
+def _cut_words(texts: list[bytes], longest: int | None = None
+               ) -> Iterator[tuple[int, np.ndarray, np.ndarray, ...]]:
+    """Per slice of texts: first text, buffer, word starts and ends, each word's text.
+
+    Words longer than `longest` bytes are cut between characters.
+    """
     for first, raw, offsets in W.joined(texts):
         start, end = W.word_bounds(raw, W.NON_LETTERS)
-        runs = np.maximum(1, -(-(end - start) // LONGEST_WORD))
+        runs = np.maximum(1, -(-(end - start) // longest)) if longest else np.ones(1, np.int64)
         if len(runs) and runs.max() > 1:
             step = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-            low = np.repeat(start, runs) + step * LONGEST_WORD
-            start, end = low, np.minimum(low + LONGEST_WORD, np.repeat(end, runs))
+            low = np.repeat(start, runs) + step * longest
+            for _ in range(3):  # no character has more than three further bytes
+                low = low - ((raw[low] & 0xC0 == 0x80) & (step > 0))
+            last = np.append(step[1:] == 0, True)
+            start, end = low, np.where(last, np.repeat(end, runs), np.append(low[1:], 0))
         text = np.searchsorted(offsets, start, "right") - 1
         yield first, raw, start, end, text, len(offsets) - 1
 
@@ -247,7 +282,7 @@ def fit_language_model(samples: list[tuple[str, str]], pieces: list[str], rounds
     place = np.array([languages.index(language) for _, language in samples], np.int64)
     kept: dict[bytes, np.ndarray] = {}
     for first, raw, start, end, text, _ in _cut_words(
-            [t.lower().encode("utf-8", "replace") for t, _ in samples]):
+            [t.lower().encode("utf-8", "replace") for t, _ in samples], LONGEST_WORD):
         if not len(start):
             continue
         _, distinct, which = _distinct(raw, start, end)

@@ -1,7 +1,9 @@
 """Token counts that follow edits without encoding whole documents again.
 
 A text is cut into leaves of about a thousand characters at places where the tokenizer's
-pre-tokens always end: before a space between two letters. A segment tree holds the leaves'
+pre-tokens always end, whatever stands further away: before white space, and between letters, numbers
+and other signs. Only a single longer run, such as a number of a thousand digits, makes a longer leaf,
+as its tokens depend on all of it. A segment tree holds the leaves'
 token counts and their sums. An edit encodes only the leaves it touches, and a neighbour where it
 comes within a character of a cut; sums are updated on the way to the root.
 
@@ -25,7 +27,9 @@ LEAF_CHARS = 1000
 #: Pre-tokens of the byte-level vocabularies: contractions, then runs of letters, numbers and
 #: other signs, each with a space before it, then white space.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CUT = regex.compile(r"(?<=\p{L}) (?=\p{L})")
+#: Not between an apostrophe and a letter, which may belong together.
+_CUT = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])"
+                     r"|(?<=[^\s\p{L}\p{N}'])(?=[\p{L}\p{N}])")
 
 
 _ENCODINGS = Kept()

@@ -2,14 +2,18 @@
 
 All texts, labels and edits here are made up for the tests."""
 
+import math
 import random
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from svcpulse.llm import decontamination as C
 from svcpulse.llm import html_text as H
+from svcpulse.llm import language as L
 from svcpulse.llm import mixing as M
 from svcpulse.llm import queries as Q
 from svcpulse.llm import sharding as S
@@ -35,6 +39,34 @@ def test_languages_of_odd_texts(texts):
     assert none.predict(["a text"])[0] == ["und"]
 
 
+def test_word_probabilities_equal_a_sum_over_all_segmentations():
+    pieces = ["▁the", "he", "th", "internationalization", "▁inter", "é", "воскресенье"]
+    table = L.PieceTable(pieces)
+    chance = np.random.default_rng(3)
+    probability = chance.random((table.size, 2)) / 50
+    probability[0] = 0
+    words = ["the", "he", "thethe", "internationalization", "воскресенье" * 9, "xhe" * 30, "é"]
+    raw, offsets = L.W.join([w.encode() for w in words])
+    start, end = offsets[:-1], offsets[1:] - 1
+    found = L.word_log_probabilities(raw, start, end, table, probability)
+    rows = {(opens, body): int(table.rows(L.W.RangeHash(np.frombuffer(body, np.uint8))(
+        np.array([0]), np.array([len(body)])), opens)[0])
+        for opens in (False, True) for body in {p.strip("▁").encode() for p in pieces}
+        | {bytes([b]) for w in words for b in w.encode()}}
+    for word, logs in zip(words, found):
+        word = word.encode()
+        sums = [[Fraction(1), Fraction(1)]]
+        for to in range(1, len(word) + 1):
+            sums.append([Fraction(0), Fraction(0)])
+            for begin in range(to):
+                row = (rows.get((True, word[:to]), 0) if not begin else 0) or rows.get(
+                    (False, word[begin:to]), 0)
+                for language in (0, 1):
+                    sums[to][language] += sums[begin][language] * Fraction(probability[row, language])
+        exact = [math.log(s.numerator) - math.log(s.denominator) for s in sums[-1]]
+        assert np.allclose(logs, exact)
+
+
 def test_toxic_words_are_learned_and_located():
     chance = random.Random(3)
 
@@ -155,7 +187,8 @@ def test_shards_are_even_and_stay_when_one_leaves(texts):
 
 def test_counts_follow_random_edits():
     count, chance = T._counter(None), random.Random(6)
-    for text in ["", "a", "it's 12 %%\n\n fine", "some words here " * 300, "&" * 3000]:
+    for text in ["", "a", "it's 12 %%\n\n fine", "some words here " * 300, "&" * 3000,
+                 "河水在春天上涨，云带来雨。" * 300, "12.5,7\n" * 500, "if(x1>=2){y='s';}\t\r\n  " * 150]:
         tree = T.TokenTree.of(text, count)
         for _ in range(15):
             start = chance.randrange(len(text) + 1)
@@ -165,6 +198,16 @@ def test_counts_follow_random_edits():
             assert tree.tokens == count(text) and sum(tree.chars) == len(text)
 
 
+@pytest.mark.parametrize("text", ["河水在春天上涨，云带来雨。" * 2000, "12 345 6789 " * 2500,
+                                  "for(i=0;i<n;i++){a[i]=b;}\n" * 1500])
+def test_an_edit_encodes_only_its_surroundings(text):
+    count = T._counter(None)
+    tree = T.TokenTree.of(text, count)
+    assert max(tree.chars) < 2 * T.LEAF_CHARS
+    text, encoded = tree.edit(text, 9000, 9010, "new", count)
+    assert encoded < 4 * T.LEAF_CHARS and tree.tokens == count(text)
+
+
 def test_null_texts_and_edits_have_counts(spark):
     frame = spark.sql("""select cast(null as string) text, array(named_struct(
         'start', 0, 'stop', 5, 'replacement', 'two words')) edits
