@@ -1,8 +1,9 @@
 """Main text of web pages, told from page furniture by markup and by repetition within a host.
 
 The text is what stands in a page's article: markup, scripts, forms, menus, headers, footers,
-sidebars, notices, adverts and reader comments are left out, by element and by whole names in class,
-id and role; a layout named "no-sidebar" is no sidebar. Character references are decoded, white
+sidebars, notices, adverts and reader comments are left out, by element and by names in class, id and
+role. A name of several words tells furniture if its last word does ("top-menu"), or its first before a
+word for a container ("ad-box"); a layout named "no-sidebar" or "page-with-menu" is none. Character references are decoded, white
 space inside a block becomes one space, and blocks are joined by one space in page order.
 
 Pages without an article element lose the blocks that their host repeats: whole blocks found on at
@@ -50,6 +51,15 @@ _FURNITURE = frozenset(
     "social-share widget-area".split())
 #: Names that mark furniture outside an article only; inside, they hold its title.
 _OUTSIDE = frozenset("header masthead page-header site-header top-bar topbar".split())
+#: Words for containers, which say nothing about what they hold.
+_CONTAINERS = frozenset("area bar block body box container inner list outer panel section slot unit "
+                        "widget wrap wrapper".split())
+#: Words of names that describe a layout, or the article itself.
+_LAYOUT = frozenset("article content entry has layout main no not page post single story with "
+                    "without".split())
+#: Names by which pages mark the text of an article where they have no element for it, or beside it.
+_ARTICLE_BODY = frozenset("article-body article-content article-text entry-content post-body "
+                          "post-content story-body".split())
 _COMMENTS = frozenset("comment comment-body comments reply replies".split())
 #: Why a block is left out. An article inside a form that wraps the page is kept all the same.
 _IN_FORM, _IN_FURNITURE = 1, 2
@@ -107,14 +117,14 @@ class _Page(HTMLParser):
         named = {k: (v or "").lower() for k, v in attrs}
         marks = self._names(tag, named, article)
         starts = tag == "article" or tag == "main" or named.get("role") == "main" or \
-            "articlebody" in named.get("itemprop", "").lower()
+            "articlebody" in named.get("itemprop", "").lower() or bool(marks & _ARTICLE_BODY)
         if starts:
             out = 0 if out == _IN_FORM else out
             out_now = bool(marks & _COMMENTS)
         elif tag in ("html", "body"):
             out_now = False
         else:
-            out_now = (tag in _LEFT_OUT or bool(marks & _FURNITURE) or "hidden" in named
+            out_now = (tag in _LEFT_OUT or any(map(_is_furniture, marks)) or "hidden" in named
                        or "display:none" in named.get("style", "").replace(" ", "")
                        or not article and (tag == "header" or bool(marks & _OUTSIDE)))
         state = (article or starts,
@@ -145,6 +155,18 @@ class _Page(HTMLParser):
             self.plain = all(tag != "a" for tag, _, _ in self.open)
 
 
+def _is_furniture(name: str) -> bool:
+    """Whether a class, id or role names page furniture."""
+    if name in _FURNITURE:
+        return True
+    words = [word for word in name.split("-") if word]
+    if len(words) < 2 or _LAYOUT.intersection(words):
+        return False
+    while len(words) > 1 and words[-1] in _CONTAINERS:
+        words.pop()
+    return words[-1] in _FURNITURE and words[-1] not in _CONTAINERS
+
+
 def _parsed(html: str | None) -> _Page:
     page = _Page()
     page.feed(html or "")

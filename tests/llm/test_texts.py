@@ -247,6 +247,17 @@ def test_articles_in_wrappers_are_kept(opened):
     assert H.article_text(page) == "Search One Two Three"
 
 
+@pytest.mark.parametrize("named", ['id="top-menu"', 'class="site-nav"', 'class="ad_box"',
+                                   'class="advert-box"', 'class="left-sidebar-inner"'])
+def test_furniture_with_names_of_several_words_is_left_out(named):
+    assert H.article_text(f"<main><div {named}>Out</div><p>Text</p></main>") == "Text"
+
+
+def test_text_beside_an_article_element_is_kept():
+    page = '<article>Summary</article><p>Out</p><div class="article-body"><p>Text</p></div>'
+    assert H.article_text(page) == "Summary Text"
+
+
 @pytest.mark.parametrize("opened", ['<div class="wide sidebar">', '<div id="comments">', "<aside>"])
 def test_articles_in_furniture_are_left_out(opened):
     closed = "</aside>" if opened == "<aside>" else "</div>"
