@@ -179,15 +179,16 @@ class BenchmarkIndex:
         past = None
         for number, start in self._sifted(words, met).tolist():
             item = self.items[number]
-            # Starts that one passage covers are looked at once.
-            if past and past[0] == number and start <= past[1] + item.most // 2:
+            middle = min(max(start + item.size // 2, 0), len(words) - 1)
+            row = int(np.searchsorted(edges, middle, "right")) - 1
+            # Starts in a text that one passage covers are looked at once.
+            if past and past[:2] == (number, row) and start <= past[2] + item.most // 2:
                 continue
-            past = number, start
-            row = int(np.searchsorted(edges, min(max(start, 0) + item.size // 2, len(words) - 1), "right")) - 1
+            past = number, row, start
             low = max(int(edges[row]), start - 2 * item.most)
             high = min(int(edges[row + 1]) - 1, start + item.size + 2 * item.most)
             edits, end = item.fewest_edits(words[low:high].tolist())
-            if edits <= item.most and (edits, low) < best.get((row, number), (item.size, 0)):
+            if edits <= item.most and edits < best.get((row, number), (item.size, 0))[0]:
                 best[row, number] = edits, max(low, low + end - item.size) - int(edges[row])
         for (row, number), (edits, start) in best.items():
             yield row, self.items[number].key, start, edits
