@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.sql.types import StringType
 
+from svcpulse.functions.clock import utc_micros
 from svcpulse.operators.aggregates import incident_counts
+from svcpulse.operators.timelines import greatest_so_far
 
 
 def list_services(services: DataFrame) -> DataFrame:
@@ -125,3 +127,29 @@ def registry_changes(current: DataFrame, accepted: DataFrame,
         F.struct(F.lit(n).alias("attribute"), F.col(f"old.{n}").alias("old_value"),
                  F.col(f"new.{n}").alias("new_value")) for n in names])))
     return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def incident_owners(incidents: DataFrame, current: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Team, environment and criticality that a service had when each incident happened.
+
+    In force is the latest registration line received by then, or else the registry row, if it
+    existed. ``changed_since`` tells whether the registry says something else today. Everything is
+    null for a service that was unknown then.
+    """
+    names = ["team", "environment", "criticality"]
+
+    def entries(rows: DataFrame, line, since: str) -> DataFrame:
+        return rows.select("service_name", utc_micros(since).alias("at"),
+                           F.struct(line.alias("line_id"), *names).alias("entry"))
+
+    known = entries(current, F.lit(-1).cast("long"), "created_at").unionByName(
+        entries(accepted, F.col("line_id"), "received_at"))
+    happened = incidents.select("id", "service_name", "timestamp", utc_micros("timestamp").alias("at"),
+                                F.lit(True).alias("incident"))
+    dated = greatest_so_far(happened.unionByName(known, allowMissingColumns=True), "entry")
+    today = known.groupBy("service_name").agg(F.max("entry").alias("today"))
+    now, then = (F.struct(*[F.col(f"{entry}.{n}") for n in names]) for entry in ("today", "so_far"))
+    return dated.where("incident").join(today, "service_name", "left").select(
+        "id", "service_name", "timestamp", *[F.col(f"so_far.{n}").alias(n) for n in names],
+        F.when(F.col("so_far.line_id") >= 0, F.col("so_far.line_id")).alias("line_id"),
+        F.when(F.col("so_far").isNotNull(), ~now.eqNullSafe(then)).alias("changed_since"))

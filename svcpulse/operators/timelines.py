@@ -5,6 +5,8 @@ A busy service's rows are cut into spans of time, so no task has to hold all of
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,25 +18,59 @@ _HOUR = 3_600_000_000
 _SUMS = ["samples", "response_time_sum", "error_h"]
 
 
+def greatest_so_far(events: DataFrame, value: str, include_now: bool = True) -> DataFrame:
+    """Adds ``so_far``: the greatest `value` among the service's events up to each one's ``at``.
+
+    ``at`` is in microseconds. Events at the same moment count if `include_now`. The maximum is
+    taken within each hour of a service and over its hours, so no task orders a whole service.
+    """
+    events = events.withColumn("hour", F.floor(F.col("at") / _HOUR))
+    hours = events.groupBy("service_name", "hour").agg(F.max(value).alias("top"))
+    before = Window.partitionBy("service_name").orderBy("hour").rowsBetween(
+        Window.unboundedPreceding, -1)
+    earlier = hours.select("service_name", "hour", F.max("top").over(before).alias("earlier"))
+    within = Window.partitionBy("service_name", "hour").orderBy("at").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow if include_now else -1)
+    return (events.withColumn("within", F.max(value).over(within))
+            .join(earlier, ["service_name", "hour"], "left")
+            .withColumn("so_far", F.greatest("within", "earlier"))
+            .drop("hour", "within", "earlier"))
+
+
+def active_spans(metrics: DataFrame, min_gap_seconds: int) -> DataFrame:
+    """First and last sample of each service in every span of time as long as the least gap.
+
+    Such a span can't hold a gap, so nothing else of it matters. Rows without a timestamp take no
+    part. Works on streams as well.
+    """
+    least = min_gap_seconds * 1_000_000
+    return (metrics.where("timestamp is not null")
+            .groupBy("service_name", F.floor(utc_micros("timestamp") / least).alias("span"))
+            .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+
+
+def silences(spans: DataFrame, newest: datetime | None, min_gap_seconds: int) -> DataFrame:
+    """Gaps between the spans' samples: gap_start, gap_end (null if it lasts) and micros.
+
+    A silence that lasts counts up to `newest`.
+    """
+    until = F.lit(None).cast("timestamp_ntz") if newest is None else ntz_literal(newest)
+    following = F.lead("first").over(Window.partitionBy("service_name").orderBy("span"))
+    return (spans.select("service_name", F.col("last").alias("gap_start"),
+                         following.alias("gap_end"))
+            .withColumn("micros", utc_micros(F.coalesce("gap_end", until)) - utc_micros("gap_start"))
+            .where(F.col("micros") > min_gap_seconds * 1_000_000))
+
+
 def reporting_gaps(metrics: DataFrame, min_gap_seconds: int = 86_400) -> DataFrame:
     """Silences of more than `min_gap_seconds` (above 0) between samples of a service.
 
-    The last silence counts up to the newest sample of any service and has no ``gap_end``. A span
-    as long as the least gap can't hold one, so only each span's first and last sample matter.
-    Rows without a timestamp take no part.
+    The last silence counts up to the newest sample of any service and has no ``gap_end``.
     """
     newest = metrics.agg(F.max("timestamp")).first()[0]
-    until = F.lit(None).cast("timestamp_ntz") if newest is None else ntz_literal(newest)
-    least = min_gap_seconds * 1_000_000
-    spans = (metrics.where("timestamp is not null")
-             .groupBy("service_name", F.floor(utc_micros("timestamp") / least).alias("span"))
-             .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("gap_start")))
-    following = F.lead("first").over(Window.partitionBy("service_name").orderBy("span"))
-    ends = spans.withColumn("gap_end", following).withColumn(
-        "silence", utc_micros(F.coalesce("gap_end", until)) - utc_micros("gap_start"))
-    return ends.where(F.col("silence") > least).select(
-        "service_name", "gap_start", "gap_end",
-        F.floor(F.col("silence") / 1_000_000).cast("long").alias("gap_seconds"))
+    found = silences(active_spans(metrics, min_gap_seconds), newest, min_gap_seconds)
+    return found.select("service_name", "gap_start", "gap_end",
+                        F.floor(F.col("micros") / 1_000_000).cast("long").alias("gap_seconds"))
 
 
 def incident_impact(incidents: DataFrame, metrics: DataFrame) -> DataFrame:

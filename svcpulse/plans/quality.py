@@ -74,3 +74,10 @@ def registry_changes(spark: SparkSession, root: str) -> DataFrame:
     """Which registration line changed which attribute of a service, from what to what."""
     return registry.registry_changes(read_table(spark, root, "services"),
                                      checked(spark, root, "service").where("accepted"))
+
+
+def incident_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Who owned a service when each of its incidents happened."""
+    return registry.incident_owners(read_table(spark, root, "incidents"),
+                                    read_table(spark, root, "services"),
+                                    checked(spark, root, "service").where("accepted"))

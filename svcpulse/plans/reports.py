@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svcpulse import schemas
-from svcpulse.operators import aggregates, health, registry, timelines
+from svcpulse.operators import aggregates, health, outages, registry, timelines
 from svcpulse.session import utc_now
 from svcpulse.sources.tables import read_table
 
@@ -133,3 +133,13 @@ def reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
 def incident_impact(spark: SparkSession, root: str) -> DataFrame:
     """Response time and error rate during each incident and before it."""
     return timelines.incident_impact(read_table(spark, root, "incidents"), _metrics(spark, root))
+
+
+def service_availability(spark: SparkSession, root: str) -> DataFrame:
+    """How long each service was down per month; overlapping incidents count once."""
+    return outages.service_availability(_incidents(spark, root), _metrics(spark, root))
+
+
+def metric_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Samples far above their service's past four weeks, and whether an incident covers them."""
+    return outages.metric_anomalies(_metrics(spark, root), _incidents(spark, root))

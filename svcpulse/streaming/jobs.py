@@ -19,7 +19,7 @@ from svcpulse.sources import storage
 from svcpulse.sources.facts import read_facts
 from svcpulse.sources.payloads import stream_request_lines
 from svcpulse.sources.tables import read_table, table_path
-from svcpulse.streaming import ingest, summaries
+from svcpulse.streaming import alerts, ingest, summaries
 from svcpulse.streaming.sources import stream_table
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -62,6 +62,15 @@ def incidents_summary_stream(spark: SparkSession, root: str) -> DataFrame:
         F.col("incident_count").desc(), "service_name", "severity")
 
 
+def silence_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Services that sent no metrics for more than a day, with the silences that have ended."""
+    base = run_dir(spark, "silence_alerts_stream")
+    out, ckpt = summaries.folder(base, "silences")
+    summaries.run_to_end(alerts.start_silence_alerts(stream_table(spark, root, "service_metrics"),
+                                                     out, ckpt, trigger=AVAILABLE_NOW))
+    return summaries.published(spark, os.path.join(out, "alerts"), alerts.ALERTS)
+
+
 def _ingest(spark: SparkSession, root: str, kind: str) -> DataFrame:
     log, table = {"metric": ("metric_payloads", "service_metrics"),
                   "incident": ("incident_payloads", "incidents")}[kind]
