@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,39 @@ def service_availability(incidents: DataFrame, metrics: DataFrame) -> DataFrame:
                         as decimal(6,3)) end""").alias("availability")))
 
 
+def _usual_values(days: int, min_rows: int):
+    """Median of the past and median distance from it, for each day of a block of counted values.
+
+    The function is defined in here so that it travels with the query: workers need not have this
+    package installed.
+    """
+    def middle(values: np.ndarray, counts: np.ndarray) -> float:
+        reached = np.cumsum(counts)
+        at = np.searchsorted(reached, [(reached[-1] - 1) // 2, reached[-1] // 2], "right")
+        return values[at].mean()
+
+    def usual(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("value_h")
+        number = rows["day"].to_numpy("datetime64[D]").astype(np.int64)
+        value, count = rows["value_h"].to_numpy(), rows["n"].to_numpy()
+        found = []
+        for day in np.unique(number[number // days == rows["block"].iloc[0]]):
+            past = (number < day) & (number >= day - days)
+            values, counts = value[past], count[past]
+            if counts.sum() >= max(min_rows, 1):
+                median = middle(values, counts)
+                distance = np.abs(values - median)
+                order = np.argsort(distance)
+                found.append((day, median, middle(distance[order], counts[order])))
+        table = pd.DataFrame(found, columns=["day", "median", "spread"])
+        table["day"] = table["day"].to_numpy("int64").astype("datetime64[D]").astype(object)
+        for name in ("service_name", "measure"):
+            table[name] = rows[name].iloc[0]
+        return table
+
+    return usual
+
+
 def metric_anomalies(metrics: DataFrame, incidents: DataFrame, days: int = 28, min_rows: int = 20,
                      factor: int = 8) -> DataFrame:
     """Samples whose response time or error rate is far above their service's recent past.
@@ -77,7 +112,8 @@ def metric_anomalies(metrics: DataFrame, incidents: DataFrame, days: int = 28, m
     The past of a day is the `days` calendar days before it. A value stands out if it exceeds their
     median by more than `factor` times their median distance from it; with fewer than `min_rows`
     earlier rows nothing is judged. ``reported`` tells whether an incident of the service covers the
-    sample. Days enter the medians as counts of equal values, so busy services stay small.
+    sample. Days enter the medians as counts of equal values, and a task takes twice `days` of one
+    service at a time, so busy services and long histories stay small.
     """
     measures = [F.struct(F.lit("response_time_ms").alias("measure"),
                          (F.col("response_time_ms").cast("long") * 100).alias("value_h")),
@@ -88,14 +124,12 @@ def metric_anomalies(metrics: DataFrame, incidents: DataFrame, days: int = 28, m
                .select("id", "service_name", "timestamp", F.to_date("timestamp").alias("day"),
                        F.inline(F.array(*measures))).where("value_h is not null"))
     counts = samples.groupBy(*key, "value_h").agg(F.count("*").alias("n"))
-    later = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days)))
-    past = (counts.select("service_name", "measure", later.alias("day"), "value_h", "n")
-            .join(counts.select(key).distinct(), key, "left_semi"))
-    medians = (past.groupBy(key).agg(F.expr("percentile(value_h, 0.5, n)").alias("median"),
-                                     F.sum("n").alias("rows"))
-               .where(F.col("rows") >= min_rows).drop("rows"))
-    usual = past.join(medians, key).groupBy(*key, "median").agg(
-        F.expr("percentile(abs(value_h - median), 0.5, n)").alias("spread"))
+    # A day's past lies in its own block of days and in the one before.
+    block = F.floor(F.datediff("day", F.lit("1970-01-01").cast("date")) / days)
+    usual = (counts.withColumn("block", F.explode(F.array(block, block + 1)))
+             .groupBy("service_name", "measure", "block")
+             .applyInPandas(_usual_values(days, min_rows),
+                            "service_name string, measure string, day date, median double, spread double"))
     found = samples.join(usual, key).where(
         F.col("value_h") > F.col("median") + factor * F.col("spread"))
 
