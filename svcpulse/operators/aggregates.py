@@ -35,6 +35,15 @@ def metric_partials(metrics: DataFrame, *keys: str | Column) -> DataFrame:
     return metrics.groupBy(*keys).agg(*metric_partial_aggs())
 
 
+def with_earlier(sums: DataFrame, earlier: DataFrame | None, *keys: str) -> DataFrame:
+    """Sums per group with those saved for rows that are no longer stored, if there are any."""
+    if earlier is None:
+        return sums
+    columns = [c for c in sums.columns if c not in keys]
+    return sums.unionByName(earlier.select(sums.columns)).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in columns])
+
+
 def merge_metric_partials(partials: DataFrame, *keys: str) -> DataFrame:
     """Fold several partial rows of one group into one (sums are associative)."""
     return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in METRIC_PARTIALS])
@@ -51,9 +60,9 @@ def mean_columns(precision: int = 12) -> list[Column]:
     ]
 
 
-def metrics_summary(metrics: DataFrame) -> DataFrame:
+def metrics_summary(metrics: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Per service: four exact means, request total and sample count; worst error rate first."""
-    p = metric_partials(metrics, "service_name")
+    p = with_earlier(metric_partials(metrics, "service_name"), earlier, "service_name")
     return (p.select("service_name", *mean_columns(12), "total_requests",
                      F.col("metric_rows").alias("metric_count"))
             .orderBy(F.col("avg_error_rate").desc(), "service_name"))
@@ -82,11 +91,16 @@ def metric_counts_by_service(metrics: DataFrame) -> DataFrame:
             .orderBy("service_name"))
 
 
-def incidents_summary(incidents: DataFrame) -> DataFrame:
-    """Per service and severity: count and exact mean duration; largest count first."""
-    p = incidents.groupBy("service_name", "severity").agg(
+def incident_partials(incidents: DataFrame) -> DataFrame:
+    """Incidents and minutes per service and severity."""
+    return incidents.groupBy("service_name", "severity").agg(
         F.count(F.lit(1)).alias("incident_count"),
         F.sum(F.col("duration_minutes").cast("long")).alias("s"))
+
+
+def incidents_summary(incidents: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per service and severity: count and exact mean duration; largest count first."""
+    p = with_earlier(incident_partials(incidents), earlier, "service_name", "severity")
     return (p.select("service_name", "severity", "incident_count",
                      exact_mean("(cast(s as decimal(38,0)) * 100)", "incident_count", 12)
                      .alias("avg_duration_minutes"))

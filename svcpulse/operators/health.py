@@ -17,7 +17,7 @@ from svcpulse.functions.exact import (
     health_score_hundredths,
     rounded_hundredths,
 )
-from svcpulse.operators.aggregates import incident_counts, metric_partials
+from svcpulse.operators.aggregates import incident_counts, metric_partials, with_earlier
 from svcpulse.schemas import HEALTH_COLUMNS
 
 
@@ -50,14 +50,18 @@ def health_from_partials(partials: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     )
 
 
-def service_partials(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
+def service_partials(metrics: DataFrame, incidents: DataFrame,
+                     earlier_metrics: DataFrame | None = None,
+                     earlier_incidents: DataFrame | None = None) -> DataFrame:
     """Per-service metric partial sums with the service's incident count attached.
 
+    Rows that have expired from the tables count by the sums saved of them.
+
     Each side is aggregated first (map-side partial aggregation), so the left join sees one
     row per service on each side and never multiplies metric rows by incidents.
     """
-    m = metric_partials(metrics, "service_name")
-    i = incident_counts(incidents, "service_name")
+    m = with_earlier(metric_partials(metrics, "service_name"), earlier_metrics, "service_name")
+    i = with_earlier(incident_counts(incidents, "service_name"), earlier_incidents, "service_name")
     return m.join(i, "service_name", "left")
 
 
@@ -65,9 +69,12 @@ def order_worst_first(df: DataFrame) -> DataFrame:
     return df.orderBy("health_score", "service_name")
 
 
-def service_health(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
+def service_health(metrics: DataFrame, incidents: DataFrame,
+                   earlier_metrics: DataFrame | None = None,
+                   earlier_incidents: DataFrame | None = None) -> DataFrame:
     """All-time health per service with metric rows, worst score first."""
-    return order_worst_first(health_from_partials(service_partials(metrics, incidents)))
+    return order_worst_first(health_from_partials(
+        service_partials(metrics, incidents, earlier_metrics, earlier_incidents)))
 
 
 def health_report(health: DataFrame, calculated_at) -> DataFrame:

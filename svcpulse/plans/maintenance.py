@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import json
-from datetime import date
+from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from svcpulse import schemas
+from svcpulse.operators import aggregates, health
 from svcpulse.sources import facts, storage
-from svcpulse.sources.tables import table_path
+from svcpulse.sources.tables import expired_totals, read_table, table_path
 
 FILE_BYTES = 128 << 20
 FACTS = ("service_metrics", "incidents")
@@ -90,12 +90,7 @@ def _rewrite(spark: SparkSession, held: facts.Layout, schema, files: DataFrame,
     days = [row[0] for row in kept.collect()]
     days += [f"{run}/{name.rsplit('/', 1)[-1]}"
              for name in storage.matching(spark, f"{held.path}/{run}/event_date=*")]
-    gone = held.replaced + held.batches
-    if split:
-        gone += [name.rsplit("/", 1)[-1] for name in held.loose]
-    entry = json.dumps({"replaced": sorted(gone), "days": sorted(days)})
-    if not storage.add_entry(spark, f"{held.path}/{facts.COMPACTED}/log", held.entry + 1, entry):
-        raise RuntimeError(f"another compaction of {held.path} finished first; run this one again")
+    facts.switch(spark, held, days, split)
 
 
 def compact_facts(spark: SparkSession, root: str, target: int = FILE_BYTES) -> DataFrame:
@@ -103,3 +98,77 @@ def compact_facts(spark: SparkSession, root: str, target: int = FILE_BYTES) -> D
     done = [compact_table(spark, root, table, target).select(F.lit(table).alias("table_name"), "*")
             for table in FACTS]
     return done[0].unionByName(done[1])
+
+
+def _sums(table: str, rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """What all-time reports need of expired rows, added to the sums of those before."""
+    if table == "service_metrics":
+        return aggregates.with_earlier(aggregates.metric_partials(rows, "service_name"), earlier,
+                                       "service_name")
+    return aggregates.with_earlier(aggregates.incident_partials(rows), earlier,
+                                   "service_name", "severity")
+
+
+def expire_table(spark: SparkSession, root: str, table: str, border: date, archive: str) -> str | None:
+    """Move a stored fact table's rows of days before `border` to the archive, unchanged.
+
+    The rows are first written to a folder of their own under `archive`, which this returns. Then one
+    log entry of the table takes them out, so each row is always in exactly one of the two places,
+    and a run that fails earlier changes nothing. Rows that arrive late stay until the next run.
+    """
+    path, run = table_path(root, table), f"batch={uuid4().hex}"
+    schema = schemas.stored_facts(table)
+    held = facts.layout(spark, path)
+    if held.loose == [held.path]:
+        raise ValueError(f"{path} is a single file; only tables kept in a folder can expire")
+    old = facts.rows(spark, held, schema, until=border - timedelta(days=1))
+    if old.isEmpty():
+        return None
+    moved = f"{table_path(archive, table)}/{run}"
+    old.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(moved)
+    totals = f"{facts.COMPACTED}/totals-{run}"
+    _sums(table, spark.read.schema(schema).parquet(moved), facts.read_totals(spark, path)).write.parquet(
+        f"{held.path}/{totals}")
+
+    appended = [name.split("/")[-2:] for name in storage.matching(
+        spark, f"{held.path}/batch=*/event_date=*")]
+    days = held.days + [f"{batch}/{of}" for batch, of in appended if batch in held.batches]
+    if held.loose:  # files that may hold several days: what stays of them is laid out by day
+        loose = facts.Layout(held.path, loose=held.loose)
+        kept = facts.parts(spark, loose, schema)[0].where(
+            F.coalesce(F.col("event_date") >= F.lit(border), F.lit(True)))
+        (kept.select(schema.fieldNames()).hint("rebalance", "event_date")
+         .write.partitionBy("event_date").parquet(f"{held.path}/{facts.COMPACTED}/{run}"))
+        days += [f"{facts.COMPACTED}/{run}/{name.rsplit('/', 1)[-1]}" for name in storage.matching(
+            spark, f"{held.path}/{facts.COMPACTED}/{run}/event_date=*")]
+    # Days are ISO dates, which sort as text; rows without a day come last and stay.
+    days = [name for name in days if name.rsplit("=", 1)[-1] >= border.isoformat()]
+    facts.switch(spark, held, days, bool(held.loose), [*held.archived, moved], totals)
+    return moved
+
+
+def expire_facts(spark: SparkSession, root: str, archive: str, keep_days: int = 30) -> DataFrame:
+    """Archive all facts from more than `keep_days` days before the newest one's day.
+
+    All-time health and summaries stay as they are: expired rows go on counting by their sums, and the
+    archive isn't read for them. Returns per service how many rows stayed and moved, and its health.
+    """
+    tables = {"metric": "service_metrics", "incident": "incidents"}
+    newest = [read_table(spark, root, t).agg(F.max("timestamp")).first()[0] for t in tables.values()]
+    newest = [t for t in newest if t is not None]
+    counts = spark.createDataFrame([], "service_name string, place string, n long")
+    for kind, table in tables.items():
+        moved = newest and expire_table(spark, root, table,
+                                        max(newest).date() - timedelta(days=keep_days), archive)
+        places = {"kept": read_table(spark, root, table)}
+        if moved:
+            places["moved"] = spark.read.schema(schemas.TABLES[table]).parquet(moved)
+        for place, rows in places.items():
+            counts = counts.unionByName(rows.groupBy("service_name").agg(F.count("*").alias("n"))
+                                        .withColumn("place", F.lit(f"{kind}_rows_{place}")))
+    columns = [f"{kind}_rows_{place}" for kind in tables for place in ("kept", "moved")]
+    scores = health.service_health(*[read_table(spark, root, t) for t in tables.values()],
+                                   *expired_totals(spark, root)).select("service_name", "health_score")
+    return counts.groupBy("service_name").agg(*[
+        F.coalesce(F.sum(F.when(F.col("place") == c, F.col("n"))), F.lit(0)).alias(c)
+        for c in columns]).join(scores, "service_name", "left")

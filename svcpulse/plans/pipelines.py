@@ -23,7 +23,7 @@ from svcpulse.operators import aggregates, health, ingest, snapshot, validation
 from svcpulse.session import run_dir, utc_now
 from svcpulse.sources import storage
 from svcpulse.sources.ids import reserve
-from svcpulse.sources.tables import read_table, spread, table_path
+from svcpulse.sources.tables import expired_totals, read_table, spread, table_path
 
 # Request kind -> (event type / fact table name, line checker, stored columns).
 INGEST_KINDS = {
@@ -149,17 +149,19 @@ def register(spark: SparkSession, requests: DataFrame, current: DataFrame, out:
 
 
 def refresh(spark: SparkSession, metrics: DataFrame, incidents: DataFrame, out: str,
-            calculated_at: datetime | None = None) -> DataFrame:
+            calculated_at: datetime | None = None,
+            earlier: tuple[DataFrame | None, DataFrame | None] = (None, None)) -> DataFrame:
     """All-time health recompute: publish a snapshot and replace the summary table.
 
     Both hold the same rows, computed once and stamped with one ``calculated_at``. The snapshot
     under ``out/processed`` is written first; the summary, a new version of
     ``out/service_health_summary``, comes last and is seen only once complete. So a run that fails
-    anywhere leaves the previous summary in place.
+    anywhere leaves the previous summary in place. ``earlier`` holds the sums of expired rows.
     """
     calc = calculated_at or utc_now()
     table = os.path.join(out, "service_health_summary")
-    rows = health.health_from_partials(health.service_partials(metrics, incidents)).withColumn(
+    rows = health.health_from_partials(
+        health.service_partials(metrics, incidents, *earlier)).withColumn(
         "calculated_at", ntz_literal(calc))
     with storage.persisted(rows) as kept:
         snapshot.export_snapshot(spark, kept.drop("calculated_at"),
@@ -327,7 +329,7 @@ def refresh_health(spark: SparkSession, root: str,
                    calculated_at: datetime | None = None) -> DataFrame:
     return refresh(spark, read_table(spark, root, "service_metrics"),
                    read_table(spark, root, "incidents"), run_dir(spark, "refresh_health"),
-                   calculated_at)
+                   calculated_at, expired_totals(spark, root))
 
 
 def curated_daily_service_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -396,5 +398,6 @@ def ingest_and_refresh(spark: SparkSession, root: str, store: str | None = None)
     for kind, log, table in (("metric", "metric_payloads", "service_metrics"),
                              ("incident", "incident_payloads", "incidents")):
         ingest_requests(spark, read_table(spark, root, log), held(table), kind, store)
-    summary = refresh(spark, held("service_metrics"), held("incidents"), store)
+    summary = refresh(spark, held("service_metrics"), held("incidents"), store,
+                      earlier=expired_totals(spark, root))
     return health.health_with_registry(summary, services)

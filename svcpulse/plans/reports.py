@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from svcpulse import schemas
 from svcpulse.operators import aggregates, health, outages, registry, timelines
 from svcpulse.session import utc_now
-from svcpulse.sources.tables import read_table
+from svcpulse.sources.tables import expired_totals, read_table
 
 
 def _metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -27,15 +27,16 @@ def _incidents(spark: SparkSession, root: str) -> DataFrame:
 
 def service_health(spark: SparkSession, root: str) -> DataFrame:
     """All-time health per service, worst first."""
-    return health.service_health(_metrics(spark, root), _incidents(spark, root))
+    return health.service_health(_metrics(spark, root), _incidents(spark, root),
+                                 *expired_totals(spark, root))
 
 
 def metrics_summary(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.metrics_summary(_metrics(spark, root))
+    return aggregates.metrics_summary(_metrics(spark, root), expired_totals(spark, root)[0])
 
 
 def incidents_summary(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.incidents_summary(_incidents(spark, root))
+    return aggregates.incidents_summary(_incidents(spark, root), expired_totals(spark, root)[1])
 
 
 def metric_counts_by_service(spark: SparkSession, root: str) -> DataFrame:

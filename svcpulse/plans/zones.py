@@ -14,6 +14,7 @@ from svcpulse.operators.numbering import numbered
 from svcpulse.plans import pipelines
 from svcpulse.session import run_dir, utc_now
 from svcpulse.sources import storage
+from svcpulse.sources.facts import read_archived
 from svcpulse.sources.ids import reserve
 from svcpulse.sources.tables import read_table, spread, table_path
 from svcpulse.sources.zones import read_ingest_envelopes
@@ -177,7 +178,8 @@ def restore_facts(spark: SparkSession, root: str, event_type: str, store: str) -
                       "incidents": ("incidents", schemas.INCIDENT_VALUE_COLUMNS)}[event_type]
     run = f"restored-{utc_now():%Y%m%dT%H%M%S%f}"
     folder = os.path.join(store, "restored", f"{run}-{event_type}")
-    current = read_table(spark, root, table)
+    current = read_table(spark, root, table).unionByName(
+        read_archived(spark, table_path(root, table), schemas.TABLES[table]))
     lost = zones.lost_facts(replay_raw(spark, root, event_type, folder), current, columns)
     lost.write.parquet(os.path.join(folder, "lost"))
     # Ids come from the written rows, which no retry deals out anew.

@@ -5,6 +5,9 @@ once their ``_SUCCESS`` marker stands. Compaction writes merged days to ``_compa
 and then adds one entry to a log, which says what it replaced and which folders now hold the days.
 That entry is created whole, so readers see a table before or after a compaction, never between,
 and batches that arrive meanwhile count on top. Streams over the table's folder skip ``_compacted``.
+
+Expiry of old days uses the same log: its entry leaves their folders out and names the archive folders
+that hold them now, and the sums by which they go on counting in all-time reports.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ class Layout:
     batches: list[str] = field(default_factory=list)  # appended since the last compaction
     days: list[str] = field(default_factory=list)     # folders of one day, from the last compaction
     replaced: list[str] = field(default_factory=list)
+    archived: list[str] = field(default_factory=list)  # full paths of expired rows
+    totals: str | None = None                          # folder with the sums of expired rows
     entry: int = -1
 
 
@@ -47,7 +52,23 @@ def layout(spark: SparkSession, path: str) -> Layout:
     done = {name.rsplit("/", 2)[-2] for name in storage.matching(spark, f"{path}/batch=*/_SUCCESS")}
     loose = sorted(n for n in found if n[0] not in "_." and not n.startswith("batch="))
     return Layout(path, [f"{path}/{n}" for n in loose if n not in gone], sorted(done - gone),
-                  last["days"], sorted(gone & found), entry)
+                  last["days"], sorted(gone & found), last.get("archived", []), last.get("totals"),
+                  entry)
+
+
+def switch(spark: SparkSession, held: Layout, days: list[str], split: bool,
+           archived: list[str] | None = None, totals: str | None = None) -> None:
+    """Make `days` all that the table consists of, beside batches added since `held` was read.
+
+    With `split`, the files not laid out by day are replaced as well.
+    """
+    gone = held.replaced + held.batches
+    if split:
+        gone += [name.rsplit("/", 1)[-1] for name in held.loose]
+    entry = json.dumps({"replaced": sorted(gone), "days": sorted(days),
+                        "archived": archived or held.archived, "totals": totals or held.totals})
+    if not storage.add_entry(spark, f"{held.path}/{COMPACTED}/log", held.entry + 1, entry):
+        raise RuntimeError(f"other upkeep of {held.path} finished first; run this again")
 
 
 def parts(spark: SparkSession, held: Layout, schema: StructType) -> list[DataFrame]:
@@ -89,3 +110,17 @@ def read_facts(spark: SparkSession, path: str, schema: StructType, since=None, u
     Days filter on the partition column, so other days' files are not opened.
     """
     return rows(spark, layout(spark, path), schema, since, until)
+
+
+def read_archived(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that have expired from a table."""
+    folders = layout(spark, path).archived
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+
+
+def read_totals(spark: SparkSession, path: str) -> DataFrame | None:
+    """Sums of the rows that have expired from a table, or None if none have."""
+    held = layout(spark, path)
+    return held.totals and spark.read.parquet(f"{held.path}/{held.totals}")

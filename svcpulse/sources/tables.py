@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from svcpulse import schemas
 from svcpulse.sources import storage
-from svcpulse.sources.facts import read_facts
+from svcpulse.sources.facts import read_facts, read_totals
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,6 +39,11 @@ def read_table(spark: SparkSession, root: str, name: str, since: date | None = N
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
+def expired_totals(spark: SparkSession, root: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """Sums of the metrics and incidents that were archived, for reports over all time."""
+    return tuple(read_totals(spark, table_path(root, t)) for t in ("service_metrics", "incidents"))
+
+
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
                     num_partitions: int = 64) -> DataFrame:
     """Scan a table kept in a relational database, split into ranges of ``id``.
