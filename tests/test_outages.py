@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import median
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,24 @@ def test_metric_anomalies(spark, sf0001):
     assert expected and len(got) == len(expected) and set(got) == expected
 
 
+def test_anomalies_take_medians_once_and_of_many_services_together(spark, sf0001):
+    metrics, incidents = (read_table(spark, sf0001, t) for t in ("service_metrics", "incidents"))
+    plan = outages.metric_anomalies(metrics, incidents)._jdf.queryExecution().toString()
+    assert "InPandas" not in plan and "MapInArrow" not in plan
+
+    rows = pa.table({
+        "service_name": [f"s{n // 60}" for n in range(6000)], "measure": ["error_rate"] * 6000,
+        "block": [1] * 6000, "part": [n // 120 for n in range(6000)],  # two services share each part
+        "day": [28 if n % 60 == 59 else n % 28 for n in range(6000)],
+        "value_h": [n % 7 + n // 60 + 99 * (n % 60 == 59) for n in range(6000)], "n": [1] * 6000})
+    found = [sorted(tuple(r.values()) for batch in outages._outlying_days(28, 20, 8, least)(
+        iter(rows.to_batches(size))) for r in batch.to_pylist()) for least, size in ((9999, 9999), (50, 7))]
+    assert found[0] == found[1] == sorted(
+        (f"s{n}", "error_rate", 28, int(100 * median(values)),
+         int(100 * median(abs(v - median(values)) for v in values)))
+        for n in range(100) for values in [[i % 7 + n for i in range(60 * n, 60 * n + 59)]])
+
+
 def test_silence_alerts_follow_late_samples_and_restarts(spark, sf0001, tmp_root):
     metrics = read_table(spark, sf0001, "service_metrics")
     feed, out, checkpoint = (os.path.join(tmp_root, n) for n in ("feed", "out", "checkpoint"))
