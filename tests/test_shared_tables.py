@@ -112,7 +112,7 @@ def test_request_files_of_both_endpoints_are_stored_in_order(spark, tmp_root):
 
 
 def test_numbers_follow_the_order_of_runs(spark, tmp_root):
-    spark.range(0, 50, 1, 7).withColumn("run", F.floor(-F.col("id") / 7)).write.parquet(
+    spark.range(0, 50, 1, 7).withColumn("run", -F.floor(F.col("id") / 7)).write.parquet(
         f"{tmp_root}/rows")
     rows = numbered(spark.read.parquet(f"{tmp_root}/rows"), "number", "run").collect()
     assert sorted(r.number for r in rows) == list(range(1, 51))
