@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -78,12 +79,17 @@ def _rewrite(spark: SparkSession, held: facts.Layout, schema, files: DataFrame,
              needed: dict[date, int], split: bool) -> None:
     """Write the given days anew, in as many files as they need, and switch the table to them."""
     run = f"{facts.COMPACTED}/batch={uuid4().hex}"
+    # Each file is a task of its own: dealt out by hash, many large days could meet in one task.
+    first = accumulate(needed.values(), initial=0)
     # One row per day is small enough to send everywhere, however long the history is.
-    chosen = F.broadcast(spark.createDataFrame(list(needed.items()), "day date, needed int"))
+    chosen = F.broadcast(spark.createDataFrame(
+        [(day, n, start) for (day, n), start in zip(needed.items(), first)],
+        "day date, needed int, first int"))
     same_day = F.col("event_date").eqNullSafe(F.col("day"))
-    file = F.pmod(F.xxhash64("id"), F.col("needed")).alias("file")
+    file = (F.col("first") + F.pmod(F.xxhash64("id"), F.col("needed"))).cast("int").alias("file")
     (facts.rows(spark, held, schema).join(chosen, same_day).select(*schema.fieldNames(), file)
-     .repartition("event_date", "file").sortWithinPartitions("event_date", "id").drop("file")
+     .repartitionById(sum(needed.values()), "file").drop("file")
+     .sortWithinPartitions("event_date", "id")
      .write.partitionBy("event_date").parquet(f"{held.path}/{run}"))
     folder = F.regexp_extract("file", r"((?:_compacted/)?batch=[^/]+/event_date=[^/]+)/[^/]+$", 1)
     kept = files.where(~F.col("loose")).join(chosen, same_day, "left_anti").select(folder).distinct()

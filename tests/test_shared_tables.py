@@ -2,6 +2,7 @@
 
 All request bodies here are made up for the tests."""
 
+import glob
 import json
 import os
 from datetime import date
@@ -173,6 +174,20 @@ def test_compaction_merges_files_and_keeps_rows(spark, tmp_root, streamed, monke
     assert sorted(r[0] for r in line_ids.collect()) == list(range(1, 9))
 
 
+def test_no_task_of_a_compaction_writes_two_files(spark, tmp_root, streamed):
+    partitions = "spark.sql.shuffle.partitions"
+    was = spark.conf.get(partitions)
+    spark.conf.set(partitions, "2")  # far fewer than there are days
+    try:
+        days = maintenance.compact_table(spark, tmp_root, "incidents", target=5000).collect()
+    finally:
+        spark.conf.set(partitions, was)
+    files = glob.glob(f"{tmp_root}/incidents.parquet/_compacted/batch=*/event_date=*/part-*.parquet")
+    assert len({os.path.basename(f).split("-")[1] for f in files}) == len(files) > 2
+    assert max(d.files_after for d in days) > 1
+    assert held(spark, tmp_root) == streamed
+
+
 def test_large_days_are_split_and_streams_see_rows_once(spark, tmp_root, streamed):
     days = maintenance.compact_table(spark, tmp_root, "incidents", target=1500).collect()
     assert max(d.files_after for d in days) > 1
